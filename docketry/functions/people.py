@@ -17,7 +17,7 @@ def person_name(person: Column) -> Column:
     """'First Last', trimmed. A person without a name gives their untrimmed first part, usually ''."""
     first = _name_part(person, "firstName")
     full = trim(F.concat_ws(" ", first, _name_part(person, "lastName")))
-    return F.coalesce(empty_to_null(full), first)
+    return F.when(person.isNotNull(), F.coalesce(empty_to_null(full), first))
 
 
 def first_person(*candidates: Column) -> Column:

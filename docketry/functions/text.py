@@ -59,6 +59,11 @@ def claim_key(number: Column | str) -> Column:
     return F.when(F.regexp_like(number, F.lit("[0-9]")), F.upper(_letters_and_digits(number)))
 
 
+def compound_key(*parts: Column | str) -> Column:
+    """The parts as one text; null if any is null or empty, so that unknown values match nothing."""
+    return F.concat(*(F.concat(empty_to_null(part), F.lit("|")) for part in parts))
+
+
 def reason_key(reason: Column | str) -> Column:
     """An archive reason with ASCII letters in lower case and single spaces between its words."""
     return F.trim(F.regexp_replace(ascii_lower(reason), f"[{WHITE_SPACE}]+", " "))

@@ -1,0 +1,128 @@
+"""Learning from the free-text comments on archive actions: the missing reason, and recurring themes."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docketry.frames import from_records
+from docketry.functions.text import empty_to_null, reason_key, texts, trim, words
+from docketry.functions.times import instant, to_epoch
+from docketry.operators.latest import least_per_key
+from docketry.schemas import AUDIT
+from docketry.sources.tables import read_table
+from docketry.storage import materialize
+
+LEARN_BEFORE = "2024-01-01"
+
+# A reason with a smaller share of the examples is a stray spelling, so there are at most 500 classes.
+MIN_REASON_SHARE = 0.002
+WORD_SLOTS = 2**15
+
+TOPICS = 16
+VOCABULARY = 20_000
+TOPIC_ITERATIONS = 20
+
+
+def commented_records(audit: DataFrame) -> DataFrame:
+    """One row per audit record with a ``comment``, and its ``stated_reason`` if it has one."""
+    records = least_per_key(audit.select(*AUDIT.columns), ["audit_record_id"])
+    return records.where(trim("last_archive_comment") != "").select(
+        "audit_record_id",
+        "created_ts",
+        empty_to_null(reason_key("last_archive_reason")).alias("stated_reason"),
+        F.col("last_archive_comment").alias("comment"),
+    )
+
+
+def _common_reasons(examples: DataFrame) -> list[str]:
+    counts = materialize(examples.groupBy("stated_reason").count())
+    total, commonest = counts.agg(F.sum("count"), F.max_by("stated_reason", F.struct("count", "stated_reason"))).first()
+    if not total:
+        return []
+    common = counts.where(F.col("count") >= total * MIN_REASON_SHARE).collect()
+    return sorted({commonest, *(row.stated_reason for row in common)})
+
+
+def inferred_reasons(audit: DataFrame, learn_before: str) -> DataFrame:
+    """Naive Bayes on the words that a comment contains, which one pass over the examples trains."""
+    records = materialize(commented_records(audit))
+    is_example = F.isnotnull("stated_reason") & (F.col("created_ts") < to_epoch(instant(learn_before))).eqNullSafe(True)
+    reasons = _common_reasons(records.where(is_example))
+
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+    hashed = hashing.transform(records.withColumn("words", words("comment")))
+    others = hashed.where(~is_example)
+    if len(reasons) > 1:
+        labelled = hashed.withColumn("label", F.array_position(texts(reasons), F.col("stated_reason")) - 1)
+        others = NaiveBayes(smoothing=0.01).fit(labelled.where(is_example & (F.col("label") >= 0))).transform(others)
+    else:
+        others = others.withColumn("prediction", F.lit(0))
+    predicted = F.get(texts(reasons), F.col("prediction").cast("int"))
+    return others.select("audit_record_id", "stated_reason", predicted.alias("predicted_reason"))
+
+
+def archive_reason_model(spark: SparkSession, data_dir: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
+    """The archive reason inferred from the comment, for every record that was not learned from."""
+    return inferred_reasons(read_table(spark, data_dir, AUDIT), learn_before)
+
+
+def comment_topics(audit: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """Themes found by latent Dirichlet allocation; every comment counts towards its strongest one.
+
+    A theme with a low ``main_reason_share`` cuts across the list of reasons. Comments that share no word
+    with any other are counted in a last row without a ``topic_no``.
+    """
+    spark = audit.sparkSession
+    terms = F.array_except(words("comment"), texts(StopWordsRemover.loadDefaultStopWords("english")))
+    comments = materialize(commented_records(audit).withColumn("terms", F.filter(terms, lambda it: ~it.rlike(r"\d"))))
+    total = comments.count()
+    recurring = comments.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
+    vocabulary = [row.term for row in recurring.orderBy(F.desc("count"), "term").take(VOCABULARY)]
+
+    if vocabulary:
+        assigned, described = _fit_topics(comments, total, vocabulary, topics, seed)
+    else:
+        assigned, described = comments.selectExpr("*", "CAST(NULL AS int) AS topic_no", "0.0 AS fit"), []
+    per_reason = assigned.groupBy("topic_no", "stated_reason").agg(
+        F.count("*").alias("comments"),
+        F.count("stated_reason").alias("stated"),
+        F.min(F.struct(-F.round("fit", 1), F.length("comment"), "comment")).alias("example"),
+    )
+    per_topic = per_reason.groupBy("topic_no").agg(
+        F.sum("comments").alias("comment_count"),
+        F.try_divide(F.sum("comments"), F.lit(total)).alias("comment_share"),
+        F.max_by("stated_reason", F.struct("stated", "stated_reason")).alias("main_reason"),
+        F.try_divide(F.max("stated"), F.sum("stated")).alias("main_reason_share"),
+        F.min("example")["comment"].alias("example_comment"),
+    )
+    labels = from_records(spark, described, "topic_no int, top_terms array<string>")
+    return labels.join(per_topic, "topic_no", "right")
+
+
+def _fit_topics(
+    comments: DataFrame, total: int, vocabulary: list[str], topics: int, seed: int
+) -> tuple[DataFrame, list[dict]]:
+    """The comments with their strongest ``topic_no`` and its weight as ``fit``, and each topic's terms."""
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(comments)
+    # Mini-batches are large enough that, together, they amount to at least one pass over all comments.
+    batch_share = min(1.0, max(1 / TOPIC_ITERATIONS, 1_000 / total))
+    model = LDA(k=topics, seed=seed, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=2.0, optimizeDocConcentration=False).fit(counted)
+
+    weights = vector_to_array(F.col("topicDistribution"))
+    assigned = model.transform(counted).withColumn("fit", F.array_max(weights))
+    strongest = F.when(F.col("fit") > 0, F.array_position(weights, F.col("fit")) - 1).cast("int")
+    described = [
+        {"topic_no": topic, "top_terms": [vocabulary[term] for term, weight in zip(terms, shares) if weight >= shares[0] / 4]}
+        for topic, terms, shares in model.describeTopics(8).collect()
+    ]
+    return assigned.withColumn("topic_no", strongest), described
+
+
+def archive_comment_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
+    """The recurring themes of archive comments: their terms, size, usual reason and a typical comment."""
+    return comment_topics(read_table(spark, data_dir, AUDIT), topics)

@@ -13,13 +13,10 @@ from docketry.functions.text import ascii_upper, or_empty, trim
 from docketry.functions.times import business_days_between, day_of, month_of
 from docketry.operators.ordered import histogram, quantile
 from docketry.operators.series import fill_gaps, so_far
-from docketry.plans.requests import reportable
+from docketry.plans.requests import CLOSED, CREATED, reportable
 from docketry.schemas import POLICY_LIMITS, REQUESTS
 from docketry.sources.tables import read_table
 
-CREATED = "request_created_datetime"
-CLOSED = "customer_close_datetime"
-
 
 def turnaround(requests: DataFrame) -> DataFrame:
     dated = reportable(requests).where(F.isnotnull(CREATED))
