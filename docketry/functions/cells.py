@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions.numbers import to_double
+from docketry.functions.reuse import once
 from docketry.functions.text import trim
 
 # What spreadsheets and data frames write for a missing time.
@@ -31,13 +32,14 @@ def is_blank_money(text: Column) -> Column:
     return text.isNull() | (trim(_without_currency_marks(text)) == "")
 
 
+def _as_iso(text: Column) -> Column:
+    month_first = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
+    return F.when(text.rlike(_ISO), F.regexp_extract(text, _WALL_CLOCK, 0)).when(text.rlike(_MONTH_FIRST), month_first)
+
+
 def wall_clock(text: Column) -> Column:
     """The time in ISO or M/d/yyyy text, to the second. An offset is dropped, not applied."""
-    text = trim(text)
-    as_iso = F.when(text.rlike(_ISO), F.regexp_extract(text, _WALL_CLOCK, 0)).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
-    )
-    return as_iso.try_cast("timestamp_ntz")
+    return once(trim(text), _as_iso).try_cast("timestamp_ntz")
 
 
 def is_blank_time(text: Column) -> Column:

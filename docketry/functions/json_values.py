@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.reuse import computed_once, once
+
 _END_MARK = "end of the parsed text"
 
 
@@ -19,16 +21,6 @@ def shape(*loose: str, **typed: str) -> str:
     return f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in members.items())}>"
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are too costly to evaluate twice.
-
-    Catalyst pushes a filter below a projection by pasting the projected expression into every place where
-    the filter mentions it. It cannot do so with the output of a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def with_parsed(rows: DataFrame, text: str, kind: str, into: str = "parsed") -> DataFrame:
     """Add the JSON in column ``text`` as the shape ``kind``; null unless the whole text is such a value."""
     enclosed = rows.withColumn("_enclosed", _parse_enclosed(F.col(text)))
@@ -51,9 +43,9 @@ def may_mention(text: Column, word: str) -> Column:
 
 
 def decoded(value: Column) -> Column:
-    """The value itself or, for a string, the JSON that it holds; null if that JSON is broken."""
-    embedded = F.transform(F.array(_parse_enclosed(as_text(value))), lambda it: _enclosed_value(it, "variant"))
-    return F.when(is_object(value), value).when(_is_array(value), value).otherwise(embedded[0])
+    """An object or array as it is, and for a string the JSON that it holds; null if that JSON is broken."""
+    embedded = once(_parse_enclosed(as_text(value)), lambda enclosed: _enclosed_value(enclosed, "variant"))
+    return F.when(is_object(value) | _is_array(value), value).otherwise(embedded)
 
 
 def as_shape(value: Column, kind: str) -> Column:
@@ -61,8 +53,11 @@ def as_shape(value: Column, kind: str) -> Column:
 
 
 def member(value: Column, key: str, kind: str = "variant") -> Column:
-    """An object's member; SQL null if it has none or the value is no object."""
-    return F.try_variant_get(value, f"$.{key}", kind)
+    """An object's member; SQL null if it has none or the value is no object.
+
+    A path such as '$.key' would say the same, but costs a JVM exception for every row that lacks the key.
+    """
+    return as_shape(value, shape(**{key: kind}))[key]
 
 
 def unwrapped(value: Column, wrapper: str) -> Column:

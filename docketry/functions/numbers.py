@@ -10,27 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.text import WHITE_SPACE
+from docketry.functions.text import ANY_SPACE, trim
 
-_MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_DECIMAL = rf"\A[{WHITE_SPACE}]*+({_MANTISSA}(?:[eE][+-]?+[0-9]++)?+)[{WHITE_SPACE}]*+\z"
+_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _EXACT = "decimal(38,18)"
 
 
-def _checked(text: Column, kind: str) -> Column:
-    return F.regexp_extract(text, _DECIMAL, 1).try_cast(kind)
+def _cast_if_decimal(text: Column, kind: str, exponent: str) -> Column:
+    """Testing first is also much faster than a failing cast, which raises and catches an exception."""
+    pattern = rf"\A{ANY_SPACE}*+{_MANTISSA}(?:[eE][+-]?{exponent})?{ANY_SPACE}*+\z"
+    return F.when(text.rlike(pattern), trim(text).try_cast(kind))
+
+
+def _unbounded(text: Column) -> Column:
+    return _cast_if_decimal(text, "double", r"\d++")
+
+
+def is_number(text: Column) -> Column:
+    """Whether ``to_double`` gives a number; never null."""
+    return (F.abs(_unbounded(text)) < float("inf")).eqNullSafe(True)
 
 
 def to_double(text: Column) -> Column:
-    number = _checked(text, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(is_number(text), _unbounded(text))
 
 
 def to_decimal(text: Column) -> Column:
     """The number to 18 decimal places, which keeps 64-bit ids exact where a double would not."""
-    size = F.abs(_checked(text, "double"))
-    # Vanishing numbers are settled first: the decimal cast would spell out 1e-999999999 digit by digit.
-    return F.when(size >= 1e-19, _checked(text, _EXACT)).when(size < 1e-19, F.lit(0).cast(_EXACT))
+    # Long exponents are kept from the decimal cast, which would spell out 1e-999999999 digit by digit.
+    vanishing = F.when(_unbounded(text) == 0, F.lit(0).cast(_EXACT))
+    return F.coalesce(_cast_if_decimal(text, _EXACT, r"0*\d{1,3}"), vanishing)
 
 
 def rounded(text: Column, kind: str = "bigint") -> Column:

@@ -6,27 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions import json_values as J
-from docketry.functions.text import empty_to_null, trim
+from docketry.functions.reuse import once
+from docketry.functions.text import trim
 
+_PERSON = J.shape("firstName", "lastName")
 
-def _name_part(person: Column, key: str) -> Column:
-    return F.coalesce(J.as_string(J.unwrapped(J.member(person, key), "S")), F.lit(""))
+
+def _name_part(part: Column) -> Column:
+    return F.coalesce(J.as_string(part), J.as_string(J.member(part, "S")), F.lit(""))
 
 
 def person_name(person: Column) -> Column:
     """'First Last', trimmed. A person without a name gives their untrimmed first part, usually ''."""
-    first = _name_part(person, "firstName")
-    full = trim(F.concat_ws(" ", first, _name_part(person, "lastName")))
-    return F.when(person.isNotNull(), F.coalesce(empty_to_null(full), first))
+    first = _name_part(person["firstName"])
+    spaced = F.concat_ws(" ", first, _name_part(person["lastName"]))
+    return F.when(person.isNotNull(), once(trim(spaced), lambda name: F.when(name == "", first).otherwise(name)))
 
 
 def first_person(*candidates: Column) -> Column:
-    """The first candidate that is a non-empty object."""
-    return F.coalesce(*(F.when(J.has_members(person), person) for person in candidates))
+    """The first candidate that is a non-empty object, as a person."""
+    return J.as_shape(F.coalesce(*(F.when(J.has_members(person), person) for person in candidates)), _PERSON)
 
 
 def distinct_names(people: Column) -> Column:
     """The names in a plain or wrapped list of people, in order of first appearance; never null."""
-    entries = F.transform(J.as_shape(J.unwrapped(people, "L"), "array<variant>"), lambda it: J.unwrapped(it, "M"))
-    names = F.transform(F.filter(entries, J.is_object), person_name)
-    return F.coalesce(F.array_distinct(names), F.array())
+    entries = F.coalesce(J.as_shape(people, "array<variant>"), J.member(people, "L", "array<variant>"))
+    persons = F.array_compact(F.transform(entries, lambda entry: J.as_shape(J.unwrapped(entry, "M"), _PERSON)))
+    return F.coalesce(F.array_distinct(F.transform(persons, person_name)), F.array())

@@ -13,6 +13,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+ANY_SPACE = r"\p{IsWhite_Space}"
 
 
 def texts(values: Iterable[str | None]) -> Column:
@@ -66,7 +67,7 @@ def compound_key(*parts: Column | str) -> Column:
 
 def reason_key(reason: Column | str) -> Column:
     """An archive reason with ASCII letters in lower case and single spaces between its words."""
-    return F.trim(F.regexp_replace(ascii_lower(reason), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(ascii_lower(reason), f"{ANY_SPACE}+", " "))
 
 
 def words(text: Column | str) -> Column:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from docketry import storage
 from docketry.frames import from_records, side_by_side, union_all
 from docketry.jobs import demand_ingest, refresh, request_ingest
 from docketry.jobs.load import Load
+from docketry.operators.quality import CheckFailed
 from docketry.retry import Retry
-from docketry.schemas import DEMANDS_SUMMARY
+from docketry.schemas import DEMANDS_SUMMARY, REPORT_PAGES
 from docketry.sinks.warehouse import Warehouse
 from docketry.sources.report import Report
-from docketry.sources.tables import Exports, environments
+from docketry.sources.tables import Exports, environments, read_table
 
 PUBLISHED = "published"
 REFUSED = "refused"
@@ -29,19 +31,23 @@ NOT_RUN = "not run"
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sources:
-    """Everything that the daily load reads."""
+    """The inputs in a data folder. Each is opened by the job that needs it, so a bad one stops only that job."""
 
-    exports: Exports
-    report: Report
+    spark: SparkSession
+    data_dir: str
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Sources:
-        return cls(Exports.read(spark, data_dir), Report.read(spark, data_dir))
+    @cached_property
+    def exports(self) -> Exports:
+        return Exports.read(self.spark, self.data_dir)
+
+    @cached_property
+    def report(self) -> Report:
+        return Report.read(self.spark, self.data_dir)
 
     def environments(self) -> list[str]:
-        return environments(*self.exports.all(), self.report.pages)
+        return environments(*self.exports.all(), read_table(self.spark, self.data_dir, REPORT_PAGES))
 
 
 def run_daily_load(
@@ -64,6 +70,8 @@ def run_daily_load(
 
         try:
             return retry.run(attempt)
+        except CheckFailed as fault:
+            return _record(warehouse, run_id, job, REFUSED, problems=[str(fault)])
         except Exception as fault:
             log.exception("%s of %s failed", job, env)
             return _record(warehouse, run_id, job, FAILED, problems=[str(fault)])
@@ -103,7 +111,7 @@ def run_trial(sources: Sources, env: str, warehouse: Warehouse) -> None:
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load of every source system into an empty warehouse; gives the published summaries."""
-    sources = Sources.read(spark, data_dir)
+    sources = Sources(spark, data_dir)
 
     def trial(env: str) -> DataFrame:
         warehouse = Warehouse.scratch(spark)

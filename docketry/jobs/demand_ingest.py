@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.frames import from_records, side_by_side, union_all
-from docketry.jobs.load import Load
+from docketry.jobs.load import Load, wiped_tables
 from docketry.operators.quality import any_null, null_columns
 from docketry.plans.audit import flatten_audit
 from docketry.plans.cases import flatten_documents
@@ -47,7 +47,6 @@ class TableLoad:
     built: int
     null_violations: int
     written_rows: int
-    would_wipe: bool
 
     @property
     def problems(self) -> list[str]:
@@ -56,7 +55,6 @@ class TableLoad:
             f"{self.unreadable} lines are unreadable": self.unreadable,
             f"{self.null_violations} rows lack a required value": self.null_violations,
             f"{self.written_rows} rows stored, {self.built} built": self.written_rows != self.built,
-            "an empty load would replace a filled table": self.would_wipe,
         }
         return [f"{self.table_name}: {problem}" for problem, applies in found.items() if applies]
 
@@ -91,18 +89,13 @@ def stage_demands(exports: Exports, warehouse: Warehouse) -> Load:
         )
         loaded, faulty = write_by_outcome(release, table, lines)
         release.assign(table, loaded)
-        load = TableLoad(
-            table.short_name,
-            **seen.get,
-            written_rows=release.read(table).count(),
-            would_wipe=not loaded and not release.base.read(table).isEmpty(),
-        )
-        return load, faulty
+        return TableLoad(table.short_name, **seen.get, written_rows=release.read(table).count()), faulty
 
     staged = side_by_side(warehouse.spark, stage, flattened)
     release.assign(REJECTS, [folder for _, faulty in staged for folder in faulty])
     loads = [load for load, _ in staged]
-    return Load(release, [asdict(load) for load in loads], [it for load in loads for it in load.problems])
+    problems = [problem for load in loads for problem in load.problems] + wiped_tables(release, flattened)
+    return Load(release, [asdict(load) for load in loads], problems)
 
 
 def ingest_demands(exports: Exports, env: str, warehouse: Warehouse, run_id: str = "") -> Load:

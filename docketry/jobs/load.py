@@ -1,13 +1,14 @@
-"""What all loads have in common, and the plainest one: replacing a single table."""
+"""What all loads have in common, and the plainest one: replacing tables by given rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from docketry.frames import side_by_side
 from docketry.operators.quality import CheckFailed
 from docketry.schemas import Table
 from docketry.sinks.warehouse import Release, Warehouse
@@ -49,9 +50,23 @@ def stage_table(release: Release, table: Table, rows: DataFrame) -> Load:
     return Load(release, [counters], found.problems(sent))
 
 
-def reload_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> Load:
-    """Replace all rows of a table. No rows at all more likely mean a failed export, and change nothing."""
-    load = stage_table(warehouse.release(), table, rows)
-    if not load.counters[0]["built_rows"]:
-        load += Load(load.release, problems=[f"{table.name}: there are no rows to load"])
-    return load.finish("reload_table")
+def stage_tables(release: Release, contents: Mapping[Table, DataFrame]) -> Load:
+    """``stage_table`` for several tables side by side."""
+    loads = side_by_side(release.warehouse.spark, lambda table: stage_table(release, table, contents[table]), contents)
+    return sum(loads, Load(release))
+
+
+def wiped_tables(release: Release, tables: Iterable[Table]) -> list[str]:
+    """A problem for each filled table that the release would empty: no rows at all mean a failed export."""
+    return [
+        f"{table.name}: an empty load would replace a filled table"
+        for table in tables
+        if release.base.folders(table) and release.read(table).isEmpty() and not release.base.read(table).isEmpty()
+    ]
+
+
+def load_tables(contents: Mapping[Table, DataFrame], warehouse: Warehouse) -> Load:
+    """Replace all rows of the tables, or leave them all as they are if any load is unsound or empty."""
+    release = warehouse.release()
+    load = stage_tables(release, contents)
+    return (load + Load(release, problems=wiped_tables(release, contents))).finish("load_tables")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.frames import from_records, side_by_side
-from docketry.jobs.load import Load, stage_table
+from docketry.frames import from_records
+from docketry.jobs.load import Load, stage_table, stage_tables
 from docketry.plans.marts import archived_mart, summary_of_marts, uploaded_mart
 from docketry.schemas import (
     CURATED_REQUESTS,
@@ -31,10 +31,9 @@ def rebuild_marts(warehouse: Warehouse, run_id: str = "") -> Load:
         DEMANDS_UPLOADED: uploaded_mart(cases, metadata, templates),
         CURATED_REQUESTS: requests,
     }
-    loads = side_by_side(warehouse.spark, lambda mart: stage_table(release, mart, curated[mart]), curated)
+    load = stage_tables(release, curated)
     summary = summary_of_marts(release.read(DEMANDS_UPLOADED), release.read(DEMANDS_ARCHIVED))
-    loads.append(stage_table(release, DEMANDS_SUMMARY, summary))
-    return sum(loads, Load(release)).finish(JOB, run_id)
+    return (load + stage_table(release, DEMANDS_SUMMARY, summary)).finish(JOB, run_id)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

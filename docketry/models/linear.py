@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.storage import materialize
+from docketry.storage import materialize, scratch_path
 
 MAX_FEATURES = 2**20
 SLOTS_PER_VALUE = 16
@@ -58,8 +58,10 @@ def with_probability(
     examples = _Examples.of(distinct.toDF(*predictors, "label", "weight"), predictors)
     if not examples.varies:
         return rows.withColumn(into, F.lit((examples.mean_label * examples.count + 1) / (examples.count + 2)))
-    model = LogisticRegression(**examples.settings(shrinkage)).fit(examples.rows)
-    scored = model.transform(examples.hasher.transform(rows))
+    # A fitted model drags its training summary, and with it the session, into every task. A saved one does not.
+    saved = scratch_path(rows.sparkSession, "model")
+    LogisticRegression(**examples.settings(shrinkage)).fit(examples.rows).save(saved)
+    scored = LogisticRegressionModel.load(saved).transform(examples.hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(into))
 
 

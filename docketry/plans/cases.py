@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import json_values as J
-from docketry.functions.numbers import rounded, to_double, truncated
+from docketry.functions.numbers import is_number, rounded, truncated
 from docketry.functions.people import distinct_names, first_person, person_name
 from docketry.functions.text import trim_end
 from docketry.plans.outcomes import built, faulty, with_outcome
@@ -77,13 +77,11 @@ def _fault() -> Column:
     """The first reason why a readable item cannot become a case row."""
     lacks_key = reduce(or_, (_item(path).isNull() for path in REQUIRED_KEYS))
     deadline = F.to_json(_item("demandDetails.demandResponseRelativeDueDate"))
-    bad_deadline = to_double(F.col("days_to_respond")).isNull() & ~deadline.isin(*NO_DEADLINE)
-    bad_attachment = F.exists(
-        "attachments", lambda file: file["sourceFileSize"].isNull() | to_double(file["createdTs"]).isNull()
-    )
+    bad_deadline = ~is_number(F.col("days_to_respond")) & ~deadline.isin(*NO_DEADLINE)
+    bad_attachment = F.exists("attachments", lambda file: file["sourceFileSize"].isNull() | ~is_number(file["createdTs"]))
     return (
         F.when(lacks_key, "missing_key")
-        .when(F.isnull("version") | to_double(_text("createdTs")).isNull() | bad_deadline, "bad_number")
+        .when(F.isnull("version") | ~is_number(_text("createdTs")) | bad_deadline, "bad_number")
         .when(F.coalesce(bad_attachment, F.lit(True)), "bad_attachment")
     )
 

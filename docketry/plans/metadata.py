@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions import json_values as J
 from docketry.functions.numbers import rounded, truncated
+from docketry.functions.reuse import computed_once
 from docketry.plans.outcomes import built, with_outcome
 from docketry.schemas import METADATA, METADATA_ITEMS
 from docketry.sources.tables import read_table
@@ -16,13 +17,13 @@ RECEIVED = "DocumentReceived"
 ARCHIVED = "DocumentArchived"
 UNKNOWN_ID = "unknown"
 
-METADATA_ITEM = J.shape(
+_STATE = J.shape(
     "documentId",
     "demandIsDeliverable",
     documentType="string",
     demandTemplateId="string",
     createdTs="string",
-    documentStatusHistory=f"array<{J.shape('documentStatus', timestamp='string')}>",
+    documentStatusHistory=f"array<{J.shape(documentStatus='string', timestamp='string')}>",
 )
 
 
@@ -30,7 +31,7 @@ def _times_of(status: str) -> Column:
     """The times given for a status, in array order. One that is given but not numeric is a null element."""
     timed = F.filter(
         "parsed.documentStatusHistory",
-        lambda entry: (J.as_text(entry["documentStatus"]) == status) & entry["timestamp"].isNotNull(),
+        lambda entry: (entry["documentStatus"] == status) & entry["timestamp"].isNotNull(),
     )
     return F.transform(timed, lambda entry: truncated(entry["timestamp"]))
 
@@ -40,8 +41,8 @@ def flatten_metadata(lines: DataFrame) -> DataFrame:
 
     The last entry of a status counts, even if an earlier entry has a later time.
     """
-    items = J.with_parsed(lines, "item", METADATA_ITEM).withColumns(
-        {"received_times": _times_of(RECEIVED), "archived_times": _times_of(ARCHIVED)}
+    items = computed_once(
+        J.with_parsed(lines, "item", _STATE), received_times=_times_of(RECEIVED), archived_times=_times_of(ARCHIVED)
     )
     document_id = F.col("parsed.documentId")
     flat = items.withColumns(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docketry.functions import json_values as J
 from docketry.functions.cells import is_blank_money, is_blank_time, money, wall_clock
 from docketry.functions.numbers import to_double, whole
+from docketry.functions.reuse import once
 from docketry.functions.text import texts
 from docketry.schemas import POLICY_LIMITS, REQUESTS
 from docketry.sources.report import Report, page_rows
@@ -20,11 +21,15 @@ CLOSED = "customer_close_datetime"
 DATE_COLUMNS = [column for column, kind in REQUESTS.types.items() if kind == "date"]
 TIME_COLUMNS = [column for column, kind in REQUESTS.types.items() if kind == "timestamp_ntz"]
 
+# How a cell's value becomes each kind of request column.
 _CLEANERS = {
-    "double": to_double,
-    "bigint": whole,
-    "timestamp_ntz": wall_clock,
-    "date": lambda text: wall_clock(text).cast("date"),
+    "string": J.as_text,
+    "boolean": J.as_boolean,
+    "bigint": lambda value: once(J.as_text(value), whole),
+    "double": lambda value: once(J.as_text(value), to_double),
+    "money": lambda value: once(J.as_text(value), money),
+    "timestamp_ntz": lambda value: wall_clock(J.as_text(value)),
+    "date": lambda value: wall_clock(J.as_text(value)).cast("date"),
 }
 
 
@@ -39,11 +44,11 @@ def reportable(requests: DataFrame) -> DataFrame:
 
 def _held(field_ids: Sequence[str]) -> Column:
     """Those of the ids for which the row has a cell."""
-    return F.array_intersect(texts(field_ids), F.map_keys("cells"))
+    return F.filter(texts(field_ids), lambda field_id: F.map_contains_key("cells", field_id))
 
 
 def has_cell(report: Report, column: str) -> Column:
-    return F.arrays_overlap(F.map_keys("cells"), texts(report.ids_of(column)))
+    return F.size(_held(report.ids_of(column))) > 0
 
 
 def has_stray_cells(report: Report) -> Column:
@@ -55,31 +60,30 @@ def has_stray_cells(report: Report) -> Column:
     return stray
 
 
-def _cell_value(report: Report, column: str) -> Column:
-    """The value of the row's only cell for the column; null if it has none or several."""
+def _sole_id(report: Report, column: str) -> Column:
+    """The field id that fills the column in this row; null if the row has cells for several."""
     field_ids = report.ids_of(column)
-    if len(field_ids) == 1:
-        field_id = F.lit(field_ids[0])
-    else:
-        field_id = F.when(F.size(_held(field_ids)) == 1, F.get(_held(field_ids), 0))
-    return F.try_element_at("cells", field_id)["value"]
-
-
-def widen(report: Report) -> DataFrame:
-    """The ``page_rows`` with one column per request column: booleans as such, all else as raw text."""
-    return page_rows(report.pages).withColumns(
-        {
-            column: (J.as_boolean if kind == "boolean" else J.as_text)(_cell_value(report, column))
-            for column, kind in REQUESTS.types.items()
-        }
-    )
+    if len(field_ids) > 1:
+        return once(_held(field_ids), lambda held: F.when(F.size(held) == 1, held[0]))
+    return F.lit(field_ids[0]) if field_ids else F.lit(None).cast("string")
 
 
 def flatten_report(report: Report) -> DataFrame:
-    """The ``page_rows`` with the 46 request columns in their types; no shuffle."""
-    cleaners = {column: _CLEANERS[kind] for column, kind in REQUESTS.types.items() if kind in _CLEANERS}
-    cleaners |= dict.fromkeys(POLICY_LIMITS, money)
-    return widen(report).withColumns({column: clean(F.col(column)) for column, clean in cleaners.items()})
+    """The ``page_rows`` with the 46 request columns in their types; no shuffle.
+
+    The columns of one kind are cleaned together as an array. Cleaning them one by one would generate a method
+    too large for the JVM to compile.
+    """
+    kinds = {**REQUESTS.types, **dict.fromkeys(POLICY_LIMITS, "money")}
+    groups = {kind: [column for column in kinds if kinds[column] == kind] for kind in _CLEANERS}
+
+    def cleaned(kind: str) -> Column:
+        field_ids = F.array(*(_sole_id(report, column) for column in groups[kind]))
+        return F.transform(field_ids, lambda field_id: _CLEANERS[kind](F.try_element_at("cells", field_id)["value"]))
+
+    rows = page_rows(report.pages)
+    unpacked = [f"_{kind}[{groups[kind].index(column)}] AS {column}" for column, kind in kinds.items()]
+    return rows.withColumns({f"_{kind}": cleaned(kind) for kind in groups}).selectExpr(*rows.columns, *unpacked)
 
 
 def request_rows(report: Report) -> DataFrame:

@@ -13,7 +13,6 @@ from docketry.operators.latest import least_per_key, newest_per_key
 from docketry.operators.ordered import Previous, scan_in_order
 from docketry.plans.audit import actions
 from docketry.plans.cases import case_rows
-from docketry.plans.metadata import METADATA_ITEM
 from docketry.schemas import AUDIT_ITEMS, CASES, DOCUMENT_ITEMS, METADATA_ITEMS
 from docketry.sources.tables import read_table, read_tables
 from docketry.storage import materialize
@@ -29,6 +28,8 @@ TRACKED_COLUMNS = (
     "assigned_case_manager",
 )
 
+_HISTORY = J.shape("documentId", documentStatusHistory=f"array<{J.shape('documentStatus', timestamp='string')}>")
+
 
 def version_changes(cases: DataFrame) -> DataFrame:
     """One row per tracked column that differs between a version and the next lower one present."""
@@ -65,7 +66,7 @@ def timelines(metadata_lines: DataFrame) -> DataFrame:
 
     steps = F.transform("parsed.documentStatusHistory", step)
     demand = ["source_env", "document_id"]
-    states = J.with_parsed(metadata_lines, "item", METADATA_ITEM).select(
+    states = J.with_parsed(metadata_lines, "item", _HISTORY).select(
         "source_env",
         J.as_string(F.col("parsed.documentId")).alias("document_id"),
         "written_at",

@@ -31,7 +31,7 @@ def declare_layers(warehouse: Warehouse, prefix: str = "", tables: Iterable[Tabl
             continue
         if len(folders) > 1:
             raise ValueError(f"{table.name} is fed by a stream and has no single location")
-        folder = folders[0] if folders else make_folder(spark, f"{warehouse.root}/data/{table.name}/empty")
+        folder = folders[0] if folders else make_folder(spark, f"{warehouse.root}/layers/empty")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {_literal(folder)}")
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 

@@ -53,10 +53,22 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """All tables as they are published now. Later releases do not affect it."""
-        manifests = storage.names_in(self.spark, f"{self.root}/releases")
-        if not manifests:
-            return Snapshot(self)
-        return Snapshot(self, **storage.read_json(self.spark, f"{self.root}/releases/{manifests[-1]}"))
+        return next(iter(self._last_snapshots(1)), Snapshot(self))
+
+    def _last_snapshots(self, count: int) -> list[Snapshot]:
+        manifests = storage.names_in(self.spark, f"{self.root}/releases")[-count:]
+        return [Snapshot(self, **storage.read_json(self.spark, f"{self.root}/releases/{it}")) for it in manifests]
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The writes that none of the last ``keep`` releases uses. They may be removed while no job runs."""
+        folders = (it for release in self._last_snapshots(keep) for table in release.tables.values() for it in table)
+        used = {"/".join(folder.split("/")[:3]) for folder in folders}
+        writes = [
+            f"data/{table}/{write}"
+            for table in storage.names_in(self.spark, f"{self.root}/data")
+            for write in storage.names_in(self.spark, f"{self.root}/data/{table}")
+        ]
+        return [self.resolve(write) for write in writes if write not in used]
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.frames import side_by_side, union_all
@@ -23,10 +23,14 @@ def write_json_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.replace("item", F.lit("\n"), F.lit("\r"))).write.text(folder, lineSep="\n")
 
 
+def strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on a file that it cannot read, even where the cluster is set to skip such files."""
+    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
+
+
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file as ``item``, empty ones included. A file that cannot be read fails the job."""
-    strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return strict.text(folder, lineSep="\n").toDF("item")
+    """Every line of every file as ``item``, empty ones included."""
+    return strict_reader(spark).text(folder, lineSep="\n").withColumnRenamed("value", "item")
 
 
 def attribute_kinds(lines: DataFrame) -> DataFrame:
