@@ -24,6 +24,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan that would leave most cores idle, before costly work on each row.
+
+    That is the case for a small delivery, or a few files that cannot be split. Any other is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few records, such as a job's counters, as a DataFrame with the columns of ``ddl``."""
     schema = StructType.fromDDL(ddl)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,8 +18,8 @@ ANY_SPACE = r"\p{IsWhite_Space}"
 
 
 def texts(values: Iterable[str | None]) -> Column:
-    """A constant array of strings."""
-    return F.array(*map(F.lit, values)).cast("array<string>")
+    """A constant array of strings, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def trim(text: Column | str) -> Column:

@@ -2,7 +2,8 @@
 WITH counts AS (
     UNPIVOT (SELECT 'cases' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_cases) ON * EXCLUDE (t, n)
     UNION ALL (UNPIVOT (SELECT 'metadata' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_metadata) ON * EXCLUDE (t, n))
-    UNION ALL (UNPIVOT (SELECT 'templates' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_templates) ON * EXCLUDE (t, n))
+    UNION ALL (UNPIVOT (SELECT 'templates' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_templates)
+        ON * EXCLUDE (t, n))
     UNION ALL (UNPIVOT (SELECT 'audit' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_audit) ON * EXCLUDE (t, n))
     UNION ALL (UNPIVOT (SELECT 'requests' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_requests) ON * EXCLUDE (t, n))
 ),

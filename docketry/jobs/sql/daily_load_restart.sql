@@ -6,7 +6,8 @@ sizes AS (
     UNION ALL SELECT source_env, 'curated.requests', stored_rows FROM requests SEMI JOIN marts USING (source_env)
     UNION ALL SELECT source_env, 'curated.demands_' || mart, count(*) FROM marts GROUP BY ALL
     UNION ALL
-    SELECT source_env, 'analytics.demands_summary', count(DISTINCT (month, sending_firm, if(sending_firm IS NULL, mart, '')))
+    SELECT source_env, 'analytics.demands_summary',
+        count(DISTINCT (month, sending_firm, if(sending_firm IS NULL, mart, '')))
     FROM marts WHERE mart IS NOT NULL GROUP BY ALL
 ),
 expected AS (

@@ -1,7 +1,8 @@
 -- What becomes of the lines of each source system and export.
 WITH lines AS (
     SELECT source_env, 'cases' AS table_name,
-        CASE WHEN reject_reason IS NULL THEN 'built' WHEN reject_reason = 'unreadable' THEN 'unreadable' ELSE 'rejected' END
+        CASE WHEN reject_reason IS NULL THEN 'built' WHEN reject_reason = 'unreadable' THEN 'unreadable'
+            ELSE 'rejected' END
             AS outcome
     FROM {document_lines}
     UNION ALL

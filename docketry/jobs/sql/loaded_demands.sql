@@ -1,7 +1,8 @@
 -- The rows of both demand marts in every source system whose daily load publishes them. Ids are prefixed with
 -- the source system, which keeps the systems apart in one set of tables.
 WITH ingested AS (
-    SELECT source_env FROM {demand_ingest} WHERE published INTERSECT SELECT source_env FROM {request_ingest} WHERE published
+    SELECT source_env FROM {demand_ingest} WHERE published INTERSECT SELECT source_env FROM {request_ingest}
+    WHERE published
 ),
 raw_cases AS (
     SELECT b.* REPLACE (source_env || chr(1) || document_id AS document_id)

@@ -1,7 +1,11 @@
 -- What the checks find in each source system's report.
 WITH cells AS {report_cells},
-ids AS (SELECT source_env, request_id, count(*) AS n FROM {build_requests} JOIN report_pages USING (page_id) GROUP BY ALL),
-stray AS (SELECT source_env FROM cells GROUP BY source_env, page_id, row_no HAVING count(*) > count(DISTINCT target_column)),
+ids AS (
+    SELECT source_env, request_id, count(*) AS n FROM {build_requests} JOIN report_pages USING (page_id) GROUP BY ALL
+),
+stray AS (
+    SELECT source_env FROM cells GROUP BY source_env, page_id, row_no HAVING count(*) > count(DISTINCT target_column)
+),
 counts AS (
     SELECT source_env, count(*) AS page_count, count(*) FILTER (page_status IN ('malformed', 'no_data')) AS bad_pages,
         sum(row_count)::BIGINT AS source_rows,

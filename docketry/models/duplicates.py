@@ -44,13 +44,12 @@ def sightings(requests: DataFrame) -> DataFrame:
     """Per dated request and fingerprint: first seen 'recently' or 'long ago' before it, or null if not."""
     fingerprints = _fingerprints()
     request = ["request_id", CREATED, "duplicate_request"]
-    prints = (
-        requests.where(F.isnotnull(CREATED))
-        .select(*request, F.posexplode(F.array(*fingerprints.values())).alias("kind", "text"))
-        # An unknown fingerprint becomes one that only this request has.
-        .select(*request, "kind", F.xxhash64("kind", "text", F.when(F.isnull("text"), F.col("request_id"))).alias("print"))
+    texts = requests.where(F.isnotnull(CREATED)).select(
+        *request, F.posexplode(F.array(*fingerprints.values())).alias("kind", "text")
     )
-    prints = materialize(prints)
+    # An unknown fingerprint becomes one that only this request has.
+    owner = F.when(F.isnull("text"), F.col("request_id"))
+    prints = materialize(texts.select(*request, "kind", F.xxhash64("kind", "text", owner).alias("print")))
     first_seen = prints.groupBy("print").agg(F.min(CREATED).alias("first_seen"), F.max(CREATED).alias("last_seen"))
     is_recent = seconds_between("first_seen", CREATED) <= RECENT_DAYS * DAY
     seen = F.when(F.col("first_seen") < F.col(CREATED), F.when(is_recent, "recently").otherwise("long ago"))

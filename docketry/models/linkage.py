@@ -6,8 +6,8 @@ context. The looser the form, the narrower its context has to be:
     form of the name                    context
     any                                 the same account and client id
     its words, in any order             the same claim, or the same firm
-    the same, less one letter           the same claim, or the same firm, carrier and state
-    first initial and family name       the same claim, or the same firm, carrier and state
+    with a typo in one word             the same claim, or the same firm, carrier and state
+    with an initial as the given name   the same claim, or the same firm, carrier and state
 
 Mentions that share a key are linked, and chains of links make one client. Mentions are never compared in
 pairs. A key links nothing if it is ambiguous: if one firm's client ids tell its mentions apart, or if an
@@ -31,17 +31,6 @@ from docketry.schemas import CASES, REQUESTS
 from docketry.sources.tables import read_tables
 from docketry.storage import materialize
 
-# The table above, as pairs of a name form and a context.
-RULES = (
-    ("any", "account"),
-    ("exact", "claim"),
-    ("exact", "firm"),
-    ("near", "claim"),
-    ("near", "parties"),
-    ("initial", "claim"),
-    ("initial", "parties"),
-)
-
 # In shorter words one letter makes a different name ('Jan', 'Jon') more often than a typo.
 MIN_TYPO_LENGTH = 5
 
@@ -82,7 +71,8 @@ def mentions_of(cases: DataFrame, requests: DataFrame) -> DataFrame:
         "reporting_carrier AS carrier",
         "accident_state AS state",
     )
-    return union_all([of_demands, of_requests]).where(F.col("client_name").rlike(r"[\p{L}\p{N}]")).select(
+    named = union_all([of_demands, of_requests]).where(F.col("client_name").rlike(r"[\p{L}\p{N}]"))
+    return named.select(
         "record_type",
         "record_id",
         (F.col("position") + 1).alias("name_no"),
@@ -97,55 +87,65 @@ def mentions_of(cases: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(mentions: DataFrame) -> DataFrame:
-    """One row per mention and ``key``; for the key of an initial, with the ``full_name`` if it is known."""
-    parts = F.col("words")
-
-    def in_any_order(name: Column) -> Column:
-        return F.array_join(F.sort_array(name), " ")
-
-    def misspellings(word: Column, index: Column) -> Column:
-        def less_letter(position: Column) -> Column:
-            shortened = without_character(word, position)
-            return F.xxhash64(in_any_order(F.transform(parts, lambda it, i: F.when(i == index, shortened).otherwise(it))))
-
-        spellings = F.transform(F.sequence(F.lit(1), F.length(word)), less_letter)
-        return F.when(F.length(word) >= MIN_TYPO_LENGTH, spellings).otherwise(F.array())
-
-    given, family = F.get(parts, 0), F.get(parts, F.size(parts) - 1)
-    exact = F.array(F.xxhash64(in_any_order(parts)))
-    near = F.array_union(exact, F.flatten(F.transform(parts, misspellings)))
-    initial = F.when(F.size(parts) > 1, F.array(F.xxhash64(F.substring(given, 1, 1), family)))
-    forms = mentions.withColumns({"any": F.array(F.lit(0).cast("bigint")), "exact": exact, "near": near, "initial": initial})
-    rules = [
-        F.struct(F.lit(form).alias("form"), F.lit(context).alias("scope"), F.col(context).alias("context"), F.col(form).alias("names"))
-        for form, context in RULES
-    ]
-    keyed = forms.select("mention", "client_id", "words", "exact", F.inline(F.array(*rules))).where(F.isnotnull("context"))
-    is_spelt_out = (F.col("form") == "initial") & (F.length(given) > 1)
-    return keyed.select(
+def _exact_keys(mentions: DataFrame) -> DataFrame:
+    name = F.array_join(F.sort_array("words"), " ")
+    # One claim can be handled by two firms, each with its own id for the client, so ids do not count there.
+    keys = mentions.withColumn("name", name).selectExpr(
         "mention",
-        F.xxhash64("form", "scope", "context").alias("context"),
-        F.explode("names").alias("name"),
-        F.when(is_spelt_out, F.get("exact", 0)).alias("full_name"),
-        # One claim can be handled by two firms, each with its own id for the client.
-        F.when((F.col("form") != "exact") | (F.col("scope") != "claim"), F.col("client_id")).alias("client_id"),
+        "stack(3, 'account', account, '', client_id, 'claim', claim, name, NULL, 'firm', firm, name, client_id)"
+        " AS (rule, context, name, client_id)",
+    )
+    return keys.where(F.isnotnull("context")).select(
+        "mention", F.xxhash64("rule", "context").alias("context"), F.xxhash64("name").alias("form"), "client_id"
+    )
+
+
+def _disputed_words(mentions: DataFrame) -> DataFrame:
+    """The words of a name for which another mention has the same context and other words, but differs here.
+
+    Only these can be typos or initials, which spares spelling out the variants of all other words.
+    """
+    all_words = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, word: total + F.hash(word))
+    places = (
+        mentions.where(F.size("words") > 1)
+        .select("mention", "client_id", "claim", "parties", all_words.alias("all_words"), "words")
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select("*", F.posexplode(F.array("claim", "parties")).alias("rule", "context"))
+        .where(F.isnotnull("context"))
+        .withColumn("context", F.xxhash64("rule", "context", F.col("all_words") - F.hash("word")))
+        .select("mention", "client_id", "context", "place", "word")
     )
+    disputed = places.groupBy("context").agg((F.min("word") < F.max("word")).alias("differs")).where("differs")
+    return lookup(places, materialize(disputed), ["context"], "left_semi")
+
+
+def _loose_keys(mentions: DataFrame) -> DataFrame:
+    """A disputed word less any one letter, and the initial of a disputed given name with that ``given_name``."""
+    word = F.col("word")
+    past_end = F.length(word) + 1
+    positions = F.sequence(F.when(past_end > MIN_TYPO_LENGTH, 1).otherwise(past_end), past_end)
+    spellings = F.transform(positions, lambda position: F.xxhash64(without_character(word, position)))
+    initial = F.when(F.col("place") == 0, F.xxhash64(F.lit("initial"), F.substring(word, 1, 1)))
+    keys = _disputed_words(mentions).withColumn("form", F.explode(F.array_compact(F.array_append(spellings, initial))))
+    given_name = F.when((F.col("form") == initial) & (F.length(word) > 1), word)
+    return keys.select("mention", "context", "form", "client_id", given_name.alias("given_name"))
 
 
 def linked_clients(cases: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every mention with its ``client_key``, the least mention of that client, and the client's record counts."""
+    """Every mention with its ``client_key``, which is the client's least mention, and the client's counts."""
+
+    def agreed(column: str) -> Column:
+        return F.min(column).eqNullSafe(F.max(column))
+
     mentions = materialize(mentions_of(cases, requests))
-    keys, key = materialize(_match_keys(mentions)), ["context", "name"]
-    agreeing = [F.min(column).eqNullSafe(F.max(column)) for column in ("client_id", "full_name")]
-    hubs = (
-        keys.groupBy(*key)
-        .agg(F.min("mention").alias("hub"), ((F.count("*") > 1) & agreeing[0] & agreeing[1]).alias("links"))
-        .where("links")
-    )
+    keys, key = materialize(union_all([_exact_keys(mentions), _loose_keys(mentions)])), ["context", "form"]
+    is_link = (F.count("*") > 1) & agreed("client_id") & agreed("given_name")
+    hubs = keys.groupBy(*key).agg(F.min("mention").alias("hub"), is_link.alias("is_link")).where("is_link")
     links = lookup(keys, hubs, key, "inner").select("mention", "hub")
-    output = ["record_type", "record_id", "name_no", "client_name", "client_key"]
-    clients = with_component(mentions, "mention", links, "client_key").select(*output)
+
+    clients = with_component(mentions, "mention", links, "client_key").select(
+        "record_type", "record_id", "name_no", "client_name", "client_key"
+    )
     totals = clients.groupBy("client_key").agg(
         F.count_if(F.col("record_type") == "demand").alias("demand_mentions"),
         F.count_if(F.col("record_type") == "request").alias("request_mentions"),

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.frames import side_by_side
+from docketry.models.clusters import with_cluster
 from docketry.plans.marts import read_uploaded
 from docketry.storage import materialize
 
 COVERAGES = ("BI", "UM", "UIM", "PD", "PIP", "MedPay")
 MIN_DEMANDS = 5
-
-# k-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
 STARTS = 4
 
 
@@ -27,15 +25,7 @@ def coverage_segments(uploaded: DataFrame, segments: int = 4) -> DataFrame:
         .where(F.col("demand_count") >= MIN_DEMANDS)
         .sortWithinPartitions("sending_firm")
     ).withColumn("features", array_to_vector(F.col("shares")))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, predictionCol="segment_no").fit(profiles)
-
-    if profiles.isEmpty():
-        segmented = profiles.withColumn("segment_no", F.lit(0))
-    else:
-        models = side_by_side(uploaded.sparkSession, fit, range(STARTS))
-        segmented = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+    segmented, _ = with_cluster(profiles, KMeans(k=segments, seed=0, predictionCol="segment_no"), STARTS)
     return segmented.select("sending_firm", "demand_count", "segment_no")
 
 

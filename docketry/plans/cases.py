@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.frames import spread
 from docketry.functions import json_values as J
 from docketry.functions.numbers import is_number, rounded, truncated
 from docketry.functions.people import distinct_names, first_person, person_name
@@ -73,12 +74,13 @@ def _text(path: str) -> Column:
     return J.as_text(_item(path))
 
 
+@cache
 def _fault() -> Column:
     """The first reason why a readable item cannot become a case row."""
     lacks_key = reduce(or_, (_item(path).isNull() for path in REQUIRED_KEYS))
     deadline = F.to_json(_item("demandDetails.demandResponseRelativeDueDate"))
     bad_deadline = ~is_number(F.col("days_to_respond")) & ~deadline.isin(*NO_DEADLINE)
-    bad_attachment = F.exists("attachments", lambda file: file["sourceFileSize"].isNull() | ~is_number(file["createdTs"]))
+    bad_attachment = F.exists("attachments", lambda it: it["sourceFileSize"].isNull() | ~is_number(it["createdTs"]))
     return (
         F.when(lacks_key, "missing_key")
         .when(F.isnull("version") | ~is_number(_text("createdTs")) | bad_deadline, "bad_number")
@@ -86,39 +88,44 @@ def _fault() -> Column:
     )
 
 
+@cache
+def _projections() -> list[dict[str, Column]]:
+    """The steps from a parsed item to its columns; each sees the ones before. They take a while to build."""
+    decoded = {
+        "matter": J.as_shape(J.decoded(_item("caseManagementMetadata")), _MATTER),
+        "managers": J.decoded(_item("sendingFirm.caseManagers")),
+    }
+    people = {
+        column: first_person(_item(f"sendingFirm.{key}"), _item(f"claimInfo.{key}"), F.col(f"matter.{key}"))
+        for column, key in PERSON_KEYS.items()
+    }
+    flat = {
+        "document_id": _text("documentId"),
+        "customer_id": _text("customerId"),
+        "version": rounded(_text("version"), "int"),
+        "sending_firm": trim_end(_text("sendingFirm.firmName")),
+        "recipient_carrier": _text("recipientCarrier.carrierCommonName"),
+        **{column: J.scalar_text(_item(f"claimInfo.{key}")) for column, key in CLAIM_KEYS.items()},
+        **{column: J.scalar_text(F.col(f"matter.{key}")) for column, key in MATTER_KEYS.items()},
+        **{column: person_name(F.col(column)) for column in PERSON_KEYS},
+        "assigned_case_collaborator": distinct_names(F.col("managers")),
+        "saved_ts": truncated(_text("createdTs")),
+        "days_to_respond": _text("demandDetails.demandResponseRelativeDueDate"),
+        "attachments": J.as_shape(_item("attachments"), _ATTACHMENTS),
+    }
+    return [decoded, people, flat]
+
+
 def flatten_documents(lines: DataFrame) -> DataFrame:
-    """Every line with its ``outcome`` and the 17 case columns; no shuffle.
+    """Every line with its ``outcome`` and the 17 case columns.
 
     Three more columns serve reports and cost nothing unless selected: ``saved_ts``, the ``attachments``
     and, as text, the ``days_to_respond``.
     """
-    items = J.with_parsed(lines, "item", _DOCUMENT).withColumns(
-        {
-            "matter": J.as_shape(J.decoded(_item("caseManagementMetadata")), _MATTER),
-            "managers": J.decoded(_item("sendingFirm.caseManagers")),
-        }
-    )
-    people = {
-        column: first_person(_item(f"sendingFirm.{key}"), _item(f"claimInfo.{key}"), F.col(f"matter.{key}"))
-        for column, key in PERSON_KEYS.items()
-    }
-    flat = items.withColumns(people).withColumns(
-        {
-            "document_id": _text("documentId"),
-            "customer_id": _text("customerId"),
-            "version": rounded(_text("version"), "int"),
-            "sending_firm": trim_end(_text("sendingFirm.firmName")),
-            "recipient_carrier": _text("recipientCarrier.carrierCommonName"),
-            **{column: J.scalar_text(_item(f"claimInfo.{key}")) for column, key in CLAIM_KEYS.items()},
-            **{column: J.scalar_text(F.col(f"matter.{key}")) for column, key in MATTER_KEYS.items()},
-            **{column: person_name(F.col(column)) for column in PERSON_KEYS},
-            "assigned_case_collaborator": distinct_names(F.col("managers")),
-            "saved_ts": truncated(_text("createdTs")),
-            "days_to_respond": _text("demandDetails.demandResponseRelativeDueDate"),
-            "attachments": J.as_shape(_item("attachments"), _ATTACHMENTS),
-        }
-    )
-    return with_outcome(flat.drop("matter", "managers"), fault=_fault())
+    items = J.with_parsed(spread(lines), "item", _DOCUMENT)
+    for columns in _projections():
+        items = items.withColumns(columns)
+    return with_outcome(items.drop("matter", "managers"), fault=_fault())
 
 
 def case_rows(lines: DataFrame) -> DataFrame:

@@ -112,9 +112,11 @@ def with_last_action(demands: DataFrame, audit: DataFrame) -> DataFrame:
     """
     notes = ["last_archive_reason", "last_archive_comment"]
     moment = ["document_id", "created_ts"]
-    timed = demands.join(audit.groupBy("document_id").agg(F.max("created_ts").alias("created_ts")), "document_id", "left")
-    audited = timed.join(audit.select(*moment, *notes), moment)
-    return union_all([audited, timed.where(F.isnull("created_ts"))]).fillna("", notes).select(*demands.columns, *notes)
+    last_times = audit.groupBy("document_id").agg(F.max("created_ts").alias("created_ts"))
+    timed = demands.join(last_times, "document_id", "left")
+    audited = lookup(audit.select(*moment, *notes).dropna(subset=moment), timed, moment, "inner")
+    unaudited = timed.where(F.isnull("created_ts"))
+    return union_all([audited, unaudited]).fillna("", notes).select(*demands.columns, *notes)
 
 
 def archived_mart(cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
@@ -229,5 +231,5 @@ def latest_template(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's last archive actions. More than one ``tied_rows`` would block a mart refresh."""
     audit = read_table(spark, data_dir, AUDIT)
-    last = audit.join(last_actions(audit), ["document_id", "created_ts"])
+    last = lookup(audit.where(F.isnotnull("created_ts")), last_actions(audit), ["document_id", "created_ts"], "inner")
     return last.select(*AUDIT.columns, "tied_rows", "audit_rows")

@@ -69,7 +69,7 @@ def _sole_id(report: Report, column: str) -> Column:
 
 
 def flatten_report(report: Report) -> DataFrame:
-    """The ``page_rows`` with the 46 request columns in their types; no shuffle.
+    """The ``page_rows`` with the 46 request columns in their types.
 
     The columns of one kind are cleaned together as an array. Cleaning them one by one would generate a method
     too large for the JVM to compile.

@@ -1,13 +1,15 @@
 -- The case row of every sound document line.
 WITH sound AS (
     SELECT line_id, doc, version, try_cast(doc ->> '$.caseManagementMetadata' AS JSON) AS matter,
-        json_extract(doc, ['$.claimInfo.claimCoverage', '$.claimInfo.claimNumber', '$.claimInfo.lossState']) AS of_claim,
+        json_extract(doc, ['$.claimInfo.claimCoverage', '$.claimInfo.claimNumber',
+        '$.claimInfo.lossState']) AS of_claim,
         json_extract(matter, ['$.matterTechId', '$.matterName', '$.clientId', '$.matterId', '$.relatedInsuranceId'])
             AS of_matter
     FROM {document_lines} WHERE reject_reason IS NULL
 ),
 unwrapped AS (
-    SELECT *, [json_extract_string(v, if(json_type(v) = 'OBJECT', '$.S', '$')) FOR v IN list_concat(of_claim, of_matter)] AS t
+    SELECT *, [json_extract_string(v, if(json_type(v) = 'OBJECT', '$.S', '$'))
+        FOR v IN list_concat(of_claim, of_matter)] AS t
     FROM sound
 ),
 teams AS (SELECT line_id, list(collaborator ORDER BY ordinal) AS team FROM {case_collaborators} GROUP BY line_id)

@@ -14,12 +14,13 @@ from docketry.jobs.incremental import (
 from docketry.jobs.refresh import curated_requests, refresh_marts
 from docketry.jobs.request_ingest import request_ingest
 from docketry.models.close_time import request_close_time_model
-from docketry.models.comments import archive_comment_topics, archive_reason_model
 from docketry.models.duplicates import duplicate_request_model
 from docketry.models.early_archive import early_archive_model
 from docketry.models.forecast import firm_volume_forecast
 from docketry.models.linkage import client_record_linkage
+from docketry.models.reasons import archive_reason_model
 from docketry.models.segments import firm_segments
+from docketry.models.topics import archive_comment_topics
 from docketry.plans.audit import build_audit
 from docketry.plans.cases import build_cases, case_collaborators, case_people, case_rejects
 from docketry.plans.marts import (
@@ -149,13 +150,13 @@ _FUNCTIONS = (
     stream_unacknowledged,
     stream_audit_sessions,
     request_close_time_model,
-    archive_reason_model,
-    archive_comment_topics,
     duplicate_request_model,
     early_archive_model,
     firm_volume_forecast,
     client_record_linkage,
+    archive_reason_model,
     firm_segments,
+    archive_comment_topics,
 )
 
 QUERIES = {function.__name__: function for function in _FUNCTIONS}

@@ -47,9 +47,8 @@ def backlog(uploaded: DataFrame) -> DataFrame:
     """
     archived = month_number("demand_archived_date")
     entered = [month_number(plus_seconds("demand_uploaded_date", days * DAY)) for days in AGE_CLASSES.values()]
-    cohorts = materialize(
-        uploaded.groupBy(or_empty("sending_firm"), F.array(*entered).alias("entered"), archived.alias("archived")).count()
-    )
+    cohort = [or_empty("sending_firm"), F.array(*entered).alias("entered"), archived.alias("archived")]
+    cohorts = materialize(uploaded.groupBy(*cohort).count())
     reported = cohorts.select(F.get("entered", 0).alias("month_no")).distinct()
     last_month = F.lit(reported.agg(F.max("month_no")).first()[0]).cast("int")
 
@@ -159,9 +158,10 @@ def overdue_demands(spark: SparkSession, data_dir: str, report_time: str = REPOR
 def survival(uploaded: DataFrame, observed_until: str) -> DataFrame:
     """The Kaplan-Meier estimate: a demand that is still open counts for as long as it has been observed."""
     cutoff, start, end = instant(observed_until), F.col("demand_uploaded_date"), F.col("demand_archived_date")
+    days_open = whole_days(seconds_between(start, F.least(end, cutoff)))
     durations = (
         uploaded.where((start < cutoff) & (end.isNull() | (end >= start)))
-        .groupBy(or_empty("claim_coverage"), whole_days(seconds_between(start, F.least(end, cutoff))).alias("days_open"))
+        .groupBy(or_empty("claim_coverage"), days_open.alias("days_open"))
         .agg(F.count("*").alias("ending"), F.count_if(end < cutoff).alias("archived"))
     )
     staying = 1 - F.col("archived") / F.col("at_risk")

@@ -4,7 +4,8 @@ WITH assigned AS (
     FROM raw_requests WHERE claim_set_up_start_date IS NOT NULL AND json_type(who, '$.id') = 'VARCHAR'
 ),
 named AS (
-    SELECT *, first(who ->> '$.name') OVER (PARTITION BY assignee_id ORDER BY request_id DESC) AS assignee_name FROM assigned
+    SELECT *, first(who ->> '$.name') OVER (PARTITION BY assignee_id ORDER BY request_id DESC) AS assignee_name
+    FROM assigned
 )
 SELECT strftime(claim_set_up_start_date, '%Y-%m') AS month, assignee_id, assignee_name, count(*) AS request_count,
     count(claim_set_up_close_date) AS completed,

@@ -6,6 +6,7 @@ WITH dated AS (
 ),
 sized AS (SELECT *, count(DISTINCT sending_firm) OVER (PARTITION BY cohort) AS cohort_firms FROM dated)
 SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, demand_uploaded_date)::INT AS months_since,
-    cohort_firms, count(DISTINCT sending_firm) AS active_firms, count(*) AS uploaded, active_firms / cohort_firms AS retention
+    cohort_firms, count(DISTINCT sending_firm) AS active_firms, count(*) AS uploaded,
+    active_firms / cohort_firms AS retention
 FROM sized
 GROUP BY 1, 2, 3

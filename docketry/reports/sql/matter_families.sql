@@ -13,6 +13,7 @@ reach(document_id, relative) AS (
     FROM reach AS r JOIN holds AS a ON a.document_id = r.relative JOIN holds AS b USING (link)
 ),
 members AS (SELECT document_id, min(relative) AS family_id FROM reach GROUP BY document_id)
-SELECT document_id, family_id, count(*) OVER family AS family_size, count(DISTINCT sending_firm) OVER family AS firm_count
+SELECT document_id, family_id, count(*) OVER family AS family_size,
+    count(DISTINCT sending_firm) OVER family AS firm_count
 FROM members JOIN cases USING (document_id)
 WINDOW family AS (PARTITION BY family_id)

@@ -6,7 +6,8 @@ months AS (
     FROM uploaded
 ),
 aged AS (
-    SELECT month, coalesce(sending_firm, '') AS sending_firm, date_diff('second', demand_uploaded_date, cutoff) / 86400 AS age
+    SELECT month, coalesce(sending_firm, '') AS sending_firm,
+        date_diff('second', demand_uploaded_date, cutoff) / 86400 AS age
     FROM uploaded JOIN months ON demand_uploaded_date < cutoff AND cutoff <= coalesce(demand_archived_date, 'infinity')
 )
 SELECT month, sending_firm, count(*) AS open_demands, count(*) FILTER (age <= 30) AS up_to_30_days,

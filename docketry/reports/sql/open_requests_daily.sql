@@ -5,7 +5,8 @@ WITH requests AS (
 ),
 days AS (
     SELECT request_type,
-        unnest(generate_series(min(opened_on), max(greatest(opened_on, closed_on)), INTERVAL 1 DAY))::DATE AS calendar_day
+        unnest(generate_series(min(opened_on), max(greatest(opened_on, closed_on)),
+        INTERVAL 1 DAY))::DATE AS calendar_day
     FROM requests GROUP BY request_type
 )
 SELECT request_type, calendar_day, count(*) FILTER (opened_on = calendar_day) AS opened_count,

@@ -5,7 +5,8 @@ WITH requests AS (
     FROM raw_requests WHERE exclude_from_reporting IS NOT TRUE AND duplicate_request IS NOT TRUE
 ),
 demands AS (
-    SELECT document_id, demand_uploaded_date AS uploaded, upper(regexp_replace(claim_number, '[^A-Za-z0-9]', '', 'g')) AS claim
+    SELECT document_id, demand_uploaded_date AS uploaded,
+        upper(regexp_replace(claim_number, '[^A-Za-z0-9]', '', 'g')) AS claim
     FROM {demands_uploaded} WHERE regexp_matches(claim_number, '\d')
 )
 SELECT request_id, count(document_id) AS demand_count,

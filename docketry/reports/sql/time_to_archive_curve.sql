@@ -8,7 +8,9 @@ WITH durations AS (
     WHERE demand_uploaded_date < '2025-01-01' AND (demand_archived_date < demand_uploaded_date) IS NOT TRUE
     GROUP BY ALL
 ),
-risks AS (SELECT *, (sum(n) OVER (PARTITION BY claim_coverage ORDER BY days_open DESC))::BIGINT AS at_risk FROM durations)
+risks AS (
+    SELECT *, (sum(n) OVER (PARTITION BY claim_coverage ORDER BY days_open DESC))::BIGINT AS at_risk FROM durations
+)
 SELECT claim_coverage, days_open, at_risk, archived,
     product(1 - archived / at_risk) OVER (PARTITION BY claim_coverage ORDER BY days_open) AS still_open
 FROM risks

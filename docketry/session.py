@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# No result depends on these; they only make large runs faster.
+# No result depends on any of these settings; they only make runs faster.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for each column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The application has one user, and its batches run the same plans again: compile each plan only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,13 +28,8 @@ TUNING = {
 
 def open_session(name: str = "docketry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with ``TUNING`` wherever the cluster has no opinion of its own."""
-    startup = {
-        "spark.ui.enabled": "false",
-        # Recording a Python call site for each column expression triples the time to build wide plans.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    spark = SparkSession.builder.appName(name).config(map={**startup, **(settings or {})}).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
     for setting, value in TUNING.items():
         if not given.contains(setting):
             spark.conf.set(setting, value)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.frames import collect_bounded
+from docketry.frames import collect_bounded, spread
 from docketry.functions import json_values as J
 from docketry.functions.text import ascii_lower, camel_case, snake_case, texts
 from docketry.operators.joins import lookup
@@ -71,7 +71,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     empty page from a broken one. An element that is no object has null ``cells``.
     """
     kept = [column for column in pages.columns if column != "response"]
-    rows = J.with_parsed(pages, "response", _PAGE).select(
+    rows = J.with_parsed(spread(pages), "response", _PAGE).select(
         *kept,
         F.isnotnull("parsed.data").alias("readable"),
         F.col("parsed.data").alias("data"),

@@ -8,5 +8,6 @@ named AS (
         lower(regexp_replace(camel_name, '([A-Z])', '_\1', 'g')) AS snake_name
     FROM split
 )
-SELECT field_id, camel_name, column_name AS target_column, count(*) OVER (PARTITION BY lower(camel_name)) > 1 AS collides
+SELECT field_id, camel_name, column_name AS target_column,
+    count(*) OVER (PARTITION BY lower(camel_name)) > 1 AS collides
 FROM named LEFT JOIN (DESCRIBE raw_requests) ON column_name = snake_name

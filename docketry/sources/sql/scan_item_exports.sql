@@ -11,7 +11,8 @@ members AS (
     SELECT export_name, '', 'UNREADABLE' FROM lines WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
 )
 SELECT export_name, attribute,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END
         AS value_kind,
     count(*) AS item_count
 FROM members

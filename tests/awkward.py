@@ -18,8 +18,9 @@ NEW_YEAR_2024, NEW_YEAR_2025 = 1_704_067_200, 1_735_689_600
 ABSENT = object()
 
 ENVS = ["prod"] * 6 + ["staging", "sand box/é"]
-DOCUMENTS = [f"d{number}" for number in range(70)] + ["d1"] * 25 + ["", " ", "D1", "unknown", "ü", "\U0001f600", "￮"]
-FIRMS = ["Acme Law", "ACME LAW ", "Acme Lav", "Bolt & Co.", "Bolt Co", "Zoë\tLLP", 'Say "hi",\r\nInc\\', "", "***", None]
+DOCUMENTS = [f"d{number}" for number in range(70)] + ["d1"] * 25 + ["", " ", "D1", "unknown", "ü", "\U0001f600", "\uffee"]
+FIRMS = ["Acme Law", "ACME LAW ", "Acme Lav", "Bolt & Co.", "Bolt Co", "Zoë\tLLP", 'Say "hi",\r\nInc\\']
+FIRMS += ["", "***", None]
 CLAIMS = ["AB-12", "ab 12", "AB-13", "7", "TBD", "", None] + [f"C{number}" for number in range(12)]
 NAMES = ["Ann Lee", "ann lee", "Bo Li", " Bo Li", "Émile Roy", "", None]
 TEMPLATES = ["t1", "t2", "t3", "t4", "t5", " ", ""]
@@ -50,9 +51,11 @@ class _Dice(Random):
 
     def person(self):
         def part():
-            return self.mostly(self.pick("Ann", "Bo"), {"S": "Zoë"}, {"S": 1}, " ", " Al ", 5, None, ABSENT, odds=0.4)
+            odd = [{"S": "Zoë"}, {"S": 1}, " ", "\N{EM SPACE}Al ", 5, None, ABSENT]
+            return self.mostly(self.pick("Ann", "Bo"), *odd, odds=0.4)
 
-        return self.mostly({"firstName": part(), "lastName": part()}, {}, {"role": 1}, "Ann", [], None, ABSENT, odds=0.5)
+        named = {"firstName": part(), "lastName": part()}
+        return self.mostly(named, {}, {"role": 1}, "Ann", [], None, ABSENT, odds=0.5)
 
     def maybe_encoded(self, value):
         text = self.dump(value)
@@ -75,11 +78,12 @@ def _document(dice: _Dice, faulty: bool) -> dict:
     def people():
         return {role: dice.person() for role in ("claimant", "primaryContact", "attorney")}
 
+    def attachment():
+        size = required(dice.pick(dice.number(90), -0.5, "big"))
+        return required({"sourceFileSize": size, "createdTs": required(5, "x")}, "f")
+
     managers = [dice.mostly(dice.person(), {"M": dice.person()}, odds=0.4) for _ in range(dice.randrange(5))]
-    files = [
-        required({"sourceFileSize": required(dice.pick(dice.number(90), -0.5, "big")), "createdTs": required(5, "x")}, "f")
-        for _ in range(dice.randrange(3))
-    ]
+    files = [attachment() for _ in range(dice.randrange(3))]
     firm = {
         "firmName": required(dice.pick(*FIRMS, " Acme Law\xa0\t")),
         "caseManagers": dice.maybe_encoded(dice.pick(managers, {"L": managers})),
@@ -91,7 +95,8 @@ def _document(dice: _Dice, faulty: bool) -> dict:
         "lossState": dice.text("TX"),
         **people(),
     }
-    matter = {key: dice.text(key[:7]) for key in ("relatedInsuranceId", "clientId", "matterId", "matterTechId", "matterName")}
+    matter_keys = ("relatedInsuranceId", "clientId", "matterId", "matterTechId", "matterName")
+    matter = {key: dice.text(key[:7]) for key in matter_keys}
     deadline = dice.mostly(dice.number(dice.pick(30, 365)), 0, -1, False, 1e-9, *NOT_NUMBERS, odds=0.2)
     return {
         "documentId": required(dice.pick(*DOCUMENTS, "new1", "new2"), 7),
@@ -248,7 +253,7 @@ def _archive(dice: _Dice) -> dict:
         "created_ts": dice.mostly(dice.ts(), None, -1, NEW_YEAR_2024 - DAY, odds=0.3),
         "action_type": dice.pick("DemandArchived", None),
         "last_archive_reason": dice.pick("Suit filed", " SUIT\xa0\tfiled\n", "Settled", "ÉTÉ", " ", "", None),
-        "last_archive_comment": dice.pick("offer accepted", "complaint\nfiled", "✔", "　", "", None),
+        "last_archive_comment": dice.pick("offer accepted", "complaint\nfiled", "✔", "\u3000", "", None),
     }
 
 

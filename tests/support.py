@@ -109,7 +109,8 @@ def _multiset(rows: pa.Table) -> Counter:
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
-    assert [(name, _ARROW_TYPES[kind]) for name, kind in actual.dtypes] == [(it.name, it.type) for it in expected.schema]
+    types = [(name, _ARROW_TYPES[kind]) for name, kind in actual.dtypes]
+    assert types == [(field.name, field.type) for field in expected.schema]
     got, wanted = _multiset(actual.toArrow()), _multiset(expected)
     surplus, missing = sorted(got - wanted, key=str), sorted(wanted - got, key=str)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
