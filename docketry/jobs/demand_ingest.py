@@ -15,7 +15,7 @@ from docketry.operators.quality import any_null, null_columns
 from docketry.plans.audit import flatten_audit
 from docketry.plans.cases import flatten_documents
 from docketry.plans.metadata import flatten_metadata
-from docketry.plans.outcomes import BUILT, OUTCOMES, SKIPPED, built
+from docketry.plans.outcomes import BUILT, OUTCOMES, SKIPPED, built, faulty
 from docketry.plans.templates import flatten_templates
 from docketry.schemas import AUDIT, CASES, DEMAND_TABLES, METADATA, REJECTS, TEMPLATES, Table
 from docketry.sinks.warehouse import Release, Warehouse
@@ -87,12 +87,12 @@ def stage_demands(exports: Exports, warehouse: Warehouse) -> Load:
             *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
             F.count_if((F.col("outcome") == BUILT) & any_null(table.required)).alias("null_violations"),
         )
-        loaded, faulty = write_by_outcome(release, table, lines)
+        loaded, set_aside = write_by_outcome(release, table, lines)
         release.assign(table, loaded)
-        return TableLoad(table.short_name, **seen.get, written_rows=release.read(table).count()), faulty
+        return TableLoad(table.short_name, **seen.get, written_rows=release.read(table).count()), set_aside
 
     staged = side_by_side(warehouse.spark, stage, flattened)
-    release.assign(REJECTS, [folder for _, faulty in staged for folder in faulty])
+    release.assign(REJECTS, [folder for _, set_aside in staged for folder in set_aside])
     loads = [load for load, _ in staged]
     problems = [problem for load in loads for problem in load.problems] + wiped_tables(release, flattened)
     return Load(release, [asdict(load) for load in loads], problems)
@@ -150,6 +150,14 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_line.groupBy("source_env").agg(*totals).fillna(0)
 
 
+def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all four exports that a load would set aside, with the reason and their original text."""
+    return union_all(
+        faulty(lines).withColumn("table_name", F.lit(table.short_name)).select(*REJECTS.columns)
+        for table, lines in flatten_exports(Exports.read(spark, data_dir)).items()
+    )
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and columns whose nulls would stop a demand load."""
     return union_all(

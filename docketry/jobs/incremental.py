@@ -59,7 +59,7 @@ def merge_table(warehouse: Warehouse, table: Table, incoming: DataFrame) -> Load
 def incoming_rows(exports: Exports, stored: Tables) -> dict[Table, DataFrame]:
     """What the exports bring to each of the stored tables."""
     builders = {
-        CASES: lambda: deliveries.incoming_cases(exports.documents),
+        CASES: lambda: deliveries.incoming_cases(exports.documents, stored[CASES].columns),
         METADATA: lambda: deliveries.incoming_metadata(exports.metadata),
         TEMPLATES: lambda: deliveries.incoming_templates(exports.templates, stored[TEMPLATES]),
         AUDIT: lambda: deliveries.incoming_audit(exports.audit, stored[AUDIT]),
@@ -82,13 +82,15 @@ def touched_states(stored: Tables, incoming: Tables) -> tuple[list[DataFrame], l
     """The tables before and after the merge, reduced to the documents whose mart rows can change.
 
     The marts are computed document by document, so their difference over these rows is the whole
-    difference. The stored tables are scanned, but only the touched rows go on to be shuffled.
+    difference. The stored tables are scanned once, and all further work is on the touched rows.
     """
     touched = _touched_documents(stored, incoming)
-    before = {
-        table: rows if table is TEMPLATES else rows.join(touched, "document_id", "left_semi").select(*table.columns)
-        for table, rows in stored.items()
-    }
+
+    def reduced(table: Table) -> DataFrame:
+        rows = stored[table]
+        return rows if table is TEMPLATES else materialize(lookup(rows, touched, ["document_id"], "left_semi"))
+
+    before = dict(zip(stored, side_by_side(touched.sparkSession, reduced, stored)))
     return list(before.values()), [deliveries.merged(table, before[table], incoming[table]) for table in stored]
 
 
@@ -206,6 +208,7 @@ def invoice_restatements(
 ) -> DataFrame:
     """How late and corrected records change the upload counts of months that were already invoiced."""
     stored = _mart_inputs(spark, data_dir)
+    stored[CASES] = stored[CASES].select(*CASES.columns_through(["sending_firm"]))
     columns = ("document_id", "demand_uploaded_date", "sending_firm")
     changes = uploaded_changes(Exports.read(spark, data_dir).of(env), stored, columns)
     return restatements(marts.uploaded_mart(*stored.values(), columns), changes, first_open_month)

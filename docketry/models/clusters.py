@@ -18,7 +18,8 @@ def with_cluster(points: DataFrame, kmeans: KMeans, starts: int = 1) -> tuple[Da
     some = points.select("features").distinct().take(2)
     if len(some) < 2:
         return points.withColumn(kmeans.getPredictionCol(), F.lit(0)), [row.features.toArray() for row in some]
-    attempts = [kmeans.copy().setSeed(kmeans.getSeed() + start) for start in range(starts)]
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    attempts = [kmeans.copy().setSolver("row").setSeed(kmeans.getSeed() + start) for start in range(starts)]
     models = side_by_side(points.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points), best.clusterCenters()

@@ -18,8 +18,8 @@ from docketry.storage import materialize
 
 def links_within(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Edges that connect all nodes sharing a key: one from each to the least, not one for each pair."""
-    hubs = rows.groupBy(*keys).agg(F.min(node).alias("_hub"))
-    return lookup(rows, hubs, keys).select(node, "_hub")
+    hubs = rows.groupBy(*keys).agg(F.min(node).alias("_hub"), F.max(node).alias("_last")).where("_hub < _last")
+    return lookup(rows, hubs, keys, "inner").select(node, "_hub")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, into: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.frames import spread
 from docketry.functions import json_values as J
 from docketry.functions.numbers import rounded, truncated
+from docketry.functions.reuse import computed_once
 from docketry.plans.outcomes import built, with_outcome
 from docketry.schemas import AUDIT, AUDIT_ITEMS
 from docketry.sources.tables import read_table
@@ -56,7 +58,7 @@ def actions(lines: DataFrame) -> DataFrame:
 
     ``audit_record_id``, ``document_id`` and ``actor_id`` are null unless the item holds a string there.
     """
-    items = J.with_parsed(lines, "item", _ACTION).where(F.isnotnull("parsed"))
+    items = J.with_parsed(spread(lines), "item", _ACTION).where(F.isnotnull("parsed"))
     return items.withColumns(
         {
             "audit_record_id": J.as_string(F.col("parsed.auditRecordId")),
@@ -71,3 +73,17 @@ def actions(lines: DataFrame) -> DataFrame:
 def build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive actions of the audit export, with reason and comment lifted out of their payloads."""
     return audit_rows(read_table(spark, data_dir, AUDIT_ITEMS)).select("line_id", *AUDIT.columns)
+
+
+def misplaced_archive_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive actions that load without a reason although they state one elsewhere, to be fixed at the source."""
+    archives = audit_rows(read_table(spark, data_dir, AUDIT_ITEMS)).where(F.isnull("last_archive_reason"))
+    items = J.with_parsed(archives, "item", J.shape("payload", "lastArchiveReason"))
+    places = {
+        "top_level": F.col("parsed.lastArchiveReason"),
+        "payload_as_text": J.member(J.decoded(F.col("parsed.payload")), "archiveReason"),
+    }
+    stated = computed_once(items, **{place: J.scalar_text(value) for place, value in places.items()}).unpivot(
+        ["line_id", "source_env", "document_id"], list(places), "found_in", "stated_reason"
+    )
+    return stated.where(F.col("stated_reason") != "")

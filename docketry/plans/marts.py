@@ -24,6 +24,7 @@ ARCHIVED_TS = "demand_archived_ts"
 # Mart columns that the raw tables hold under another name.
 _RAW_NAMES = {"matter_client_id": "client_id"}
 _MART_TIMES = {"demand_uploaded_date": UPLOADED_TS, "demand_archived_date": ARCHIVED_TS}
+_NOTES = ["last_archive_reason", "last_archive_comment"]
 
 
 def current_cases(cases: DataFrame, columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -84,7 +85,13 @@ def last_actions(audit: DataFrame) -> DataFrame:
     return per_document.withColumnRenamed("last_ts", "created_ts")
 
 
-def _billable_demands(
+def last_audit_rows(audit: DataFrame) -> DataFrame:
+    """Every audit row at its document's greatest time, with the counts of ``last_actions``."""
+    last = lookup(audit.where(F.isnotnull("created_ts")), last_actions(audit), ["document_id", "created_ts"], "inner")
+    return last.select(*AUDIT.columns, "tied_rows", "audit_rows")
+
+
+def billable_demands(
     cases: DataFrame, metadata: DataFrame, templates: DataFrame, event: str, columns: Sequence[str]
 ) -> DataFrame:
     """The given mart columns of every billable demand that has the time ``event``."""
@@ -101,7 +108,7 @@ def uploaded_mart(
     cases: DataFrame, metadata: DataFrame, templates: DataFrame, columns: Sequence[str] = ()
 ) -> DataFrame:
     """One row per billable uploaded demand, archived or not. Naming ``columns`` narrows the scan."""
-    return _billable_demands(cases, metadata, templates, UPLOADED_TS, columns or DEMANDS_UPLOADED.columns)
+    return billable_demands(cases, metadata, templates, UPLOADED_TS, columns or DEMANDS_UPLOADED.columns)
 
 
 def with_last_action(demands: DataFrame, audit: DataFrame) -> DataFrame:
@@ -110,19 +117,20 @@ def with_last_action(demands: DataFrame, audit: DataFrame) -> DataFrame:
     Demands with and without audit rows are joined separately: Spark can split a flood of tied rows across
     tasks in an inner join, but not on the optional side of an outer join.
     """
-    notes = ["last_archive_reason", "last_archive_comment"]
     moment = ["document_id", "created_ts"]
     last_times = audit.groupBy("document_id").agg(F.max("created_ts").alias("created_ts"))
     timed = demands.join(last_times, "document_id", "left")
-    audited = lookup(audit.select(*moment, *notes).dropna(subset=moment), timed, moment, "inner")
+    audited = lookup(audit.select(*moment, *_NOTES).dropna(subset=moment), timed, moment, "inner")
     unaudited = timed.where(F.isnull("created_ts"))
-    return union_all([audited, unaudited]).fillna("", notes).select(*demands.columns, *notes)
+    return union_all([audited, unaudited]).fillna("", _NOTES).select(*demands.columns, *_NOTES)
 
 
-def archived_mart(cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
-    """Every billable archived demand, with why it was last archived."""
-    columns = [column for column in DEMANDS_ARCHIVED.columns if not column.startswith("last_archive_")]
-    return with_last_action(_billable_demands(cases, metadata, templates, ARCHIVED_TS, columns), audit)
+def archived_mart(
+    cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Every billable archived demand, or some ``columns`` of it, with why it was last archived."""
+    columns = columns or [column for column in DEMANDS_ARCHIVED.columns if column not in _NOTES]
+    return with_last_action(billable_demands(cases, metadata, templates, ARCHIVED_TS, columns), audit)
 
 
 def monthly_counts(mart: DataFrame, time: str, into: str) -> DataFrame:
@@ -230,6 +238,4 @@ def latest_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's last archive actions. More than one ``tied_rows`` would block a mart refresh."""
-    audit = read_table(spark, data_dir, AUDIT)
-    last = lookup(audit.where(F.isnotnull("created_ts")), last_actions(audit), ["document_id", "created_ts"], "inner")
-    return last.select(*AUDIT.columns, "tied_rows", "audit_rows")
+    return last_audit_rows(read_table(spark, data_dir, AUDIT))

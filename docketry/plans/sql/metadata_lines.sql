@@ -15,8 +15,8 @@ timed AS (
 SELECT line_id, source_env, doc, entries, written_at, times[1] AS received, times[2] AS archived,
     CASE
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
-        WHEN list_contains([json_type(e) = 'OBJECT' FOR e IN entries], false) THEN 'rejected'
-        WHEN list_count(flatten(times)) < len(flatten(times)) THEN 'rejected'
-        ELSE 'built'
-    END AS outcome
+        WHEN list_contains([json_type(e) = 'OBJECT' FOR e IN entries], false) THEN 'bad_history_entry'
+        WHEN list_count(flatten(times)) < len(flatten(times)) THEN 'bad_status_time'
+    END AS reject_reason,
+    if(reject_reason LIKE 'bad%', 'rejected', coalesce(reject_reason, 'built')) AS outcome
 FROM timed

@@ -1,7 +1,7 @@
 """Every query that the command line can run, by name. Each is a function of ``(spark, data_dir)``."""
 
 from docketry.jobs.daily import daily_load
-from docketry.jobs.demand_ingest import check_required_fields, demand_ingest, load_metrics
+from docketry.jobs.demand_ingest import check_required_fields, demand_ingest, export_rejects, load_metrics
 from docketry.jobs.drills import create_layers, daily_load_restart, overwrite_table, publish_rollback
 from docketry.jobs.incremental import (
     invoice_restatements,
@@ -21,7 +21,7 @@ from docketry.models.linkage import client_record_linkage
 from docketry.models.reasons import archive_reason_model
 from docketry.models.segments import firm_segments
 from docketry.models.topics import archive_comment_topics
-from docketry.plans.audit import build_audit
+from docketry.plans.audit import build_audit, misplaced_archive_reasons
 from docketry.plans.cases import build_cases, case_collaborators, case_people, case_rejects
 from docketry.plans.marts import (
     demands_archived,
@@ -51,7 +51,14 @@ from docketry.reports.demands import (
 from docketry.reports.firms import attachment_volume, firm_growth, firm_retention, staff_workload, top_carriers_per_firm
 from docketry.reports.history import audit_version_as_of, case_version_changes, late_audit_arrivals, status_intervals
 from docketry.reports.identities import firm_identities, firm_name_matches, matter_families
-from docketry.reports.integrity import check_references, check_unique_keys, demand_exclusions, request_rule_violations
+from docketry.reports.integrity import (
+    billing_reconciliation,
+    check_references,
+    check_unique_keys,
+    demand_exclusions,
+    refresh_blockers,
+    request_rule_violations,
+)
 from docketry.reports.requests import assignee_effort, open_requests_daily, policy_limit_profile, request_turnaround
 from docketry.reports.sketches import approx_archive_quantiles, approx_distinct_clients, audit_heavy_hitters
 from docketry.sinks.csv_files import export_cases_csv
@@ -68,6 +75,7 @@ from docketry.streaming.sessions import stream_audit_sessions
 
 _FUNCTIONS = (
     build_audit,
+    misplaced_archive_reasons,
     build_cases,
     case_rejects,
     case_people,
@@ -94,6 +102,7 @@ _FUNCTIONS = (
     daily_load,
     demand_ingest,
     load_metrics,
+    export_rejects,
     check_required_fields,
     create_layers,
     overwrite_table,
@@ -133,6 +142,8 @@ _FUNCTIONS = (
     check_unique_keys,
     check_references,
     demand_exclusions,
+    billing_reconciliation,
+    refresh_blockers,
     request_rule_violations,
     request_turnaround,
     open_requests_daily,

@@ -26,9 +26,9 @@ from docketry.operators.latest import newest_per_key
 from docketry.operators.ordered import histogram, quantile
 from docketry.operators.series import fill_gaps, so_far
 from docketry.plans.cases import case_rows
-from docketry.plans.marts import current_cases, demands_archived, read_uploaded
+from docketry.plans.marts import archived_mart, current_cases, read_uploaded
 from docketry.plans.metadata import metadata_rows
-from docketry.schemas import CASES, DOCUMENT_ITEMS, METADATA, METADATA_ITEMS
+from docketry.schemas import CASES, DEMAND_TABLES, DOCUMENT_ITEMS, METADATA, METADATA_ITEMS
 from docketry.sources.tables import read_tables
 from docketry.storage import materialize
 
@@ -122,7 +122,8 @@ def reason_mix(archived: DataFrame) -> DataFrame:
 
 def archive_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why demands were archived in each month, with respellings of a reason counted together."""
-    return reason_mix(demands_archived(spark, data_dir))
+    columns = ("document_id", "demand_archived_date", "sending_firm")
+    return reason_mix(archived_mart(*read_tables(spark, data_dir, *DEMAND_TABLES), columns))
 
 
 def overdue(document_lines: DataFrame, metadata_lines: DataFrame, report_time: str) -> DataFrame:

@@ -16,21 +16,18 @@ from docketry.storage import materialize
 
 
 def families(cases: DataFrame) -> DataFrame:
-    """The graph's nodes are matters and claims and a demand is an edge, so a crowded matter is one node."""
+    """The graph's nodes are matters, so a crowded matter is one node. Only claims that span two are edges."""
+    matter = F.concat(F.lit("matter "), empty_to_null("matter_id"))
     demands = materialize(
         current_cases(cases, ["matter_id"]).select(
             "document_id",
             "sending_firm",
-            F.concat(F.lit("matter "), empty_to_null("matter_id")).alias("matter"),
-            F.concat(F.lit("claim "), claim_key("claim_number")).alias("claim"),
+            F.coalesce(matter, F.concat(F.lit("document "), "document_id")).alias("node"),
+            claim_key("claim_number").alias("claim"),
         )
     )
-    anchored = demands.select(
-        "document_id",
-        "sending_firm",
-        F.coalesce("matter", "claim", F.concat(F.lit("document "), "document_id")).alias("anchor"),
-    )
-    members = materialize(with_component(anchored, "anchor", demands.select("matter", "claim"), "family"))
+    links = links_within(demands.where(F.isnotnull("claim")), ["claim"], "node")
+    members = materialize(with_component(demands, "node", links, "family").drop("node", "claim"))
     totals = members.groupBy("family").agg(
         F.min("document_id").alias("family_id"),
         F.count("*").alias("family_size"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from docketry.frames import union_all
 from docketry.functions.numbers import nan_to_null
-from docketry.functions.times import day_of
+from docketry.functions.text import or_empty
+from docketry.functions.times import day_of, from_epoch, month_of
 from docketry.operators.quality import any_null, names_where
 from docketry.plans import marts
 from docketry.schemas import AUDIT, CASES, DEMAND_TABLES, METADATA, REQUESTS, TEMPLATES
@@ -91,8 +92,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_ids(*read_tables(spark, data_dir, *DEMAND_TABLES))
 
 
-def exclusions(cases: DataFrame, metadata: DataFrame, templates: DataFrame) -> DataFrame:
-    """Every known document that is not in the uploaded mart, with the first reason why."""
+def billing_verdicts(cases: DataFrame, metadata: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every known document with its firm, its upload ``month`` and, unless it is billed, the first reason why not."""
     firms = marts.current_cases(cases, ["sending_firm"]).selectExpr("document_id", "sending_firm", "true AS has_case")
     states = metadata.groupBy("document_id").agg(marts.state_at(marts.UPLOADED_TS).alias("upload"))
     states = states.selectExpr("document_id", "upload.*", "true AS has_metadata")
@@ -105,13 +106,43 @@ def exclusions(cases: DataFrame, metadata: DataFrame, templates: DataFrame) -> D
         .when(F.isnull("client_level"), "unknown_template")
         .otherwise("client_template")
     )
-    explained = documents.select("document_id", reason.alias("exclusion_reason"), "sending_firm")
-    return explained.where(F.isnotnull("exclusion_reason"))
+    month = month_of(from_epoch(marts.UPLOADED_TS))
+    return documents.select("document_id", reason.alias("exclusion_reason"), "sending_firm", month.alias("month"))
 
 
 def demand_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each demand that is missing from the billing list was left out."""
-    return exclusions(*read_tables(spark, data_dir, CASES, METADATA, TEMPLATES))
+    verdicts = billing_verdicts(*read_tables(spark, data_dir, CASES, METADATA, TEMPLATES))
+    return verdicts.where(F.isnotnull("exclusion_reason")).drop("month")
+
+
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and firm, the way from all uploads to the billed ones, for a firm that queries its invoice."""
+    verdicts = billing_verdicts(*read_tables(spark, data_dir, CASES, METADATA, TEMPLATES))
+    reason = F.col("exclusion_reason")
+    return (
+        verdicts.where(F.isnotnull("month"))
+        .groupBy("month", or_empty("sending_firm"))
+        .agg(
+            F.count("*").alias("uploads"),
+            *(F.count_if(reason == it).alias(it) for it in ("no_case", "unknown_template", "client_template")),
+            F.count_if(reason.isNull()).alias("billed"),
+        )
+    )
+
+
+def tied_documents(cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
+    """Documents with several last audit rows. One ``distinct_notes`` means that all but one can simply go."""
+    notes = F.count_distinct(or_empty("last_archive_reason"), or_empty("last_archive_comment"))
+    tied = marts.last_audit_rows(audit).where("tied_rows > 1")
+    ties = tied.groupBy("document_id", "created_ts", "tied_rows").agg(notes.alias("distinct_notes"))
+    listed = marts.billable_demands(cases, metadata, templates, marts.ARCHIVED_TS, ["document_id"])
+    return ties.join(listed.withColumn("blocks_now", F.lit(True)), "document_id", "left").fillna({"blocks_now": False})
+
+
+def refresh_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose tied audit rows block the mart refresh now, or will once they are billed as archived."""
+    return tied_documents(*read_tables(spark, data_dir, *DEMAND_TABLES))
 
 
 def _request_rules() -> dict[str, Column]:

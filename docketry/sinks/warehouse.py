@@ -10,6 +10,7 @@ table, and a job that fails or is killed changes nothing. No data is overwritten
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -53,15 +54,29 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """All tables as they are published now. Later releases do not affect it."""
-        return next(iter(self._last_snapshots(1)), Snapshot(self))
+        return self._snapshot(self._last_number())
 
-    def _last_snapshots(self, count: int) -> list[Snapshot]:
-        manifests = storage.names_in(self.spark, f"{self.root}/releases")[-count:]
-        return [Snapshot(self, **storage.read_json(self.spark, f"{self.root}/releases/{it}")) for it in manifests]
+    def manifest_path(self, number: int) -> str:
+        return f"{self.root}/releases/{number:010d}.json"
+
+    def _snapshot(self, number: int) -> Snapshot:
+        return Snapshot(self, **storage.read_json(self.spark, self.manifest_path(number))) if number else Snapshot(self)
+
+    def _last_number(self) -> int:
+        """Streams leave too many manifests to list. Their numbers have no gaps, so a search finds the last."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self.manifest_path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
 
     def unused_folders(self, keep: int) -> list[str]:
         """The writes that none of the last ``keep`` releases uses. They may be removed while no job runs."""
-        folders = (it for release in self._last_snapshots(keep) for table in release.tables.values() for it in table)
+        kept = map(self._snapshot, range(self._last_number(), 0, -1)[: max(keep, 1)])
+        folders = (folder for snapshot in kept for table in snapshot.tables.values() for folder in table)
         used = {"/".join(folder.split("/")[:3]) for folder in folders}
         writes = [
             f"data/{table}/{write}"
@@ -197,9 +212,8 @@ class Release:
                 "changed_in": {**latest.changed_in, **dict.fromkeys(self._changed, latest.number + 1)},
                 "runs": {**latest.runs, job: run_id},
             }
-            path = f"{self.warehouse.root}/releases/{manifest['number']:010d}.json"
             try:
-                storage.create_json(self.warehouse.spark, path, manifest)
+                storage.create_json(self.warehouse.spark, self.warehouse.manifest_path(latest.number + 1), manifest)
             except FileExistsError:
                 continue
             return Snapshot(self.warehouse, **manifest)

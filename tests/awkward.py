@@ -18,7 +18,8 @@ NEW_YEAR_2024, NEW_YEAR_2025 = 1_704_067_200, 1_735_689_600
 ABSENT = object()
 
 ENVS = ["prod"] * 6 + ["staging", "sand box/é"]
-DOCUMENTS = [f"d{number}" for number in range(70)] + ["d1"] * 25 + ["", " ", "D1", "unknown", "ü", "\U0001f600", "\uffee"]
+DOCUMENTS = [f"d{number}" for number in range(70)] + ["d1"] * 25
+DOCUMENTS += ["", " ", "D1", "unknown", "ü", "\U0001f600", "\uffee"]
 FIRMS = ["Acme Law", "ACME LAW ", "Acme Lav", "Bolt & Co.", "Bolt Co", "Zoë\tLLP", 'Say "hi",\r\nInc\\']
 FIRMS += ["", "***", None]
 CLAIMS = ["AB-12", "ab 12", "AB-13", "7", "TBD", "", None] + [f"C{number}" for number in range(12)]

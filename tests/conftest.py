@@ -12,7 +12,7 @@ from docketry.session import open_session
 from docketry.sinks.warehouse import Warehouse
 from docketry.storage import discard_scratch
 from tests.awkward import awkward_tables
-from tests.support import settings, write_folder
+from tests.support import LIKE_A_CLUSTER, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keeps small inputs spread over many partitions and broadcasts nothing unasked, as with large data."""
-    with settings(spark, {"adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}):
+    with settings(spark, LIKE_A_CLUSTER):
         yield

@@ -25,6 +25,9 @@ INPUTS = (*schemas.EXPORTS, schemas.REPORT_PAGES, schemas.REPORT_FIELDS, *schema
 # JSON text is compared by the value that it parses to.
 JSON_COLUMNS = {"default_demand_config", "claim_set_up_assignee"}
 
+# Keeps small inputs spread over many partitions and broadcasts nothing unasked, as with large data.
+LIKE_A_CLUSTER = {"adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

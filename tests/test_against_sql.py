@@ -1,33 +1,59 @@
 """Every query against the independent SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docketry.plain_sql import has_statement
 from docketry.queries import QUERIES
-from tests.support import assert_same_rows, sql_result
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, settings, sql_result
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+def compare_all(spark, request, data_dir: str, expect_rows: bool = True) -> dict:
+    """Compare the queries of all selected tests side by side; gives each one's outcome as a future."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        if has_statement(name):
+            expected = sql_result(data_dir, name)
+            assert expected.num_rows or not expect_rows
+            assert_same_rows(result, expected)
+        else:
+            assert bool(result.collect()) == expect_rows
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in selected)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(spark, request, data_root):
+    return compare_all(spark, request, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(spark, request, awkward_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        return compare_all(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, empty_dir):
+    return compare_all(spark, request, empty_dir, expect_rows=False)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    expected = sql_result(data_dir, name)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, like_a_cluster, awkward_dir, name):
-    expected = sql_result(awkward_dir, name)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+def test_on_awkward_data(on_awkward_data, name):
+    on_awkward_data[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_statement(name):
-        assert_same_rows(result, sql_result(empty_dir, name))
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
