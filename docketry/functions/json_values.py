@@ -7,12 +7,15 @@ kind of value is SQL null. A leaf declared as ``string`` arrives as ``as_text``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.numbers import is_number
 from docketry.functions.reuse import computed_once, once
 
-_END_MARK = "end of the parsed text"
+_END_MARK = "end_of_the_parsed_text"
 
 
 def shape(*loose: str, **typed: str) -> str:
@@ -29,11 +32,11 @@ def with_parsed(rows: DataFrame, text: str, kind: str, into: str = "parsed") ->
 
 def _parse_enclosed(text: Column) -> Column:
     """Spark's parser ignores whatever follows the first value, so make it read on to an end mark."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"' + _END_MARK + '":{}}]')))
 
 
 def _enclosed_value(enclosed: Column, kind: str) -> Column:
-    complete = F.try_variant_get(enclosed, "$[1]", "string") == _END_MARK
+    complete = F.isnotnull(F.try_variant_get(enclosed, f"$[1].{_END_MARK}", "struct<>"))
     return F.when(complete, F.try_variant_get(enclosed, "$[0]", kind))
 
 
@@ -42,10 +45,10 @@ def may_mention(text: Column, word: str) -> Column:
     return text.contains(word) | text.contains("\\u00")
 
 
-def decoded(value: Column) -> Column:
-    """An object or array as it is, and for a string the JSON that it holds; null if that JSON is broken."""
-    embedded = once(_parse_enclosed(as_text(value)), lambda enclosed: _enclosed_value(enclosed, "variant"))
-    return F.when(is_object(value) | _is_array(value), value).otherwise(embedded)
+def decoded(value: Column, read: Callable[[Column], Column]) -> Column:
+    """What ``read`` makes of the value or, if that is null, of the JSON that the value holds as text."""
+    embedded = once(_parse_enclosed(as_string(value)), lambda enclosed: _enclosed_value(enclosed, "variant"))
+    return F.coalesce(read(value), once(embedded, read))
 
 
 def as_shape(value: Column, kind: str) -> Column:
@@ -78,6 +81,11 @@ def has_members(value: Column) -> Column:
     return F.coalesce(F.size(as_shape(value, "map<string,struct<>>")) > 0, F.lit(False))
 
 
+def is_numeric(value: Column) -> Column:
+    """Whether the value is a number or a string holding one; never null. Integers need not be spelt out."""
+    return F.schema_of_variant(value).eqNullSafe("BIGINT") | is_number(as_text(value))
+
+
 def kind_of(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'."""
     scalar = F.schema_of_variant(value)

@@ -10,6 +10,7 @@ from docketry.functions.reuse import once
 from docketry.functions.text import trim
 
 _PERSON = J.shape("firstName", "lastName")
+_ENTRIES = f"array<{J.shape('firstName', 'lastName', 'M')}>"
 
 
 def _name_part(part: Column) -> Column:
@@ -28,8 +29,16 @@ def first_person(*candidates: Column) -> Column:
     return J.as_shape(F.coalesce(*(F.when(J.has_members(person), person) for person in candidates)), _PERSON)
 
 
-def distinct_names(people: Column) -> Column:
-    """The names in a plain or wrapped list of people, in order of first appearance; never null."""
-    entries = F.coalesce(J.as_shape(people, "array<variant>"), J.member(people, "L", "array<variant>"))
-    persons = F.array_compact(F.transform(entries, lambda entry: J.as_shape(J.unwrapped(entry, "M"), _PERSON)))
-    return F.coalesce(F.array_distinct(F.transform(persons, person_name)), F.array())
+def listed_people(people: Column) -> Column:
+    """The entries of a plain or wrapped list, null where they are no objects; null if it is no list."""
+    return F.coalesce(J.as_shape(people, _ENTRIES), J.member(people, "L", _ENTRIES))
+
+
+def distinct_names(entries: Column) -> Column:
+    """The names of ``listed_people``, plain or wrapped, in order of first appearance; never null."""
+
+    def unwrapped(entry: Column) -> Column:
+        return F.when(entry["M"].isNull(), entry.dropFields("M")).otherwise(J.as_shape(entry["M"], _PERSON))
+
+    names = F.transform(F.transform(entries, unwrapped), person_name)
+    return F.coalesce(F.array_except(names, F.array(F.lit(None))), F.array())

@@ -81,7 +81,7 @@ def misplaced_archive_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     items = J.with_parsed(archives, "item", J.shape("payload", "lastArchiveReason"))
     places = {
         "top_level": F.col("parsed.lastArchiveReason"),
-        "payload_as_text": J.member(J.decoded(F.col("parsed.payload")), "archiveReason"),
+        "payload_as_text": J.decoded(F.col("parsed.payload"), lambda payload: J.member(payload, "archiveReason")),
     }
     stated = computed_once(items, **{place: J.scalar_text(value) for place, value in places.items()}).unpivot(
         ["line_id", "source_env", "document_id"], list(places), "found_in", "stated_reason"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from docketry.frames import spread
 from docketry.functions import json_values as J
-from docketry.functions.numbers import is_number, rounded, truncated
-from docketry.functions.people import distinct_names, first_person, person_name
+from docketry.functions.numbers import rounded, truncated
+from docketry.functions.people import distinct_names, first_person, listed_people, person_name
 from docketry.functions.text import trim_end
 from docketry.plans.outcomes import built, faulty, with_outcome
 from docketry.schemas import CASES, DOCUMENT_ITEMS, REJECTS
@@ -63,7 +63,7 @@ _DOCUMENT = J.shape(
     sendingFirm=J.shape("firmName", "caseManagers", *PERSON_KEYS.values()),
 )
 _MATTER = J.shape(*MATTER_KEYS.values(), *PERSON_KEYS.values())
-_ATTACHMENTS = f"array<{J.shape('sourceFileSize', createdTs='string')}>"
+_ATTACHMENTS = f"array<{J.shape('sourceFileSize', 'createdTs')}>"
 
 
 def _item(path: str) -> Column:
@@ -78,12 +78,12 @@ def _text(path: str) -> Column:
 def _fault() -> Column:
     """The first reason why a readable item cannot become a case row."""
     lacks_key = reduce(or_, (_item(path).isNull() for path in REQUIRED_KEYS))
-    deadline = F.to_json(_item("demandDetails.demandResponseRelativeDueDate"))
-    bad_deadline = ~is_number(F.col("days_to_respond")) & ~deadline.isin(*NO_DEADLINE)
-    bad_attachment = F.exists("attachments", lambda it: it["sourceFileSize"].isNull() | ~is_number(it["createdTs"]))
+    deadline = _item("demandDetails.demandResponseRelativeDueDate")
+    bad_deadline = ~J.is_numeric(deadline) & ~F.to_json(deadline).isin(*NO_DEADLINE)
+    bad_attachment = F.exists("attachments", lambda it: it["sourceFileSize"].isNull() | ~J.is_numeric(it["createdTs"]))
     return (
         F.when(lacks_key, "missing_key")
-        .when(F.isnull("version") | ~is_number(_text("createdTs")) | bad_deadline, "bad_number")
+        .when(F.isnull("version") | ~J.is_numeric(_item("createdTs")) | bad_deadline, "bad_number")
         .when(F.coalesce(bad_attachment, F.lit(True)), "bad_attachment")
     )
 
@@ -92,8 +92,8 @@ def _fault() -> Column:
 def _projections() -> list[dict[str, Column]]:
     """The steps from a parsed item to its columns; each sees the ones before. They take a while to build."""
     decoded = {
-        "matter": J.as_shape(J.decoded(_item("caseManagementMetadata")), _MATTER),
-        "managers": J.decoded(_item("sendingFirm.caseManagers")),
+        "matter": J.decoded(_item("caseManagementMetadata"), lambda value: J.as_shape(value, _MATTER)),
+        "managers": J.decoded(_item("sendingFirm.caseManagers"), listed_people),
     }
     people = {
         column: first_person(_item(f"sendingFirm.{key}"), _item(f"claimInfo.{key}"), F.col(f"matter.{key}"))

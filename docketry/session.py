@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 # No result depends on any of these settings; they only make runs faster.
 STARTUP = {
     "spark.ui.enabled": "false",
@@ -21,16 +19,18 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that neither the cluster nor the user has made; gives their names."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    return unset
+
+
 def open_session(name: str = "docketry", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``settings``, and with ``TUNING`` wherever the cluster has no opinion of its own."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for setting, value in TUNING.items():
-        if not given.contains(setting):
-            spark.conf.set(setting, value)
+    set_defaults(spark, TUNING)
     return spark
