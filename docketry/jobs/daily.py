@@ -96,10 +96,10 @@ def _record(warehouse: Warehouse, run_id: str, job: str, outcome: str, **details
     return outcome
 
 
-def history(warehouse: Warehouse) -> list[dict[str, Any]]:
-    """The outcome, problems and counters of every job that a daily load has run here, oldest first."""
+def history(warehouse: Warehouse, last: int = 30) -> list[dict[str, Any]]:
+    """The outcome, problems and counters of the ``last`` jobs that daily loads have run here, oldest first."""
     spark, folder = warehouse.spark, f"{warehouse.root}/history"
-    return [storage.read_json(spark, f"{folder}/{name}") for name in storage.names_in(spark, folder)]
+    return [storage.read_json(spark, f"{folder}/{name}") for name in storage.names_in(spark, folder)[-last:]]
 
 
 def run_trial(sources: Sources, env: str, warehouse: Warehouse) -> None:

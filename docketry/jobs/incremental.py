@@ -2,46 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from docketry.frames import side_by_side, union_all
-from docketry.functions.text import or_empty
-from docketry.functions.times import month_of
+from docketry.frames import side_by_side
 from docketry.jobs.load import Load, stage_table
-from docketry.operators.joins import lookup
-from docketry.operators.merge import changes_between
 from docketry.plans import deliveries, marts
 from docketry.schemas import (
-    AUDIT,
     CASES,
     DEMAND_TABLES,
     DEMANDS_SUMMARY,
-    DEMANDS_UPLOADED,
     DOCUMENT_ITEMS,
     METADATA,
     METADATA_ITEMS,
     REQUESTS,
-    TEMPLATES,
     Table,
 )
 from docketry.sinks.warehouse import Release, Warehouse
 from docketry.sources.report import Report
-from docketry.sources.tables import LIVE_ENV, Exports, of_environment, read_table, read_tables, trial_warehouse
-from docketry.storage import materialize, materialized
-
-FIRST_OPEN_MONTH = "2025-01"
-
-UPLOADED_CHANGES = Table(
-    "curated.demands_uploaded_changes",
-    {"change_type": "string", "changed_columns": "array<string>", **DEMANDS_UPLOADED.types},
-    key=("document_id",),
-)
-
-Tables = Mapping[Table, DataFrame]
+from docketry.sources.tables import LIVE_ENV, Exports, of_environment, read_table, trial_warehouse
+from docketry.storage import materialized
 
 
 def with_merge_action(table: Table) -> Table:
@@ -56,44 +37,6 @@ def merge_table(warehouse: Warehouse, table: Table, incoming: DataFrame) -> Load
     return stage_table(release, with_merge_action(table), rows).finish(f"merge_{table.short_name}")
 
 
-def incoming_rows(exports: Exports, stored: Tables) -> dict[Table, DataFrame]:
-    """What the exports bring to each of the stored tables."""
-    builders = {
-        CASES: lambda: deliveries.incoming_cases(exports.documents, stored[CASES].columns),
-        METADATA: lambda: deliveries.incoming_metadata(exports.metadata),
-        TEMPLATES: lambda: deliveries.incoming_templates(exports.templates, stored[TEMPLATES]),
-        AUDIT: lambda: deliveries.incoming_audit(exports.audit, stored[AUDIT]),
-    }
-    return dict(zip(stored, side_by_side(exports.documents.sparkSession, lambda table: builders[table](), stored)))
-
-
-def _touched_documents(stored: Tables, incoming: Tables) -> DataFrame:
-    """The documents with incoming rows, and those whose template starts or stops being billed."""
-    before = stored[TEMPLATES]
-    after = deliveries.merged(TEMPLATES, before, incoming[TEMPLATES])
-    billed = union_all(marts.current_templates(state).where(~F.col("client_level")) for state in (before, after))
-    flipped = billed.groupBy(F.col("template_id").alias("demand_template_id")).count().where("count = 1")
-    by_template = lookup(stored[METADATA], flipped, ["demand_template_id"], "left_semi")
-    delivered = [rows for table, rows in incoming.items() if table is not TEMPLATES]
-    return materialize(union_all(rows.select("document_id") for rows in [by_template, *delivered]).distinct())
-
-
-def touched_states(stored: Tables, incoming: Tables) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The tables before and after the merge, reduced to the documents whose mart rows can change.
-
-    The marts are computed document by document, so their difference over these rows is the whole
-    difference. The stored tables are scanned once, and all further work is on the touched rows.
-    """
-    touched = _touched_documents(stored, incoming)
-
-    def reduced(table: Table) -> DataFrame:
-        rows = stored[table]
-        return rows if table is TEMPLATES else materialize(lookup(rows, touched, ["document_id"], "left_semi"))
-
-    before = dict(zip(stored, side_by_side(touched.sparkSession, reduced, stored)))
-    return list(before.values()), [deliveries.merged(table, before[table], incoming[table]) for table in stored]
-
-
 def adjust_summary(release: Release, entries: DataFrame, summary: Table = DEMANDS_SUMMARY) -> None:
     """Add signed summary entries to the stored summary. Months whose counts stay equal are not rewritten."""
     with materialized(marts.summed(entries)) as change:
@@ -117,14 +60,14 @@ def apply_exports(exports: Exports, env: str, warehouse: Warehouse, run_id: str
         publish_summary(warehouse)
     release = warehouse.release()
     stored = {table: release.read(table) for table in DEMAND_TABLES}
-    incoming = incoming_rows(exports.of(env), stored)
+    incoming = deliveries.incoming_rows(exports.of(env), stored)
 
     def stage(table: Table) -> Load:
         if table is not DEMANDS_SUMMARY:
             return stage_table(release, table, deliveries.merged(table, stored[table], incoming[table]))
         before, after = (
             marts.summary_entries(marts.demand_states(cases, metadata), templates, audit)
-            for cases, metadata, templates, audit in touched_states(stored, incoming)
+            for cases, metadata, templates, audit in deliveries.touched_states(stored, incoming)
         )
         adjust_summary(release, after.unionByName(marts.taken_back(before)))
         return Load(release)
@@ -133,38 +76,6 @@ def apply_exports(exports: Exports, env: str, warehouse: Warehouse, run_id: str
     return sum(loads, Load(release)).finish("apply_exports", run_id)
 
 
-def uploaded_changes(exports: Exports, stored: Tables, columns: tuple[str, ...] = ()) -> DataFrame:
-    """The ``changes_between`` the uploaded mart of stored cases, metadata and templates, and of merged ones."""
-    before, after = touched_states(stored, incoming_rows(exports, stored))
-    return changes_between(marts.uploaded_mart(*before, columns), marts.uploaded_mart(*after, columns), "document_id")
-
-
-def restatements(billed: DataFrame, changes: DataFrame, first_open_month: str) -> DataFrame:
-    """The invoiced months and firms whose set of demands the ``changes`` to the mart ``billed`` alter."""
-    invoice = [month_of("demand_uploaded_date").alias("month"), or_empty("sending_firm")]
-
-    def invoice_of(side: str) -> Column:
-        line = F.struct(
-            month_of(f"{side}.demand_uploaded_date").alias("month"),
-            F.coalesce(f"{side}.sending_firm", F.lit("")).alias("sending_firm"),
-        )
-        return F.when(F.isnotnull(side), line)
-
-    moves = changes.select(invoice_of("old").alias("old"), invoice_of("new").alias("new"))
-    ends = moves.where("old IS DISTINCT FROM new").select(F.posexplode(F.array("old", "new")).alias("is_new", "line"))
-    moved = (
-        ends.where(F.col("line.month") < first_open_month)
-        .groupBy("line.month", "line.sending_firm")
-        .agg(F.count_if(F.col("is_new") == 1).alias("added"), F.count_if(F.col("is_new") == 0).alias("removed"))
-    )
-    totals = billed.groupBy(*invoice).agg(F.count("*").alias("billed"))
-    return (
-        moved.join(totals, ["month", "sending_firm"], "left")
-        .fillna({"billed": 0})
-        .selectExpr("month", "sending_firm", "billed", "billed + added - removed AS restated", "added", "removed")
-    )
-
-
 def _trial_merge(spark: SparkSession, data_dir: str, table: Table, incoming: DataFrame) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, table)
     merge_table(warehouse, table, incoming).or_raise()
@@ -189,31 +100,6 @@ def upsert_requests(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) ->
     return _trial_merge(spark, data_dir, REQUESTS, deliveries.incoming_requests(report))
 
 
-def _mart_inputs(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    tables = (CASES, METADATA, TEMPLATES)
-    return dict(zip(tables, read_tables(spark, data_dir, *tables)))
-
-
-def uploaded_mart_changes(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) -> DataFrame:
-    """What the exports change in the uploaded mart, read back from a change set that holds the new rows."""
-    changes = uploaded_changes(Exports.read(spark, data_dir).of(env), _mart_inputs(spark, data_dir))
-    summary = ["document_id", "change_type", "changed_columns"]
-    release = Warehouse.scratch(spark).release()
-    release.replace(UPLOADED_CHANGES, changes.select(*summary, "new.*"))
-    return release.publish("uploaded_mart_changes").read(UPLOADED_CHANGES).select(*summary)
-
-
-def invoice_restatements(
-    spark: SparkSession, data_dir: str, env: str = LIVE_ENV, first_open_month: str = FIRST_OPEN_MONTH
-) -> DataFrame:
-    """How late and corrected records change the upload counts of months that were already invoiced."""
-    stored = _mart_inputs(spark, data_dir)
-    stored[CASES] = stored[CASES].select(*CASES.columns_through(["sending_firm"]))
-    columns = ("document_id", "demand_uploaded_date", "sending_firm")
-    changes = uploaded_changes(Exports.read(spark, data_dir).of(env), stored, columns)
-    return restatements(marts.uploaded_mart(*stored.values(), columns), changes, first_open_month)
-
-
 def summary_incremental_refresh(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) -> DataFrame:
     """Store the summary of the stored tables by month, apply the exports to it, and read it back."""
     warehouse = trial_warehouse(spark, data_dir, *DEMAND_TABLES)

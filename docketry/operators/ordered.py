@@ -103,8 +103,10 @@ def scan_in_order(
         .withColumns({carry: it.carried(carry, across_blocks) for carry, it in carries.items()})
     )
 
+    # Each block was written as one file. It gets a task of its own, where hashing could give one task several.
+    tasks = max(len(blocks.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
     within_block = Window.partitionBy(*keys, _BLOCK).orderBy(*directed)
-    return lookup(blocks, F.broadcast(carried), [*keys, _BLOCK]).select(
+    return lookup(blocks.repartitionById(tasks, _BLOCK), F.broadcast(carried), [*keys, _BLOCK]).select(
         *rows.columns,
         *(it.of_row(f"_carry_{name}", within_block).alias(name) for name, it in measures.items()),
     )

@@ -1,16 +1,10 @@
 """Every query that the command line can run, by name. Each is a function of ``(spark, data_dir)``."""
 
+from docketry.jobs.changes import invoice_restatements, uploaded_mart_changes
 from docketry.jobs.daily import daily_load
 from docketry.jobs.demand_ingest import check_required_fields, demand_ingest, export_rejects, load_metrics
 from docketry.jobs.drills import create_layers, daily_load_restart, overwrite_table, publish_rollback
-from docketry.jobs.incremental import (
-    invoice_restatements,
-    summary_incremental_refresh,
-    uploaded_mart_changes,
-    upsert_cases,
-    upsert_metadata,
-    upsert_requests,
-)
+from docketry.jobs.incremental import summary_incremental_refresh, upsert_cases, upsert_metadata, upsert_requests
 from docketry.jobs.refresh import curated_requests, refresh_marts
 from docketry.jobs.request_ingest import request_ingest
 from docketry.models.close_time import request_close_time_model
@@ -99,6 +93,8 @@ _FUNCTIONS = (
     scan_segmented,
     export_cases_csv,
     copy_to_database,
+    uploaded_mart_changes,
+    invoice_restatements,
     daily_load,
     demand_ingest,
     load_metrics,
@@ -111,8 +107,6 @@ _FUNCTIONS = (
     upsert_cases,
     upsert_metadata,
     upsert_requests,
-    uploaded_mart_changes,
-    invoice_restatements,
     summary_incremental_refresh,
     refresh_marts,
     curated_requests,

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_NAME = f"docketry-{uuid4().hex}"
+_scratch_roots: set[str] = set()
 _rename_lock = threading.Lock()
 
 
@@ -98,7 +99,9 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this process's own folder under ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
+    root = _scratch_root(spark)
+    _scratch_roots.add(root)
+    return f"{root}/{label}-{uuid4().hex}"
 
 
 def _remove_own(spark: SparkSession, scratch: str) -> None:
@@ -108,7 +111,8 @@ def _remove_own(spark: SparkSession, scratch: str) -> None:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read from it become invalid."""
-    _remove_own(spark, _scratch_root(spark))
+    while _scratch_roots:
+        _remove_own(spark, _scratch_roots.pop())
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

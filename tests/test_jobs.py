@@ -6,9 +6,10 @@ import pytest
 
 from docketry import schemas
 from docketry.jobs import refresh
+from docketry.jobs.changes import uploaded_changes
 from docketry.jobs.daily import Sources, history, run_daily_load
 from docketry.jobs.demand_ingest import ingest_demands
-from docketry.jobs.incremental import apply_exports, merge_table, uploaded_changes
+from docketry.jobs.incremental import apply_exports, merge_table
 from docketry.plans import deliveries
 from docketry.retry import Retry
 from docketry.schemas import AUDIT_ITEMS, DEMANDS_SUMMARY, DOCUMENT_ITEMS, METADATA_ITEMS, REPORT_PAGES, TEMPLATE_ITEMS

@@ -1,7 +1,7 @@
 """Accuracy on held-out data, no leaks from the future, and an answer for every odd row."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketry.models import close_time, duplicates, early_archive, forecast, linkage, reasons, segments, topics
 from docketry.plans.marts import current_cases, read_uploaded
-from docketry.schemas import AUDIT, CASES, DEMANDS_UPLOADED, REQUESTS
+from docketry.schemas import AUDIT, CASES, DEMANDS_UPLOADED, REQUESTS, Table
 from docketry.sources.tables import read_table
 from tests.support import frame, sql_result, tuples
 
@@ -44,6 +44,19 @@ def test_early_archives_are_told_from_others(spark, large, uploaded):
     assert area_under_roc(settled.archived_early, settled.score) >= 0.72
 
 
+def test_a_planted_archive_pattern_is_learned_and_unseen_values_score_in_between(spark):
+    def demand(number: int, coverage: str | None, year: int, days: int) -> dict:
+        start = datetime(year, 1, 1)
+        dates = {"demand_uploaded_date": start, "demand_archived_date": start + timedelta(days)}
+        return {"document_id": str(number), "claim_coverage": coverage, **dates}
+
+    history = [demand(n, "PD", 2023, 90) for n in range(200)] + [demand(n, "BI", 2023, 91) for n in range(200, 400)]
+    recent = [demand(n, coverage, 2024, 1) for n, coverage in enumerate(["PD", "BI", "new", None], start=400)]
+    table = Table("demands", {**DEMANDS_UPLOADED.types, **dict.fromkeys(early_archive.PREDICTORS, "string")})
+    scored = early_archive.early_archive_scores(frame(spark, table, history + recent), "2023-10-01", "2024-01-01")
+    assert [row.score for row in scored.orderBy("document_id").collect()] == pytest.approx([1, 0, 0.5, 0.5], abs=0.1)
+
+
 def test_later_archive_times_do_not_change_a_score(spark, small):
     demands = read_uploaded(spark, small, *early_archive.PREDICTORS)
     hidden = F.when(F.year("demand_uploaded_date") < 2024, F.col("demand_archived_date"))
@@ -66,6 +79,21 @@ def test_close_times_beat_the_training_median(spark, large):
     assert error <= 0.8 * naive_error
 
 
+def test_planted_close_times_are_learned_only_from_requests_closed_in_time(spark):
+    def request(number: int, kind: str | None, year: int, hours: float) -> dict:
+        start = datetime(year, 6, 1)
+        times = {"request_created_datetime": start, "customer_close_datetime": start + timedelta(hours=hours)}
+        return {"request_id": number, "request_type": kind, "number_of_claimants": math.nan, **times}
+
+    kinds = [("quick", 10), ("slow", 1_000), ("quick", 9_000), ("slow", -5)]
+    history = [request(n, kind, 2023, hours) for n, (kind, hours) in enumerate(kinds * 100)]
+    recent = [request(n, kind, 2024, 0) for n, kind in enumerate(["quick", "slow", "new", None], start=400)]
+    found = close_time.close_time_estimates(frame(spark, REQUESTS, history + recent), "2024-01-01")
+    actual, predicted = zip(*found.orderBy("request_id").drop("request_id").collect())
+    assert actual == (None,) * 4
+    assert predicted == pytest.approx((10, 1_000, 100, 100), rel=0.1)
+
+
 def test_duplicates_are_told_from_first_requests(spark, large):
     scored = duplicates.duplicate_request_model(spark, large).toPandas().dropna()
     assert area_under_roc(scored.duplicate_request, scored.score) >= 0.9
@@ -104,6 +132,18 @@ def test_forecasts_beat_repeating_the_last_month(spark, large, uploaded):
     assert (found.forecast - found.uploaded).abs().sum() < (repeated - found.uploaded).abs().sum()
 
 
+def test_steady_new_and_dormant_firms_are_forecast_at_their_level(spark):
+    months = {"steady": [*range(1, 11)] * 4, "new": [9] * 6, "dormant": [1], "later": [11], None: [9]}
+    demands = [
+        {"sending_firm": firm, "demand_uploaded_date": datetime(2024, month, 1)}
+        for firm in months
+        for month in months[firm]
+    ]
+    october = forecast.forecasts(frame(spark, DEMANDS_UPLOADED, demands), "2024-10").where("month = '2024-10'")
+    expected = {"steady": 4, "new": 6, "dormant": 0}
+    assert dict(october.select("sending_firm", "forecast").collect()) == pytest.approx(expected, abs=0.01)
+
+
 def test_later_uploads_do_not_change_a_forecast(spark, small):
     demands = read_uploaded(spark, small, "sending_firm")
     first, second = (
