@@ -24,10 +24,10 @@ def shape(*loose: str, **typed: str) -> str:
     return f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in members.items())}>"
 
 
-def with_parsed(rows: DataFrame, text: str, kind: str, into: str = "parsed") -> DataFrame:
-    """Add the JSON in column ``text`` as the shape ``kind``; null unless the whole text is such a value."""
+def with_parsed(rows: DataFrame, text: str, kind: str) -> DataFrame:
+    """Add ``parsed``, the JSON in column ``text`` as the shape ``kind``; null unless the whole text is such a value."""
     enclosed = rows.withColumn("_enclosed", _parse_enclosed(F.col(text)))
-    return computed_once(enclosed, **{into: _enclosed_value(F.col("_enclosed"), kind)}).drop("_enclosed")
+    return computed_once(enclosed, parsed=_enclosed_value(F.col("_enclosed"), kind)).drop("_enclosed")
 
 
 def _parse_enclosed(text: Column) -> Column:
@@ -41,7 +41,7 @@ def _enclosed_value(enclosed: Column, kind: str) -> Column:
 
 
 def may_mention(text: Column, word: str) -> Column:
-    """A cheap test that no JSON text holding the alphanumeric ``word`` fails, however it is escaped."""
+    """False only if the JSON text cannot hold the alphanumeric ``word``, plain or escaped. It needs no parsing."""
     return text.contains(word) | text.contains("\\u00")
 
 
@@ -52,6 +52,7 @@ def decoded(value: Column, read: Callable[[Column], Column]) -> Column:
 
 
 def as_shape(value: Column, kind: str) -> Column:
+    """The value as the shape ``kind``; null if it is another kind of value."""
     return F.try_variant_get(value, "$", kind)
 
 

@@ -14,6 +14,7 @@ def _column(value: Column | str) -> Column:
 
 
 def instant(iso_text: str) -> Column:
+    """A constant time."""
     return F.lit(iso_text).cast("timestamp_ntz")
 
 
@@ -23,6 +24,7 @@ def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
 
 
 def from_epoch(seconds: Column | str) -> Column:
+    """Epoch seconds as a UTC time."""
     return plus_seconds(instant("1970-01-01"), _column(seconds))
 
 
@@ -37,6 +39,7 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 
 def to_epoch(time: Column | str) -> Column:
+    """A UTC time as whole epoch seconds."""
     return seconds_between(instant("1970-01-01"), time)
 
 
@@ -47,6 +50,7 @@ def slot_of(seconds: Column | str, width: int) -> Column:
 
 
 def whole_days(seconds: Column | str) -> Column:
+    """The complete 24-hour periods in a duration."""
     return slot_of(seconds, DAY).try_cast("int")
 
 

@@ -92,7 +92,7 @@ def _record(warehouse: Warehouse, run_id: str, job: str, outcome: str, **details
     now = datetime.now(timezone.utc)
     entry = {"run_id": run_id, "job": job, "outcome": outcome, "ended_at": now.isoformat(), **details}
     storage.create_json(warehouse.spark, f"{warehouse.root}/history/{now:%Y%m%dT%H%M%S%f}-{job}.json", entry)
-    log.info("%s of run %s: %s %s", job, run_id, outcome, "; ".join(details.get("problems", [])))
+    log.info("%s of run %s: %s", job, run_id, "; ".join([outcome, *details.get("problems", [])]))
     return outcome
 
 

@@ -33,6 +33,7 @@ def with_merge_action(table: Table) -> Table:
 def merge_table(warehouse: Warehouse, table: Table, incoming: DataFrame) -> Load:
     """Upsert incoming rows. The earlier table stays published until the merged one has passed its checks."""
     release = warehouse.release()
+    release.base.require([table])
     rows = deliveries.merged(table, release.read(table), incoming)
     return stage_table(release, with_merge_action(table), rows).finish(f"merge_{table.short_name}")
 
@@ -56,7 +57,7 @@ def apply_exports(exports: Exports, env: str, warehouse: Warehouse, run_id: str
     Both are published together, so applying the same exports again changes no count. The three curated
     marts are left to the next full refresh. A summary that lags behind the tables is rebuilt first.
     """
-    if not warehouse.snapshot().is_current(DEMANDS_SUMMARY, DEMAND_TABLES):
+    if not warehouse.snapshot().require(DEMAND_TABLES).is_current(DEMANDS_SUMMARY, DEMAND_TABLES):
         publish_summary(warehouse)
     release = warehouse.release()
     stored = {table: release.read(table) for table in DEMAND_TABLES}

@@ -32,6 +32,7 @@ class Load:
         return self
 
     def or_raise(self) -> Load:
+        """Raise ``CheckFailed`` if there are problems."""
         if self.problems:
             raise CheckFailed("; ".join(self.problems))
         return self

@@ -25,6 +25,7 @@ JOB = "refresh_marts"
 def rebuild_marts(warehouse: Warehouse, run_id: str = "") -> Load:
     """Replace all four marts, or none if any has a repeated key. Readers keep the old ones until then."""
     release = warehouse.release()
+    release.base.require(RAW_TABLES)
     cases, metadata, templates, audit, requests = map(release.read, RAW_TABLES)
     curated = {
         DEMANDS_ARCHIVED: archived_mart(cases, metadata, templates, audit),

@@ -61,6 +61,7 @@ def sightings(requests: DataFrame) -> DataFrame:
 
 
 def duplicate_scores(requests: DataFrame, score_from: str) -> DataFrame:
+    """A logistic regression on the ``sightings``, trained on the flags of requests before ``score_from``."""
     rows = materialize(sightings(requests))
     predictors = [column for column in rows.columns if column not in REQUESTS.types]
     is_past = F.col(CREATED) < instant(score_from)

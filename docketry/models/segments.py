@@ -17,6 +17,7 @@ STARTS = 4
 
 
 def coverage_segments(uploaded: DataFrame, segments: int = 4) -> DataFrame:
+    """k-means on the shares of each coverage, for the firms with enough demands to have a profile."""
     shares = [F.count_if(F.col("claim_coverage") == coverage) / F.count("*") for coverage in COVERAGES]
     profiles = materialize(
         uploaded.where(F.isnotnull("sending_firm"))

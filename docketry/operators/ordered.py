@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,19 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+class Measure(Protocol):
+    """A value along a group's order that can be computed block by block."""
+
+    def of_block(self, position: Column, descending: bool) -> Column:
+        """An aggregate that sums up a group's rows in one block; ``position`` is a row's place in the order."""
+
+    def carried(self, summary: str, blocks: WindowSpec) -> Column:
+        """What a block must know of the group's other blocks, from the column of their summaries."""
+
+    def of_row(self, carry: str, rows: WindowSpec) -> Column:
+        """A row's value, from the group's rows in its block and the ``carry``, which is null if there is none."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a non-null column over the group's rows up to and including this one."""
@@ -80,7 +94,7 @@ def scan_in_order(
     order: Sequence[str],
     *,
     descending: bool = False,
-    **measures: RunningSum | Total | Previous,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group of ``keys``.
 

@@ -43,13 +43,9 @@ def is_client_level(template_name: str) -> Column:
     return F.coalesce(F.col(template_name).rlike("(?i)client"), F.lit(False))
 
 
-def identified_templates(templates: DataFrame) -> DataFrame:
-    return templates.where(F.col("template_id") != "")
-
-
 def current_templates(templates: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each template's highest version, and whether that is ``client_level``."""
-    versions = identified_templates(templates).select("template_id", "template_name", "version")
+    """Each template's highest version, and whether that is ``client_level``. An empty id is no template."""
+    versions = templates.where(F.col("template_id") != "").select("template_id", "template_name", "version")
     current = least_per_key(versions, ["template_id"], highest_first("version"), **aggregates)
     return current.withColumn("client_level", is_client_level("template_name"))
 
@@ -66,6 +62,7 @@ def is_billable() -> Column:
 
 
 def billable(demands: DataFrame, templates: DataFrame) -> DataFrame:
+    """The demands whose ``demand_template_id`` lets them be billed."""
     return with_client_level(demands, templates).where(is_billable()).drop("client_level")
 
 
@@ -134,6 +131,7 @@ def archived_mart(
 
 
 def monthly_counts(mart: DataFrame, time: str, into: str) -> DataFrame:
+    """The rows of a mart per month of ``time`` and firm."""
     return mart.groupBy(month_of(time).alias("month"), "sending_firm").agg(F.count("*").alias(into))
 
 

@@ -39,6 +39,7 @@ def is_waived() -> Column:
 
 
 def reportable(requests: DataFrame) -> DataFrame:
+    """The requests that no flag waives."""
     return requests.where(~is_waived())
 
 
@@ -48,6 +49,7 @@ def _held(field_ids: Sequence[str]) -> Column:
 
 
 def has_cell(report: Report, column: str) -> Column:
+    """Whether the row has a cell for the column, whatever its value."""
     return F.size(_held(report.ids_of(column))) > 0
 
 
@@ -87,6 +89,7 @@ def flatten_report(report: Report) -> DataFrame:
 
 
 def request_rows(report: Report) -> DataFrame:
+    """One typed row per report row."""
     return flatten_report(report).where(F.isnotnull("row_no"))
 
 

@@ -42,6 +42,7 @@ def monthly_firm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolled_up(summary: DataFrame) -> DataFrame:
+    """Totals at six levels, named in ``grain``, from one pass over the summary."""
     year = F.substring("month", 1, 4)
     quarter = F.concat_ws("-Q", year, F.ceil(F.substring("month", 6, 2).try_cast("int") / 3))
     periods = summary.select(

@@ -85,6 +85,7 @@ def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acknowledgement_times(cases: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Waits from each demand's first upload to its first receipt, per carrier and year, billed or not."""
     times = metadata.groupBy("document_id").agg(
         F.min("demand_uploaded_ts").alias("uploaded_ts"), F.min("receipt_ack_ts").alias("received_ts")
     )
@@ -114,6 +115,7 @@ def carrier_ack_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reason_mix(archived: DataFrame) -> DataFrame:
+    """The rows, firms and monthly share of each normalized reason in the archived mart."""
     reasons = archived.groupBy(
         month_of("demand_archived_date").alias("month"), reason_key("last_archive_reason").alias("archive_reason")
     ).agg(F.count("*").alias("archived"), F.count_distinct("sending_firm").alias("firm_count"))
@@ -127,6 +129,7 @@ def archive_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue(document_lines: DataFrame, metadata_lines: DataFrame, report_time: str) -> DataFrame:
+    """The demands whose newest state is unarchived, and whose current version was due before ``report_time``."""
     demand = ["source_env", "document_id"]
     cases = case_rows(document_lines).select(
         *demand, "version", "line_id", "sending_firm", "recipient_carrier", "days_to_respond"

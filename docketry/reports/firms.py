@@ -30,6 +30,7 @@ def uploads_per_month(uploaded: DataFrame) -> DataFrame:
 
 
 def growth(uploaded: DataFrame) -> DataFrame:
+    """One row per firm and month from its first upload to its last, quiet months included."""
     months = fill_gaps(uploads_per_month(uploaded), ["sending_firm"], "month_no")
     in_order = Window.partitionBy("sending_firm").orderBy("month_no")
     return months.select(
@@ -48,6 +49,7 @@ def firm_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention(uploaded: DataFrame) -> DataFrame:
+    """A firm's cohort is the month of its first upload. A firm that pauses and returns counts again."""
     first_month = F.min("month_no").over(Window.partitionBy("sending_firm"))
     activity = (
         uploads_per_month(uploaded)
@@ -72,6 +74,7 @@ def firm_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_carriers(uploaded: DataFrame, k: int = 3) -> DataFrame:
+    """Ties go to the least name. Shares are of all demands with a known carrier, not only of the top ``k``."""
     firm_year = ["sending_firm", "upload_year"]
     counts = materialize(
         uploaded.dropna(subset=["sending_firm", "recipient_carrier"])

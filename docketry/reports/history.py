@@ -117,6 +117,7 @@ def audit_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(audit_lines: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
+    """A line's delay is from its action to its arrival; it is negative where clocks disagree."""
     delay = F.try_subtract(to_epoch("written_at"), "action_ts")
     of_earlier_month = month_number(from_epoch("action_ts")) < month_number("written_at")
     days = actions(audit_lines).groupBy("source_env", day_of("written_at").alias("arrival_day"))

@@ -42,6 +42,7 @@ def matter_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_identities(cases: DataFrame) -> DataFrame:
+    """Two accounts are linked if any of their case versions ever carried the same name key."""
     spellings = cases.where(F.isnotnull("customer_id")).select("customer_id", "sending_firm").distinct()
     names = materialize(spellings.select("customer_id", empty_to_null(name_key("sending_firm")).alias("name")))
     links = links_within(names.where(F.isnotnull("name")), ["name"], "customer_id")
@@ -64,6 +65,7 @@ def _name_counts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def name_matches(requests: DataFrame, cases: DataFrame) -> DataFrame:
+    """Each distinct name key of the requests, with the nearest among the cases' name keys."""
     typed = _name_counts(requests, "firm_name")
     nearest = nearest_keys(typed.select("key"), _name_counts(cases, "sending_firm").select("key"))
     return typed.join(nearest, F.col("key") == F.col("probe"), "left").selectExpr(

@@ -162,6 +162,7 @@ def _request_rules() -> dict[str, Column]:
 
 
 def contradictions(requests: DataFrame) -> DataFrame:
+    """One row per request and rule that it breaks. A rule with an unknown operand is not broken."""
     return requests.select("request_id", F.explode(names_where(_request_rules())).alias("rule_name"))
 
 

@@ -19,6 +19,7 @@ from docketry.sources.tables import read_table
 
 
 def turnaround(requests: DataFrame) -> DataFrame:
+    """Requests by month of creation. One that closed before it was created does not count as closed."""
     dated = reportable(requests).where(F.isnotnull(CREATED))
     dated = dated.select(month_of(CREATED).alias("month"), or_empty("request_type"), CREATED, CLOSED)
     days = F.when(F.col(CLOSED) >= F.col(CREATED), business_days_between(CREATED, CLOSED))
@@ -40,6 +41,7 @@ def request_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_lengths(requests: DataFrame) -> DataFrame:
+    """A running sum of openings less closings. Requests that closed before they were created are left out."""
     plausible = reportable(requests).where(F.coalesce(CLOSED, CREATED) >= F.col(CREATED))
     events = plausible.select(
         or_empty("request_type"),
@@ -61,6 +63,7 @@ def open_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_profile(requests: DataFrame) -> DataFrame:
+    """A limit is known if it is finite and above 0. Of equally common values, the smallest is given."""
     states = reportable(requests).withColumn("accident_state", ascii_upper(trim(or_empty("accident_state"))))
     limits = states.unpivot("accident_state", list(POLICY_LIMITS), "limit_name", "amount")
     amount, group = F.col("amount"), ["accident_state", "limit_name"]

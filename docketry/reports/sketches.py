@@ -65,6 +65,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_quantiles(uploaded: DataFrame) -> DataFrame:
+    """Quantiles from one mergeable summary per group. Demands archived before their upload are left out."""
     duration = seconds_between("demand_uploaded_date", "demand_archived_date")
     estimates = F.percentile_approx(duration, list(QUANTILES.values()), RANK_ACCURACY)
     return (

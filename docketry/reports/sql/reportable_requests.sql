@@ -1,4 +1,4 @@
 -- The requests that no flag waives.
 SELECT *, request_created_datetime AS created, customer_close_datetime AS closed
-FROM raw_requests
+FROM {requests_without_nan}
 WHERE exclude_from_reporting IS NOT TRUE AND duplicate_request IS NOT TRUE

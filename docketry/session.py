@@ -31,6 +31,7 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 
 
 def open_session(name: str = "docketry", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session or a new one, with ``settings`` on top of the defaults above."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
     set_defaults(spark, TUNING)
     return spark

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docketry import storage
 from docketry.frames import collect_bounded, union_all
-from docketry.operators.quality import Inspection, conform, inspect
+from docketry.operators.quality import CheckFailed, Inspection, conform, inspect
 from docketry.schemas import Table
 
 MAX_PARTS = 200_000
@@ -49,9 +49,6 @@ class Warehouse:
         """A new, empty warehouse for a trial run."""
         return cls(spark, storage.scratch_path(spark, "warehouse"))
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, f"{self.root}/releases")
-
     def snapshot(self) -> Snapshot:
         """All tables as they are published now. Later releases do not affect it."""
         return self._snapshot(self._last_number())
@@ -89,6 +86,7 @@ class Warehouse:
         return self.snapshot().read(table)
 
     def release(self) -> Release:
+        """Begin a set of changes on top of what is published now."""
         return Release(self.snapshot())
 
     def resolve(self, folder: str) -> str:
@@ -118,11 +116,18 @@ class Snapshot:
         """A table that was never published is empty."""
         return self.warehouse.read_folders(table, self.folders(table))
 
+    def require(self, tables: Iterable[Table]) -> Snapshot:
+        """Fail unless all the tables have been published, as they have not if the root is mistyped."""
+        if missing := [table.name for table in tables if table.name not in self.tables]:
+            raise CheckFailed(f"the warehouse {self.warehouse.root} has not published {', '.join(missing)}")
+        return self
+
     def is_current(self, derived: Table, inputs: Iterable[Table]) -> bool:
         """Whether none of the inputs has been published since the table derived from them was."""
         return all(self.changed_in.get(it.name, 0) <= self.changed_in.get(derived.name, 0) for it in inputs)
 
     def row_counts(self, tables: Sequence[Table]) -> list[int]:
+        """The sizes of several tables, counted in one job."""
         marked = union_all(self.read(table).select(F.lit(table.name).alias("name")) for table in tables)
         counts = dict(marked.groupBy("name").count().collect())
         return [counts.get(table.name, 0) for table in tables]

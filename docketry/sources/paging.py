@@ -44,6 +44,8 @@ class Page(NamedTuple):
 
 
 class PagedStore(Protocol):
+    """A client of an item store. It is pickled and used on executors."""
+
     def fetch(self, shard: str, cursor: Any, request: ScanRequest) -> Page:
         """The page of a shard after ``cursor``, or its first page for None. May raise ``Throttled``."""
 
@@ -100,6 +102,8 @@ def _answer(text: str, request: ScanRequest) -> str | None:
     """The part of an item that was asked for; None if the item does not match."""
     if not request.equals and request.attributes is None:
         return text
+    if "\\" not in text and not all(value in text for value in request.equals.values()):
+        return None
     try:
         item = json.loads(text, parse_float=_finite_or_text, parse_constant=_refuse)
     except (ValueError, RecursionError):

@@ -53,9 +53,11 @@ class Report:
         return cls(pages, load_catalog(fields))
 
     def of(self, env: str) -> Report:
+        """The pages of one source system."""
         return Report(of_environment(self.pages, env), self.catalog)
 
     def ids_of(self, *columns: str) -> list[str]:
+        """The field ids that fill any of the columns."""
         return [field_id for field_id, column in self.catalog.items() if column in columns]
 
     def column_of(self, field_id: str) -> Column:

@@ -27,12 +27,9 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Tables from a data folder or, if ``data_dir`` is a warehouse, from its current release."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists():
-        snapshot = warehouse.snapshot()
-        if unpublished := [table.name for table in tables if table.name not in snapshot.tables]:
-            raise FileNotFoundError(f"the warehouse {data_dir} has not published {', '.join(unpublished)}")
-        return [snapshot.read(table) for table in tables]
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if snapshot.number:
+        return list(map(snapshot.require(tables).read, tables))
     return [spark.read.schema(table.ddl).parquet(table_path(data_dir, table)) for table in tables]
 
 
@@ -46,7 +43,7 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
     release = Warehouse.scratch(spark).release()
     for table in tables:
         if origin.number:
-            release.assign(table, map(origin.warehouse.resolve, origin.folders(table)))
+            release.assign(table, map(origin.warehouse.resolve, origin.require([table]).folders(table)))
         else:
             release.assign(table, [qualified(spark, table_path(data_dir, table))])
     return release.publish("adopt_tables").warehouse
@@ -79,4 +76,5 @@ class Exports:
         return self.documents, self.metadata, self.templates, self.audit
 
     def of(self, env: str) -> Exports:
+        """The lines of one source system."""
         return Exports(*(of_environment(lines, env) for lines in self.all()))
