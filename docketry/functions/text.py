@@ -27,7 +27,8 @@ def trim(text: Column | str) -> Column:
 
 
 def trim_end(text: Column | str) -> Column:
-    return F.rtrim(text, F.lit(WHITE_SPACE))
+    """Leading white space stays: a mark shields it from the trim."""
+    return F.substr(trim(F.concat(F.lit("|"), text)), F.lit(2))
 
 
 def or_empty(column: str) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.latest import least_per_key
+from docketry.storage import materialize
 
 MAX_EDITS = 2
 LONG_KEY = 96
@@ -27,14 +27,13 @@ def nearest_keys(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     the least ``candidate`` at that distance and the number of ``ties`` there.
     """
     probes, candidates = probes.toDF("probe"), candidates.toDF("candidate")
-    equal = F.col("probe") == F.col("candidate")
-    pairs = probes.join(candidates, equal).unionByName(
-        _close_pairs(probes.join(candidates, equal, "left_anti"), candidates)
-    )
-    per_distance = pairs.groupBy("probe", _distance().alias("distance")).agg(
-        F.min("candidate").alias("candidate"), F.count("*").alias("ties")
-    )
-    return least_per_key(per_distance, ["probe"])
+    pairs = probes.join(candidates, F.col("probe") == F.col("candidate"))
+    # Each wider search is far more costly than the one before, and is made only for the probes still unmatched.
+    for edits in range(1, MAX_EDITS + 1):
+        unmatched = probes.join(pairs, "probe", "left_anti")
+        pairs = materialize(pairs.unionByName(_close_pairs(unmatched, candidates, edits)))
+    nearest = pairs.groupBy("probe", F.levenshtein("probe", "candidate", MAX_EDITS).alias("distance"))
+    return nearest.agg(F.min("candidate").alias("candidate"), F.count("*").alias("ties"))
 
 
 def without_character(text: Column | str, position: Column) -> Column:
@@ -42,35 +41,35 @@ def without_character(text: Column | str, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, 1)
 
 
-def _distance() -> Column:
-    """The edit distance, or -1 above ``MAX_EDITS``."""
-    return F.levenshtein("probe", "candidate", MAX_EDITS)
-
-
-def _close_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+def _close_pairs(probes: DataFrame, candidates: DataFrame, edits: int) -> DataFrame:
+    """All pairs of a probe and a candidate that are at most one or two ``edits`` apart."""
     # Signatures outnumber keys by hundreds to one, which Spark's size estimates do not see. So the keys are
     # spread over all tasks before they are expanded, and the join is told not to broadcast.
     tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes, candidates = probes.repartition(tasks, "probe"), candidates.repartition(tasks, "candidate")
-    sought = _deletions(probes.where(F.length("probe") <= LONG_KEY + MAX_EDITS)).unionByName(
-        _thirds(probes.where(F.length("probe") > LONG_KEY - MAX_EDITS), slack=MAX_EDITS)
+    sought = _deletions(probes.where(F.length("probe") <= LONG_KEY + edits), edits).unionByName(
+        _thirds(probes.where(F.length("probe") > LONG_KEY - edits), slack=edits)
     )
-    offered = _deletions(candidates.where(F.length("candidate") <= LONG_KEY)).unionByName(
+    offered = _deletions(candidates.where(F.length("candidate") <= LONG_KEY), edits).unionByName(
         _thirds(candidates.where(F.length("candidate") > LONG_KEY), slack=0)
     )
     met = sought.hint("merge").join(offered, "signature")
-    return met.where(_distance() >= 0).select("probe", "candidate").distinct()
+    return met.where(F.levenshtein("probe", "candidate", edits) != -1).select("probe", "candidate").distinct()
 
 
-def _deletions(keys: DataFrame) -> DataFrame:
+def _deletions(keys: DataFrame, edits: int) -> DataFrame:
+    """What is left of each key after up to one or two deletions."""
     (key,) = keys.columns
     past_end = F.length(key) + 1
 
-    def after_deleting(first: Column) -> Column:
-        shorter = without_character(key, first)
-        return F.transform(F.sequence(first, past_end), lambda it: F.xxhash64(without_character(shorter, it)))
+    def less_one(text: Column | str, start: Column) -> Column:
+        return F.transform(F.sequence(start, past_end), lambda at: F.xxhash64(without_character(text, at)))
 
-    signatures = F.flatten(F.transform(F.sequence(F.lit(1), past_end), after_deleting))
+    if edits == 1:
+        signatures = less_one(key, F.lit(1))
+    else:
+        firsts = F.sequence(F.lit(1), past_end)
+        signatures = F.flatten(F.transform(firsts, lambda at: less_one(without_character(key, at), at)))
     return keys.select(key, F.explode(F.array_distinct(signatures)).alias("signature"))
 
 
