@@ -73,7 +73,7 @@ def uploaded_mart_changes(spark: SparkSession, data_dir: str, env: str = LIVE_EN
 def invoice_restatements(
     spark: SparkSession, data_dir: str, env: str = LIVE_ENV, first_open_month: str = FIRST_OPEN_MONTH
 ) -> DataFrame:
-    """How late and corrected records change the upload counts of months that were already invoiced."""
+    """The sent invoices that the exports would make wrong, with the demands that each gains and loses."""
     stored = _mart_inputs(spark, data_dir)
     stored[CASES] = stored[CASES].select(*CASES.columns_through(["sending_firm"]))
     columns = ("document_id", "demand_uploaded_date", "sending_firm")

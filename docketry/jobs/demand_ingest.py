@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain
 
@@ -12,27 +11,37 @@ from pyspark.sql import functions as F
 from docketry.frames import from_records, side_by_side, union_all
 from docketry.jobs.load import Load, wiped_tables
 from docketry.operators.quality import any_null, null_columns
-from docketry.plans.audit import flatten_audit
+from docketry.plans.audit import audit_rows, flatten_audit
 from docketry.plans.cases import flatten_documents
-from docketry.plans.metadata import flatten_metadata
-from docketry.plans.outcomes import BUILT, OUTCOMES, SKIPPED, built, faulty
-from docketry.plans.templates import flatten_templates
-from docketry.schemas import AUDIT, CASES, DEMAND_TABLES, METADATA, REJECTS, TEMPLATES, Table
+from docketry.plans.metadata import flatten_metadata, metadata_rows
+from docketry.plans.outcomes import BUILT, OUTCOMES, SKIPPED, faulty
+from docketry.plans.templates import flatten_templates, template_rows
+from docketry.schemas import (
+    AUDIT,
+    AUDIT_ITEMS,
+    CASES,
+    DEMAND_TABLES,
+    METADATA,
+    METADATA_ITEMS,
+    REJECTS,
+    TEMPLATE_ITEMS,
+    TEMPLATES,
+    Table,
+)
 from docketry.sinks.warehouse import Release, Warehouse
-from docketry.sources.tables import Exports, environments
+from docketry.sources.tables import Exports, environments, read_tables
 
 JOB = "demand_ingest"
 
 
-def flatten_exports(exports: Exports, tables: Sequence[Table] = DEMAND_TABLES) -> dict[Table, DataFrame]:
+def flatten_exports(exports: Exports) -> dict[Table, DataFrame]:
     """For each raw table, all lines of its export with their outcome and columns."""
-    sources = {
-        CASES: (flatten_documents, exports.documents),
-        METADATA: (flatten_metadata, exports.metadata),
-        TEMPLATES: (flatten_templates, exports.templates),
-        AUDIT: (flatten_audit, exports.audit),
+    return {
+        CASES: flatten_documents(exports.documents),
+        METADATA: flatten_metadata(exports.metadata),
+        TEMPLATES: flatten_templates(exports.templates),
+        AUDIT: flatten_audit(exports.audit),
     }
-    return {table: flatten(lines) for table, (flatten, lines) in sources.items() if table in tables}
 
 
 @dataclass(frozen=True)
@@ -126,7 +135,7 @@ def demand_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data counters of a demand load per source system, whether or not the load would publish."""
+    """A health line per source system: items built and failed, history entries, template gaps, empty payloads."""
     is_built = F.col("outcome") == BUILT
     counted = {
         CASES: {"documents_built": is_built, "documents_failed": ~is_built},
@@ -159,13 +168,15 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and columns whose nulls would stop a demand load."""
+    """Where to look when an ingest is refused for missing values: each offending line and column."""
+    metadata, templates, audit = read_tables(spark, data_dir, METADATA_ITEMS, TEMPLATE_ITEMS, AUDIT_ITEMS)
+    built = {METADATA: metadata_rows(metadata), TEMPLATES: template_rows(templates), AUDIT: audit_rows(audit)}
     return union_all(
-        built(lines).select(
+        rows.select(
             F.lit(table.short_name).alias("table_name"),
             "line_id",
             F.explode(null_columns(table.required)).alias("column_name"),
             "source_env",
         )
-        for table, lines in flatten_exports(Exports.read(spark, data_dir), (METADATA, TEMPLATES, AUDIT)).items()
+        for table, rows in built.items()
     )

@@ -53,7 +53,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests as published to the curated layer: complete, flagged ones included, and unchanged."""
+    """Copy the requests for analysts after a key check. Waived requests stay and no value is cleaned."""
     warehouse = Warehouse.scratch(spark)
     requests = read_table(spark, data_dir, REQUESTS)
     stage_table(warehouse.release(), CURATED_REQUESTS, requests).or_raise().finish("curated_requests")

@@ -59,5 +59,5 @@ def forecasts(uploaded: DataFrame, first_month: str, horizon: int = HORIZON) ->
 
 
 def firm_volume_forecast(spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH) -> DataFrame:
-    """Each firm's forecast uploads for three months, beside what happened."""
+    """Expected uploads per firm for three months from ``first_month``, with the true counts to judge them by."""
     return forecasts(read_uploaded(spark, data_dir, "sending_firm"), first_month)

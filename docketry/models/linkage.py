@@ -154,5 +154,5 @@ def linked_clients(cases: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def client_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One key per client across demands and requests, despite initials, swapped names and typos."""
+    """A ``client_key`` for every client name in demands and requests, shared by all spellings of one person."""
     return linked_clients(*read_tables(spark, data_dir, CASES, REQUESTS))

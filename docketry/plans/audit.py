@@ -1,4 +1,7 @@
-"""Audit items, one per action on a demand: the archive actions for the warehouse, all for monitoring."""
+"""Audit items, one per action on a demand: the archive actions for the warehouse, all for monitoring.
+
+Reason and comment are taken from a ``payload`` that is an object, and from nowhere else.
+"""
 
 from __future__ import annotations
 
@@ -71,7 +74,7 @@ def actions(lines: DataFrame) -> DataFrame:
 
 
 def build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive actions of the audit export, with reason and comment lifted out of their payloads."""
+    """One typed row per 'DemandArchived' line; its reason and comment explain an archive in the marts."""
     return audit_rows(read_table(spark, data_dir, AUDIT_ITEMS)).select("line_id", *AUDIT.columns)
 
 

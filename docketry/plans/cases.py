@@ -1,4 +1,15 @@
-"""Document items, one per saved version of a demand, flattened into case rows."""
+"""Document items, one per saved version of a demand, flattened into case rows.
+
+A line is set aside for the first of these faults:
+
+    unreadable      it is not one JSON object
+    missing_key     one of ``REQUIRED_KEYS`` is absent; a parent that is wrapped or held as text has no keys
+    bad_number      its version or save time is not numeric, or its deadline is neither numeric nor ``NO_DEADLINE``
+    bad_attachment  its attachments are not a list of objects with a size key and a numeric time
+
+Everything optional is read leniently instead: the matter and the list of case managers may be JSON text, single
+values may sit in an ``S`` wrapper, and whatever cannot be understood counts as absent.
+"""
 
 from __future__ import annotations
 
@@ -139,7 +150,7 @@ def build_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document items that cannot become case rows and why, read back from a table with their text."""
+    """Which document lines a load drops and for which fault, read back from a table that keeps their text."""
     rejects = faulty(flatten_documents(read_table(spark, data_dir, DOCUMENT_ITEMS)))
     release = Warehouse.scratch(spark).release()
     release.replace(REJECTS, rejects.withColumn("table_name", F.lit(CASES.short_name)))

@@ -197,27 +197,27 @@ def read_uploaded(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 
 def demands_uploaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every billable uploaded demand at its current version: the detail behind invoices."""
+    """The line items of invoices: one row per billed demand, described by its highest version."""
     return uploaded_mart(*read_tables(spark, data_dir, CASES, METADATA, TEMPLATES))
 
 
 def demands_archived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every billable archived demand at its current version, with its last archive reason."""
+    """The billed demands that were closed, each with the reason and comment of its newest audit rows."""
     return archived_mart(*read_tables(spark, data_dir, *DEMAND_TABLES))
 
 
 def demands_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many demands each firm uploaded and archived in each month."""
+    """The figures that invoices are made from: billed uploads and archives per UTC month and firm."""
     return summary_mart(*read_tables(spark, data_dir, *DEMAND_TABLES))
 
 
 def latest_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every demand, billable or not, and how many rows the demand has."""
+    """One case row per document, its highest version, before any billing rule; with its number of stored rows."""
     return current_cases(read_table(spark, data_dir, CASES), version_rows=F.count("*"))
 
 
 def latest_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each template's current version, whether it is or ever was client-level, and its number of demands."""
+    """Which templates stop billing today, which have ever switched, and how many demands depend on each."""
     templates, metadata = read_tables(spark, data_dir, TEMPLATES, METADATA)
     client_level = is_client_level("template_name")
     current = current_templates(templates, flag_changed=F.min(client_level) != F.max(client_level))

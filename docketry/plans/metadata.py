@@ -1,4 +1,9 @@
-"""Metadata items, the states of a demand, flattened into upload, receipt and archive times."""
+"""Metadata items, the states of a demand, flattened into upload, receipt and archive times.
+
+The upload time is rounded to whole seconds and history times are truncated. A history that is not an array is
+ignored. A line is rejected if a history entry is no object ('bad_history_entry'), or if a receipt or archive
+entry has a time that is not numeric ('bad_status_time').
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,9 @@
-"""Report rows turned into named, typed and cleaned request columns."""
+"""Report rows turned into named, typed and cleaned request columns.
+
+A row maps field ids to ``{"value": ...}`` cells, and the field catalog says which column an id fills. A column is
+null if the row has no cell for it, has several, or holds a value that does not fit. Cells that fill no column are
+ignored here; it is the ingest job that refuses them.
+"""
 
 from __future__ import annotations
 
@@ -94,7 +99,7 @@ def request_rows(report: Report) -> DataFrame:
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report row as 46 named, typed and cleaned request columns."""
+    """The report in the shape of the requests table. A cell that does not fit its column's type is null."""
     return request_rows(Report.read(spark, data_dir)).select("page_id", "row_no", *REQUESTS.columns)
 
 

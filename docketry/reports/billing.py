@@ -37,7 +37,7 @@ def usage(uploaded: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def monthly_firm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One usage statement per month and firm: the basis of an invoice."""
+    """What to charge each firm for in each month: its demands, and its closed requests, billable or waived."""
     return usage(read_uploaded(spark, data_dir, "sending_firm"), read_table(spark, data_dir, REQUESTS))
 
 
@@ -64,7 +64,7 @@ def rolled_up(summary: DataFrame) -> DataFrame:
 
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary added up to quarters, years, firms and a grand total."""
+    """Dashboard totals of uploads and archives: by quarter, by year and overall, per firm and for all firms."""
     return rolled_up(demands_summary(spark, data_dir))
 
 
@@ -88,7 +88,7 @@ def resubmissions(uploaded: DataFrame, within_days: int = 30) -> DataFrame:
 
 
 def resubmitted_demands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demands uploaded again for the same client and claim within 30 days, which risk being billed twice."""
+    """Possible double charges: demands at most 30 days after one with the same firm, client and claim."""
     return resubmissions(read_uploaded(spark, data_dir, "sending_firm", "client_name", "claim_number"))
 
 
@@ -162,5 +162,5 @@ def spot_check_sample(uploaded: DataFrame, one_in: int = 50, seed: int = 0) -> D
 
 
 def invoice_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable random 2% of each firm's billed demands per month, at least one, to check by hand."""
+    """One demand in fifty from every invoice, at least one, for staff to verify. The seed fixes the draw."""
     return spot_check_sample(read_uploaded(spark, data_dir, "sending_firm"), seed=seed)

@@ -80,7 +80,7 @@ def backlog(uploaded: DataFrame) -> DataFrame:
 
 
 def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each firm's demands that are still open at each month's end, by age."""
+    """How much unfinished work each firm carries over into the next month, split at 30 and 90 days of age."""
     return backlog(read_uploaded(spark, data_dir, "sending_firm"))
 
 
@@ -123,7 +123,7 @@ def reason_mix(archived: DataFrame) -> DataFrame:
 
 
 def archive_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why demands were archived in each month, with respellings of a reason counted together."""
+    """Each month's archives by reason, with firms and share; case and spacing of a reason do not matter."""
     columns = ("document_id", "demand_archived_date", "sending_firm")
     return reason_mix(archived_mart(*read_tables(spark, data_dir, *DEMAND_TABLES), columns))
 
@@ -155,7 +155,7 @@ def overdue(document_lines: DataFrame, metadata_lines: DataFrame, report_time: s
 
 
 def overdue_demands(spark: SparkSession, data_dir: str, report_time: str = REPORT_TIME) -> DataFrame:
-    """The open demands whose response deadline has passed, to follow up with the carrier."""
+    """A chase list: unarchived demands for which the days granted to the carrier ran out before the report time."""
     return overdue(*read_tables(spark, data_dir, DOCUMENT_ITEMS, METADATA_ITEMS), report_time)
 
 

@@ -44,7 +44,7 @@ def growth(uploaded: DataFrame) -> DataFrame:
 
 
 def firm_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each firm's monthly uploads against the month before, the year before and its last twelve months."""
+    """Whether a firm is growing: its uploads per month, with monthly change, yearly ratio and rolling year."""
     return growth(read_uploaded(spark, data_dir, "sending_firm"))
 
 
@@ -89,7 +89,7 @@ def top_carriers(uploaded: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_carriers_per_firm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three carriers to which each firm sent the most demands in each year, and their shares."""
+    """Whom each firm mostly deals with: its three leading carriers per year, with their share of its demands."""
     return top_carriers(read_uploaded(spark, data_dir, "sending_firm", "recipient_carrier"))
 
 
@@ -113,7 +113,7 @@ def workload(uploaded: DataFrame) -> DataFrame:
 
 
 def staff_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many demands each person at a firm works on, as attorney, case manager or collaborator."""
+    """The caseload of every named person at a firm: demands per role, in any role, and still open."""
     roles = ("assigned_attorney", "assigned_case_manager", "assigned_case_collaborator")
     return workload(read_uploaded(spark, data_dir, "sending_firm", *roles))
 
@@ -153,5 +153,5 @@ def storage_use(document_lines: DataFrame) -> DataFrame:
 
 
 def attachment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and size of the attachments of current demand versions, per customer."""
+    """Storage used per customer account: files and bytes, counting only each demand's highest version."""
     return storage_use(read_table(spark, data_dir, DOCUMENT_ITEMS))

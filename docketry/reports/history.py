@@ -53,7 +53,7 @@ def version_changes(cases: DataFrame) -> DataFrame:
 
 
 def case_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field-level change log of each demand across its versions."""
+    """What was edited in each version of a demand: the column, its old value and its new one."""
     return version_changes(read_table(spark, data_dir, CASES))
 
 
@@ -112,7 +112,7 @@ def versions_as_of(audit_lines: DataFrame, document_lines: DataFrame) -> DataFra
 
 
 def audit_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every audit action with the version of the demand that was in force when it happened."""
+    """What the user was looking at: for each audit line, the last version saved at or before its time."""
     return versions_as_of(*read_tables(spark, data_dir, AUDIT_ITEMS, DOCUMENT_ITEMS))
 
 
@@ -130,5 +130,5 @@ def arrival_delays(audit_lines: DataFrame, late_after_seconds: int = DAY) -> Dat
 
 
 def late_audit_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late audit actions arrive, per day: the evidence for when a month can be closed."""
+    """Per arrival day, the audit lines over a day late or of an earlier month: how long to wait before invoicing."""
     return arrival_delays(read_table(spark, data_dir, AUDIT_ITEMS))

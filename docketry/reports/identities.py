@@ -37,7 +37,7 @@ def families(cases: DataFrame) -> DataFrame:
 
 
 def matter_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demands grouped by accident, through chains of shared matters and claims."""
+    """An id per accident for every demand. Demands are related if a path of equal matters or claims joins them."""
     return families(read_table(spark, data_dir, CASES))
 
 

@@ -49,7 +49,7 @@ def repeated_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFra
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated natural keys of the stored tables; ``distinct_rows`` of 1 means harmless copies."""
+    """Keys that should name one stored row but name several; ``distinct_rows`` above 1 means that they disagree."""
     tables = read_tables(spark, data_dir, *NATURAL_KEYS)
     return union_all(map(repeated_keys, tables, NATURAL_KEYS.values()))
 
@@ -88,7 +88,7 @@ def dangling_ids(cases: DataFrame, metadata: DataFrame, templates: DataFrame, au
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that one stored table uses and another lacks, by rule."""
+    """Orphans in the raw layer: documents and templates that are mentioned, but missing where they should be."""
     return dangling_ids(*read_tables(spark, data_dir, *DEMAND_TABLES))
 
 
@@ -111,7 +111,7 @@ def billing_verdicts(cases: DataFrame, metadata: DataFrame, templates: DataFrame
 
 
 def demand_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each demand that is missing from the billing list was left out."""
+    """The documents that are not billed, each with the first billing rule that it fails."""
     verdicts = billing_verdicts(*read_tables(spark, data_dir, CASES, METADATA, TEMPLATES))
     return verdicts.where(F.isnotnull("exclusion_reason")).drop("month")
 
@@ -167,5 +167,5 @@ def contradictions(requests: DataFrame) -> DataFrame:
 
 
 def request_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests whose dates, limits or counts contradict each other, one row per broken rule."""
+    """Entry errors in requests, such as a close before the start or a per-person limit above the total."""
     return contradictions(read_table(spark, data_dir, REQUESTS))

@@ -36,7 +36,7 @@ def turnaround(requests: DataFrame) -> DataFrame:
 
 
 def request_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and request type, how many requests were closed and in how many business days."""
+    """Service speed per month and request type: closed requests, with mean and 90th percentile in weekdays."""
     return turnaround(read_table(spark, data_dir, REQUESTS))
 
 
@@ -58,7 +58,7 @@ def queue_lengths(requests: DataFrame) -> DataFrame:
 
 
 def open_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue of each request type day by day, quiet days included: opened, closed and still open."""
+    """A gapless daily series per request type for capacity planning: arrivals, closures and queue length."""
     return queue_lengths(read_table(spark, data_dir, REQUESTS))
 
 
@@ -114,5 +114,5 @@ def effort(requests: DataFrame) -> DataFrame:
 
 
 def assignee_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim set-up assignee's monthly requests, completions and contact attempts."""
+    """The monthly workload of the staff who set up claims: requests started and finished, calls and emails."""
     return effort(read_table(spark, data_dir, REQUESTS))

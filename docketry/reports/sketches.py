@@ -76,7 +76,7 @@ def archive_quantiles(uploaded: DataFrame) -> DataFrame:
 
 
 def approx_archive_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the time from upload to archive, per coverage and year."""
+    """Roughly how long archived demands were open: the 50th, 90th and 99th percentile per coverage and year."""
     return archive_quantiles(read_uploaded(spark, data_dir, "claim_coverage"))
 
 
@@ -103,5 +103,5 @@ def heavy_hitters(audit_lines: DataFrame) -> DataFrame:
 
 
 def audit_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents and users that flood the audit log."""
+    """Signs of a runaway integration: any document or user on about 0.15% or more of all audit lines."""
     return heavy_hitters(read_table(spark, data_dir, AUDIT_ITEMS))

@@ -59,5 +59,5 @@ def scan_item_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_scan(spark: SparkSession, data_dir: str, cap: int = TRIAL_CAP) -> DataFrame:
-    """Any ``cap`` document lines for a trial load. The scan stops as soon as it has enough."""
+    """Any ``cap`` document lines for a trial load. Every task stops reading once it has that many."""
     return read_table(spark, data_dir, DOCUMENT_ITEMS).limit(cap)

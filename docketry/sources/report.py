@@ -144,5 +144,5 @@ def field_drift(report: Report) -> DataFrame:
 
 
 def report_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that report rows really use, set against the catalog and the requests table."""
+    """Per source system, the state of each field id. Any but 'mapped' and 'unused' would refuse a load."""
     return field_drift(Report.read(spark, data_dir))
