@@ -25,7 +25,7 @@ from docketry.frames import union_all
 from docketry.functions.text import claim_key, compound_key, name_key, trim, words
 from docketry.operators.components import with_component
 from docketry.operators.fuzzy import without_character
-from docketry.operators.joins import lookup
+from docketry.operators.joins import lookup, with_totals
 from docketry.plans.marts import current_cases
 from docketry.schemas import CASES, REQUESTS
 from docketry.sources.tables import read_tables
@@ -146,11 +146,12 @@ def linked_clients(cases: DataFrame, requests: DataFrame) -> DataFrame:
     clients = with_component(mentions, "mention", links, "client_key").select(
         "record_type", "record_id", "name_no", "client_name", "client_key"
     )
-    totals = clients.groupBy("client_key").agg(
-        F.count_if(F.col("record_type") == "demand").alias("demand_mentions"),
-        F.count_if(F.col("record_type") == "request").alias("request_mentions"),
+    return with_totals(
+        clients,
+        ["client_key"],
+        demand_mentions=F.count_if(F.col("record_type") == "demand"),
+        request_mentions=F.count_if(F.col("record_type") == "request"),
     )
-    return lookup(clients, totals, ["client_key"])
 
 
 def client_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

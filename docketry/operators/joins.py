@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from docketry.storage import materialize
 
+LARGEST_GROUPS = 1_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a table with one row per key. Null keys match each other.
@@ -33,8 +35,15 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti")
 
 
-def with_share(rows: DataFrame, keys: Sequence[str], amount: str, into: str) -> DataFrame:
-    """Add each row's share of its group's total, without gathering a group in one task as a window would."""
+def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, without gathering a group in one task as a window would.
+
+    The totals of the ``LARGEST_GROUPS`` are broadcast, so their rows are not shuffled at all. No other group can
+    hold more than one in that many rows.
+    """
     rows = materialize(rows)
-    totals = rows.groupBy(*keys).agg(F.sum(amount).alias(into))
-    return lookup(rows, totals, keys).withColumn(into, F.try_divide(amount, into))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    totals = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named))
+    largest = F.broadcast(totals.orderBy(F.desc("_size"), *keys).limit(LARGEST_GROUPS))
+    others = lookup(rows, largest, keys, "left_anti")
+    return lookup(rows, largest, keys, "inner").unionByName(lookup(others, totals, keys)).drop("_size")

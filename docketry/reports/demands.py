@@ -21,7 +21,7 @@ from docketry.functions.times import (
     to_epoch,
     whole_days,
 )
-from docketry.operators.joins import with_share
+from docketry.operators.joins import with_totals
 from docketry.operators.latest import newest_per_key
 from docketry.operators.ordered import histogram, quantile
 from docketry.operators.series import fill_gaps, so_far
@@ -119,7 +119,8 @@ def reason_mix(archived: DataFrame) -> DataFrame:
     reasons = archived.groupBy(
         month_of("demand_archived_date").alias("month"), reason_key("last_archive_reason").alias("archive_reason")
     ).agg(F.count("*").alias("archived"), F.count_distinct("sending_firm").alias("firm_count"))
-    return with_share(reasons, ["month"], "archived", "month_share")
+    totalled = with_totals(reasons, ["month"], total=F.sum("archived"))
+    return totalled.withColumn("month_share", F.col("archived") / F.col("total")).drop("total")
 
 
 def archive_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.text import claim_key, empty_to_null, name_key
 from docketry.operators.components import links_within, with_component
 from docketry.operators.fuzzy import nearest_keys
-from docketry.operators.joins import lookup
+from docketry.operators.joins import lookup, with_totals
 from docketry.plans.marts import current_cases
 from docketry.schemas import CASES, REQUESTS
 from docketry.sources.tables import read_table, read_tables
@@ -27,13 +27,14 @@ def families(cases: DataFrame) -> DataFrame:
         )
     )
     links = links_within(demands.where(F.isnotnull("claim")), ["claim"], "node")
-    members = materialize(with_component(demands, "node", links, "family").drop("node", "claim"))
-    totals = members.groupBy("family").agg(
-        F.min("document_id").alias("family_id"),
-        F.count("*").alias("family_size"),
-        F.count_distinct("sending_firm").alias("firm_count"),
+    members = with_totals(
+        with_component(demands, "node", links, "family").drop("node", "claim"),
+        ["family"],
+        family_id=F.min("document_id"),
+        family_size=F.count("*"),
+        firm_count=F.count_distinct("sending_firm"),
     )
-    return lookup(members, totals, ["family"]).select("document_id", "family_id", "family_size", "firm_count")
+    return members.select("document_id", "family_id", "family_size", "firm_count")
 
 
 def matter_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,17 @@ def tuples(rows: DataFrame, *columns: str) -> Counter:
 @contextmanager
 def settings(spark: SparkSession, sql_settings: Mapping[str, object]):
     """Change ``spark.sql.*`` settings for the length of a block."""
-    before = {name: spark.conf.get(f"spark.sql.{name}") for name in sql_settings}
+    before = {name: spark.conf.get(f"spark.sql.{name}", None) for name in sql_settings}
     for name, value in sql_settings.items():
         spark.conf.set(f"spark.sql.{name}", value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(f"spark.sql.{name}", value)
+            if value is None:
+                spark.conf.unset(f"spark.sql.{name}")
+            else:
+                spark.conf.set(f"spark.sql.{name}", value)
 
 
 def sql_result(data_dir: Path | str, name: str) -> pa.Table:

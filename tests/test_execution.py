@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup
+from docketry.operators.joins import lookup, with_totals
 from docketry.operators.ordered import RunningSum, scan_in_order
 from docketry.plans.cases import case_rows
 from docketry.plans.marts import with_last_action
@@ -67,6 +67,11 @@ def test_a_lookup_splits_a_hot_key(skewed):
     assert largest_task_share(lookup(skewed, skewed.groupBy("document_id").count(), ["document_id"])) < 0.1
 
 
+def test_totals_of_a_hot_group_need_no_skew_join(spark, skewed):
+    with settings(spark, {"adaptive.skewJoin.enabled": False, "files.minPartitionNum": 16}):
+        assert largest_task_share(with_totals(skewed, ["document_id"], total=F.sum("id"))) < 0.1
+
+
 def test_an_ordered_scan_splits_a_hot_key(skewed):
     assert largest_task_share(scan_in_order(skewed, ["document_id"], ["id"], total=RunningSum("id"))) < 0.15
 

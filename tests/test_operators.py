@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.frames import collect_bounded, from_records
+from docketry.operators import joins
 from docketry.operators.components import with_component
 from docketry.operators.fuzzy import LONG_KEY, nearest_keys
 from docketry.operators.ordered import Previous, RunningSum, Total, histogram, quantile, scan_in_order
@@ -46,6 +47,14 @@ def test_scans_carry_their_state_across_blocks(spark, descending):
     assert tuples(scanned, "at", *measures) == dict.fromkeys(expected, 1)
 
 
+def test_every_row_gets_its_group_total_whether_the_group_is_large_or_not(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LARGEST_GROUPS", 6)
+    rows = skewed_rows(Random(5)) + [{"key": f"tied {n}", "at": 1_000 + n, "amount": n} for n in range(20)]
+    expected = [(row["at"], sum(it["amount"] for it in rows if it["key"] == row["key"])) for row in rows]
+    given = from_records(spark, rows, "key string, at int, amount int")
+    assert tuples(joins.with_totals(given, ["key"], total=F.sum("amount")), "at", "total") == dict.fromkeys(expected, 1)
+
+
 def test_quantiles_are_exact(spark):
     rows = skewed_rows(Random(2)) + [{"key": "unknown"}, {"key": "hot"}]
     values = defaultdict(list)
