@@ -153,7 +153,7 @@ class _Outline:
         finer = max(bits - ZOOM_BITS, 0)
         return (
             self._groups.where(F.shiftright("end", bits).isin(numbers))
-            .groupBy(F.lit(finer), F.shiftright("end", finer))
-            .agg(F.count("*"), F.min("end"), F.min("rank"), F.max("end"), F.max("rank"))
-            .toDF("bits", "piece", "groups", "first_end", "first_rank", "last_end", "last_rank")
+            .groupBy(F.shiftright("end", finer))
+            .agg(F.lit(finer), F.count("*"), F.min("end"), F.min("rank"), F.max("end"), F.max("rank"))
+            .toDF("piece", "bits", "groups", "first_end", "first_rank", "last_end", "last_rank")
         )
