@@ -67,6 +67,11 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch.slice(start, stop - start)
 
 
+def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """``chunks`` for a bare column of texts."""
+    return (chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], max_bytes))
+
+
 @dataclass(frozen=True)
 class Ragged:
     """One list per text, stored end to end: text ``i`` has ``values[offsets[i]:offsets[i + 1]]``."""
