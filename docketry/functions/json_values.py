@@ -3,6 +3,9 @@
 A text is parsed once into a declared *shape*: a struct whose loosely typed leaves are VARIANT. In a shape,
 an absent key is SQL null, an explicit JSON null is a VARIANT null, and a struct or array holding any other
 kind of value is SQL null. A leaf declared as ``string`` arrives as ``as_text`` would give it.
+
+A number as text keeps its exact value, in the normal spelling: 12.50 gives '12.5' and 1e3 gives '1000.0'. One with
+more digits than VARIANT can hold is read as a string of the digits as they were written, so none is ever lost.
 """
 
 from __future__ import annotations
@@ -17,6 +20,11 @@ from docketry.functions.reuse import computed_once, once
 
 _END_MARK = "end_of_the_parsed_text"
 
+# VARIANT holds 38 digits exactly, but only 15 in a number with an exponent.
+_TOO_LONG = r"(?:\d\.?){39}|(?:\d\.?){16,}+[eE]"
+_LONG_NUMBER = rf"(?<![\w.+-])-?(?={_TOO_LONG})(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*[,\]}}])"
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
+
 
 def shape(*loose: str, **typed: str) -> str:
     """The type of an object with the ``loose`` keys as VARIANT and the ``typed`` ones as given."""
@@ -32,7 +40,11 @@ def with_parsed(rows: DataFrame, text: str, kind: str) -> DataFrame:
 
 def _parse_enclosed(text: Column) -> Column:
     """Spark's parser ignores whatever follows the first value, so make it read on to an end mark."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"' + _END_MARK + '":{}}]')))
+    return F.try_parse_json(F.concat(F.lit("["), _long_numbers_quoted(text), F.lit(',{"' + _END_MARK + '":{}}]')))
+
+
+def _long_numbers_quoted(text: Column) -> Column:
+    return F.when(text.rlike("[0-9.]{16}"), F.regexp_replace(text, _UP_TO_LONG_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def _enclosed_value(enclosed: Column, kind: str) -> Column:
@@ -47,8 +59,12 @@ def may_mention(text: Column, word: str) -> Column:
 
 def decoded(value: Column, read: Callable[[Column], Column]) -> Column:
     """What ``read`` makes of the value or, if that is null, of the JSON that the value holds as text."""
-    embedded = once(_parse_enclosed(as_string(value)), lambda enclosed: _enclosed_value(enclosed, "variant"))
-    return F.coalesce(read(value), once(embedded, read))
+    return F.coalesce(read(value), once(embedded(value), read))
+
+
+def embedded(value: Column) -> Column:
+    """The JSON that a string holds as text; SQL null if it holds none or the value is no string."""
+    return once(once(as_string(value), _parse_enclosed), lambda enclosed: _enclosed_value(enclosed, "variant"))
 
 
 def as_shape(value: Column, kind: str) -> Column:

@@ -34,11 +34,12 @@ def listed_people(people: Column) -> Column:
     return F.coalesce(J.as_shape(people, _ENTRIES), J.member(people, "L", _ENTRIES))
 
 
-def distinct_names(entries: Column) -> Column:
-    """The names of ``listed_people``, plain or wrapped, in order of first appearance; never null."""
+def person_of(entry: Column) -> Column:
+    """The person in a plain or wrapped entry of ``listed_people``; null if it holds no object."""
+    return F.when(entry["M"].isNull(), entry.dropFields("M")).otherwise(J.as_shape(entry["M"], _PERSON))
 
-    def unwrapped(entry: Column) -> Column:
-        return F.when(entry["M"].isNull(), entry.dropFields("M")).otherwise(J.as_shape(entry["M"], _PERSON))
 
-    names = F.transform(F.transform(entries, unwrapped), person_name)
+def distinct_names(entries: Column) -> Column:
+    """The names of ``listed_people`` in order of first appearance; never null."""
+    names = F.transform(F.transform(entries, person_of), person_name)
     return F.coalesce(F.array_except(names, F.array(F.lit(None))), F.array())

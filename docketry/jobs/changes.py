@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.text import or_empty
 from docketry.functions.times import month_of
 from docketry.operators.merge import changes_between
-from docketry.plans.deliveries import Tables, incoming_rows, touched_states
+from docketry.plans.deliveries import Tables, delivered_rows, incoming_rows, touched_states
 from docketry.plans.marts import uploaded_mart
 from docketry.schemas import CASES, DEMANDS_UPLOADED, METADATA, TEMPLATES, Table
 from docketry.sinks.warehouse import Warehouse
@@ -26,7 +26,7 @@ UPLOADED_CHANGES = Table(
 
 def uploaded_changes(exports: Exports, stored: Tables, columns: tuple[str, ...] = ()) -> DataFrame:
     """The ``changes_between`` the uploaded mart of stored cases, metadata and templates, and of merged ones."""
-    before, after = touched_states(stored, incoming_rows(exports, stored))
+    before, after = touched_states(stored, incoming_rows(delivered_rows(exports), stored))
     return changes_between(uploaded_mart(*before, columns), uploaded_mart(*after, columns), "document_id")
 
 

@@ -51,10 +51,13 @@ class Sources:
 
 
 def run_daily_load(
-    sources: Sources, env: str, warehouse: Warehouse, run_id: str, retry: Retry = Retry()
+    sources: Sources, env: str, warehouse: Warehouse, run_id: str, retry: Retry = Retry(), prefix: str | None = None
 ) -> dict[str, str]:
     """Load one source system; gives each job's outcome, which is also kept in the ``history``.
 
+    The load first declares the warehouse's layers under ``prefix`` (see ``Warehouse.declare``), so that each job's
+    tables can be read by name as soon as it has published.
+
     A job is REFUSED if its data fails a check, and has FAILED if it still raises after all retries. Either
     way the other ingest goes on and the marts stay as they were. To resume a load that stopped, run it again
     with the same ``run_id``: jobs that have published under that id are not repeated.
@@ -76,6 +79,7 @@ def run_daily_load(
             log.exception("%s of %s failed", job, env)
             return _record(warehouse, run_id, job, FAILED, problems=[str(fault)])
 
+    log.info("the tables are named %sraw.cases and so on", warehouse.declare(prefix))
     ingests = {
         demand_ingest.JOB: lambda: demand_ingest.ingest_demands(sources.exports, env, warehouse, run_id),
         request_ingest.JOB: lambda: request_ingest.ingest_requests(sources.report, env, warehouse, run_id),

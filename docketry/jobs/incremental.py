@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketry.frames import side_by_side
+from docketry.frames import side_by_side, union_all
+from docketry.jobs.demand_ingest import flatten_exports
 from docketry.jobs.load import Load, stage_table
+from docketry.operators.quality import inspect
 from docketry.plans import deliveries, marts
+from docketry.plans.cases import case_rows
+from docketry.plans.metadata import metadata_rows
+from docketry.plans.outcomes import OUTCOMES, built, faulty
 from docketry.schemas import (
     CASES,
     DEMAND_TABLES,
+    DEMANDS_ARCHIVED,
     DEMANDS_SUMMARY,
+    DEMANDS_UPLOADED,
     DOCUMENT_ITEMS,
+    MART_INPUTS,
     METADATA,
     METADATA_ITEMS,
+    REJECTS,
     REQUESTS,
     Table,
 )
 from docketry.sinks.warehouse import Release, Warehouse
 from docketry.sources.report import Report
 from docketry.sources.tables import LIVE_ENV, Exports, of_environment, read_table, trial_warehouse
-from docketry.storage import materialized
+from docketry.storage import materialize, materialized
 
 
 def with_merge_action(table: Table) -> Table:
@@ -52,29 +63,68 @@ def publish_summary(warehouse: Warehouse) -> None:
 
 
 def apply_exports(exports: Exports, env: str, warehouse: Warehouse, run_id: str = "") -> Load:
-    """Merge the exports into the four demand tables and bring the stored summary up to date with them.
+    """Merge the exports into the four demand tables, and bring the summary and the demand marts up to date with them.
 
-    Both are published together, so applying the same exports again changes no count. The three curated
-    marts are left to the next full refresh. A summary that lags behind the tables is rebuilt first.
+    New rows are appended, and only files that hold a corrected row are rewritten. Unreadable and rejected lines stop
+    nothing; they are counted and added to the rejects. All is published together, so applying the same exports
+    again changes no count. A summary that lags behind the tables is rebuilt first. A demand mart that does, or that
+    would get a repeated key, is left as it is and counts among the ``stale_marts``.
     """
     if not warehouse.snapshot().require(DEMAND_TABLES).is_current(DEMANDS_SUMMARY, DEMAND_TABLES):
         publish_summary(warehouse)
-    release = warehouse.release()
+    spark, release = warehouse.spark, warehouse.release()
     stored = {table: release.read(table) for table in DEMAND_TABLES}
-    incoming = deliveries.incoming_rows(exports.of(env), stored)
-
-    def stage(table: Table) -> Load:
-        if table is not DEMANDS_SUMMARY:
-            return stage_table(release, table, deliveries.merged(table, stored[table], incoming[table]))
-        before, after = (
-            marts.summary_entries(marts.demand_states(cases, metadata), templates, audit)
-            for cases, metadata, templates, audit in deliveries.touched_states(stored, incoming)
-        )
-        adjust_summary(release, after.unionByName(marts.taken_back(before)))
-        return Load(release)
-
-    loads = side_by_side(warehouse.spark, stage, [DEMANDS_SUMMARY, *DEMAND_TABLES])
-    return sum(loads, Load(release)).finish("apply_exports", run_id)
+    flattened = flatten_exports(exports.of(env))
+    lines = dict(zip(stored, side_by_side(spark, lambda table: _parsed_once(table, flattened[table]), stored)))
+    incoming = deliveries.incoming_rows({table: built(rows) for table, rows in lines.items()}, stored)
+    steps = [
+        partial(_stage_marts, release, stored, incoming),
+        partial(_stage_rejects, release, lines),
+        *(partial(_stage_merge, release, table, lines[table], incoming[table]) for table in stored),
+    ]
+    return sum(side_by_side(spark, lambda step: step(), steps), Load(release)).finish("apply_exports", run_id)
+
+
+def _parsed_once(table: Table, lines: DataFrame) -> DataFrame:
+    """Flattened lines as a scratch table. Only faulty ones keep their text."""
+    text = F.when(F.isnotnull("reject_reason"), F.col("item"))
+    marked = lines.withColumns({"item": text, "table_name": F.lit(table.short_name)})
+    return materialize(marked.select("outcome", "written_at", *table.columns, *REJECTS.columns))
+
+
+def _stage_merge(release: Release, table: Table, lines: DataFrame, incoming: DataFrame) -> Load:
+    outcomes = dict.fromkeys(OUTCOMES, 0) | dict(lines.groupBy("outcome").count().collect())
+    sent, problems = incoming.count(), []
+    if sent:
+        if table in deliveries.MERGE_KEYS:
+            release.remove_keys(table, incoming.select(*deliveries.MERGE_KEYS[table]))
+        problems = inspect(release.append(table, incoming), table).problems(sent)
+    counters = {"table_name": table.short_name, "scanned": sum(outcomes.values()), **outcomes, "merged": sent}
+    return Load(release, [counters], problems)
+
+
+def _stage_rejects(release: Release, lines: deliveries.Tables) -> Load:
+    rejects = union_all(faulty(rows).select(*REJECTS.columns) for rows in lines.values())
+    with materialized(rejects.subtract(release.read(REJECTS))) as new:
+        if not new.isEmpty():
+            release.append(REJECTS, new)
+    return Load(release)
+
+
+def _stage_marts(release: Release, stored: deliveries.Tables, incoming: deliveries.Tables) -> Load:
+    before, after = deliveries.touched_states(stored, incoming)
+    removed, added = (
+        marts.summary_entries(marts.demand_states(cases, metadata), templates, marts.tied_documents(audit))
+        for cases, metadata, templates, audit in (before, after)
+    )
+    adjust_summary(release, added.unionByName(marts.taken_back(removed)))
+    for mart, build in ((DEMANDS_UPLOADED, marts.uploaded_mart), (DEMANDS_ARCHIVED, marts.archived_mart)):
+        if release.base.is_current(mart, MART_INPUTS[mart]):
+            with materialized(build(*after[: len(MART_INPUTS[mart])])) as rows:
+                if not inspect(rows, mart).repeated_keys:
+                    release.remove_keys(mart, before[0].select("document_id"))
+                    release.append(mart, rows)
+    return Load(release)
 
 
 def _trial_merge(spark: SparkSession, data_dir: str, table: Table, incoming: DataFrame) -> DataFrame:
@@ -86,13 +136,13 @@ def _trial_merge(spark: SparkSession, data_dir: str, table: Table, incoming: Dat
 def upsert_cases(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) -> DataFrame:
     """The stored cases after new and corrected document versions have been merged in."""
     lines = of_environment(read_table(spark, data_dir, DOCUMENT_ITEMS), env)
-    return _trial_merge(spark, data_dir, CASES, deliveries.incoming_cases(lines))
+    return _trial_merge(spark, data_dir, CASES, deliveries.incoming_cases(case_rows(lines)))
 
 
 def upsert_metadata(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) -> DataFrame:
     """The stored metadata after each demand's newest exported state has been merged in."""
     lines = of_environment(read_table(spark, data_dir, METADATA_ITEMS), env)
-    return _trial_merge(spark, data_dir, METADATA, deliveries.incoming_metadata(lines))
+    return _trial_merge(spark, data_dir, METADATA, deliveries.incoming_metadata(metadata_rows(lines)))
 
 
 def upsert_requests(spark: SparkSession, data_dir: str, env: str = LIVE_ENV) -> DataFrame:

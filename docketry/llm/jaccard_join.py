@@ -3,7 +3,10 @@
 1. Documents with equal shingle sets are represented by their smallest id.
 2. The representatives' parity sketches are cut into blocks (see ``parity_sketch``). A set that shares too few blocks
    with the rest of the corpus has no partner, which settles most documents.
-3. The other sets meet on their rarest blocks. Pairs are sifted by Hamming distance and verified on their shingles.
+3. The other sets are joined on their rarest blocks, and each is compared with the block's most typical set, its
+   *pivot*. Pairs are sifted by the Hamming distance of their sketches and verified on their shingles.
+4. Where a block's sets still lie in several components, their sketches are cut finer, into single bits, and joined
+   again.
 
 A pair is compared only while its two documents are not yet connected. A group of near copies therefore costs about
 one comparison per member, and still no link that would join two components is missed.
@@ -12,17 +15,16 @@ one comparison per member, and still no link that would join two components is m
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.frames import from_records
 from docketry.functions.reuse import computed_once
 from docketry.llm.corpus import Store, id_and_text, read_corpus, scratch_tables, stored, with_ids, without_ids
 from docketry.llm.packs import PACKS, Bucket, as_rows, per_bucket, scatter
@@ -33,10 +35,10 @@ from docketry.operators.joins import lookup
 
 BUCKET_SHINGLES = 1_000_000
 # Once this few comparisons per key and member are left, another pivot round would cost more than it saves.
-CHEAP_COMPARISONS = 2
+CHEAP_COMPARISONS = 16
 
 _SHARED = "key long, doc_id long, sketch short, need int"
-_LINKS = "doc_id long, other_id long, n_common long, n_union long"
+_SKETCHED = "doc_id long, size long, bits array<long>, shingles array<long>"
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +74,14 @@ def jaccard_join(docs: DataFrame, *, width: int = 5, min_percent: int = 75) -> J
         copies = store(members.groupBy("doc_id").agg(F.every(is_copy).alias("is_copy")).where("is_copy"))
         shingles = members.where(~is_copy).agg(F.sum("n_shingles")).first()[0] or 0
 
-        keys = _rarest_keys(_shared_blocks(without_ids(docs, copies), shingles, sketcher), store)
-        suspects = with_ids(docs, store(keys.select("doc_id").distinct()))
-        schema = "doc_id long, size long, bits array<long>, shingles array<long>"
-        links = stored(_connect(keys, store(suspects.mapInArrow(sketcher.sketched, schema)), sketcher.threshold, store))
+        meetings = _meetings_on_blocks(_shared_blocks(without_ids(docs, copies), shingles, sketcher), store)
+        suspects = store(meetings.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+        sketched = store(with_ids(docs, suspects).mapInArrow(sketcher.sketched, _SKETCHED))
+        verify = partial(_verified, sets=sketched, threshold=sketcher.threshold)
+        links = store(verify(meetings))
+
+        unsettled = sketched.join(broadcast_if_small(_unsettled(meetings, links, store)), "doc_id")
+        links = stored(_connect(store(_meetings_on_bits(unsettled, sketcher.threshold)), links, verify, store))
         grouped = with_component(members, "representative_id", links.select("doc_id", "other_id"), "component_id")
         return JaccardJoin(stored(grouped.select("doc_id", "n_shingles", "component_id", "representative_id")), links)
 
@@ -134,54 +140,87 @@ def _keep_shared(bucket: Bucket) -> Iterator[pa.RecordBatch]:
     yield as_rows(blocks[shared]).drop_columns("shared")
 
 
-def _rarest_keys(shared: DataFrame, store: Store) -> DataFrame:
-    """``key`` and ``doc_id`` such that any two similar sets have a key in common.
+def _by_rarity(entries: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add each key's ``count`` and ``aggregates``, and its ``rank`` within the sketch, the rarest first."""
+    named = [aggregate.alias(name) for name, aggregate in {"count": F.count("*"), **aggregates}.items()]
+    rank = F.row_number().over(Window.partitionBy("doc_id", "sketch").orderBy("count", "key"))
+    return lookup(entries, entries.groupBy("key").agg(*named), ["key"], "inner").withColumn("rank", rank)
+
+
+def _meetings_on_blocks(shared: DataFrame, store: Store) -> DataFrame:
+    """``key``, ``doc_id`` and the key's most typical member as ``other_id``. Any two similar sets meet in some key.
 
-    A set that must share ``need`` of its ``n`` keys with a partner shares one of the rarest ``n - need + 1``.
+    A set that must share ``need`` of its ``n`` blocks with a partner shares one of the rarest ``n - need + 1``. Of
+    keys with the same members, one is enough.
     """
     sketch = Window.partitionBy("doc_id", "sketch")
     counted = shared.withColumn("wanted", F.count("*").over(sketch) - F.min("need").over(sketch) + 1)
-    possible = store(counted.where("wanted > 0").drop("need"))
-    ranked = lookup(possible, possible.groupBy("key").count(), ["key"], "inner").withColumn(
-        "rank", F.row_number().over(sketch.orderBy("count", "key"))
+    ranked = _by_rarity(store(counted.where("wanted > 0").drop("need")))
+    rarest = store(ranked.where("rank <= wanted AND count > 1").drop("rank", "count"))
+    per_key = rarest.groupBy("key").agg(
+        F.max_by("doc_id", F.shiftleft("wanted", 32) + F.hash("doc_id")).alias("other_id"),
+        F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("doc_id", "sketch")).alias("digest"),
     )
-    return store(ranked.where("rank <= wanted AND count > 1").select("key", "doc_id", "wanted"))
+    keys = store(per_key.where("members > 1").groupBy("other_id", "members", "digest").agg(F.min("key").alias("key")))
+    meetings = rarest.join(broadcast_if_small(keys.select("key", "other_id")), "key")
+    return store(meetings.where("doc_id != other_id").select("key", "doc_id", "other_id"))
+
+
+def _unsettled(meetings: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``doc_id`` and ``component`` of the sets that share a key with another component, its pivot aside."""
+    members = store(with_component(meetings, "doc_id", links.select("doc_id", "other_id"), "component"))
+    mixed = members.groupBy("key").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
+    return store(lookup(members, mixed, ["key"], "left_semi").select("doc_id", "component").distinct())
+
+
+def _meetings_on_bits(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The single bits at which a set can first meet a partner, with the ``reach``: the largest size of that partner.
+
+    Unlike a block, a bit shows which side a difference is on. A partner that lacks all rarer bits of a set has that
+    many fewer shingles in common with it, which rules out the stray variants around a large group of near copies.
+    """
+    sketch = F.hash("shingles").alias("sketch")
+    bits = sets.select("doc_id", "component", "size", "shingles", sketch).withColumn("key", F.explode("shingles"))
+    ranked = _by_rarity(bits.drop("shingles"), smallest=F.min("size"))
+    reach = threshold.largest_total(F.col("size") - F.col("rank") + 1) - F.col("size")
+    useful = (F.col("count") > 1) & (reach >= F.col("smallest")) & (100 * reach >= threshold.percent * F.col("size"))
+    return ranked.where(useful).select("key", "doc_id", "size", reach.alias("reach"), "component")
 
 
-def _connect(keys: DataFrame, sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
-    """Verified links that connect all similar sets.
+def _connect(members: DataFrame, links: DataFrame, verify: Callable[[DataFrame], DataFrame], store: Store) -> DataFrame:
+    """``links`` and those that connect all similar ``members`` of a key.
 
     In a pivot round, the most typical member of each key is compared with the members of other components and
-    leaves the key. A key is settled once its members are one component. When pivots stop paying off, the members
-    outside each key's largest component are compared with its other components.
+    leaves the key. When little is left or pivots stop paying off, the members outside each key's largest component
+    are compared with those of its other components whose size fits.
     """
-    links = from_records(keys.sparkSession, [], _LINKS)
-    members, before = keys.withColumn("component", F.col("doc_id")), math.inf
+    before = math.inf
     while True:
         open_keys = store(_open_keys(members))
         entries, comparisons = open_keys.agg(F.sum("members"), F.sum("comparisons")).first()
         if not comparisons:
             return links
-        members = store(lookup(members, open_keys.select("key", "main", "pivot"), ["key"], "inner"))
-        if comparisons > before / 2 or before < math.inf and comparisons <= CHEAP_COMPARISONS * entries:
-            return links.union(_verified(_outsider_pairs(members), sets, threshold))
-        pairs = members.where("component != pivot.component").select("doc_id", F.col("pivot.doc_id").alias("other_id"))
-        links = store(links.union(_verified(pairs, sets, threshold)))
-        remaining = members.where("doc_id != pivot.doc_id").select(keys.columns)
+        placed = store(lookup(members, open_keys.select("key", "main", "pivot"), ["key"], "inner"))
+        if comparisons <= CHEAP_COMPARISONS * entries or comparisons > before / 2:
+            return links.union(verify(_outsider_pairs(placed)))
+        pairs = placed.where("component != pivot.component").selectExpr("doc_id", "pivot.doc_id AS other_id")
+        links = store(links.union(verify(pairs)))
+        remaining = placed.where("doc_id != pivot.doc_id").drop("component", "main", "pivot")
         members = store(with_component(remaining, "doc_id", links.select("doc_id", "other_id"), "component"))
         before = comparisons
 
 
 def _open_keys(members: DataFrame) -> DataFrame:
     """The keys with members of several components: their ``main`` component, their ``pivot`` and the work left."""
-    typical = F.struct("wanted", "doc_id", "component")
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), F.max(typical).alias("pivot"))
+    typical = F.struct(F.col("reach") / F.col("size"), "doc_id", "component")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("part"), F.max(typical).alias("pivot"))
     return (
         parts.groupBy("key")
         .agg(
-            F.sum("size").alias("members"),
-            ((F.sum("size") - F.max("size")).cast("double") * (F.sum("size") - 1)).alias("comparisons"),
-            F.max(F.struct("size", "component"))["component"].alias("main"),
+            F.sum("part").alias("members"),
+            ((F.sum("part") - F.max("part")).cast("double") * (F.sum("part") - 1)).alias("comparisons"),
+            F.max(F.struct("part", "component"))["component"].alias("main"),
             F.max("pivot").alias("pivot"),
         )
         .where("comparisons > 0")
@@ -189,9 +228,11 @@ def _open_keys(members: DataFrame) -> DataFrame:
 
 
 def _outsider_pairs(members: DataFrame) -> DataFrame:
-    outsiders = members.where("component != main").select("key", "doc_id", "component")
-    others = outsiders.toDF("key", "other_id", "other_component")
-    return members.join(others, "key").where("component = main OR component < other_component")
+    """An outsider first looks up which sizes of its key are in reach, and so never passes by members of others."""
+    outsiders = members.where("component != main").select("key", F.struct("*").alias("other"))
+    fitting = outsiders.join(members.select("key", "size").distinct(), "key").where("size <= other.reach")
+    pairs = members.join(fitting, ["key", "size"]).where("other.size <= reach")
+    return pairs.where("component = main OR component < other.component").selectExpr("doc_id", "other.doc_id other_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:

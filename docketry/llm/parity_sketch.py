@@ -56,6 +56,10 @@ class Threshold:
     def most_differences(self, both_sizes: np.ndarray) -> np.ndarray:
         return both_sizes * (100 - self.percent) // (100 + self.percent)
 
+    def largest_total(self, common: Column) -> Column:
+        """The largest sum of sizes at which two sets with so many shingles in common are similar."""
+        return F.call_function("div", common * (100 + self.percent), F.lit(self.percent))
+
     def allows(self, differences: Column, both_sizes: Column) -> Column:
         """Whether two sets with this symmetric difference and this sum of sizes are similar."""
         return differences.cast("long") * (100 + self.percent) <= both_sizes.cast("long") * (100 - self.percent)

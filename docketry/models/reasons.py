@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.text import empty_to_null, reason_key, texts, trim, words
+from docketry.functions.text import empty_to_null, reason_key, trim, words
 from docketry.functions.times import instant, to_epoch
+from docketry.operators.joins import having_keys, lookup, with_totals
 from docketry.operators.latest import least_per_key
 from docketry.schemas import AUDIT
 from docketry.sources.tables import read_table
@@ -16,9 +15,8 @@ from docketry.storage import materialize
 
 LEARN_BEFORE = "2024-01-01"
 
-# A reason with a smaller share of the examples is a stray spelling, so there are at most 500 classes.
-MIN_REASON_SHARE = 0.002
-WORD_SLOTS = 2**15
+# Each reason is taken to have been seen with this many more words, in their overall proportions.
+SMOOTHING_WORDS = 300
 
 
 def commented_records(audit: DataFrame) -> DataFrame:
@@ -32,31 +30,45 @@ def commented_records(audit: DataFrame) -> DataFrame:
     )
 
 
-def _common_reasons(examples: DataFrame) -> list[str]:
-    counts = materialize(examples.groupBy("stated_reason").count())
-    total, commonest = counts.agg(F.sum("count"), F.max_by("stated_reason", F.struct("count", "stated_reason"))).first()
-    if not total:
-        return []
-    common = counts.where(F.col("count") >= total * MIN_REASON_SHARE).collect()
-    return sorted({commonest, *(row.stated_reason for row in common)})
+def _evidence(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Naive Bayes as two tables: each ``reason`` with its prior, and the ``lift`` of each word seen with it.
+
+    A comment with ``n`` known words scores ``log_prior + n * per_word`` for a reason, plus the lifts of its words.
+    """
+    pairs = examples.select("reason", F.explode("words").alias("word")).groupBy("reason", "word").count()
+    sizes = materialize(examples.groupBy("reason").agg(F.expr("count(*) AS seen"), F.expr("sum(size(words)) AS uses")))
+    all_uses = sizes.agg(F.sum("uses")).first()[0] or 1
+    expected = SMOOTHING_WORDS * F.col("word_uses") / all_uses
+    lifts = with_totals(pairs, ["word"], word_uses=F.sum("count")).select(
+        "word", "reason", F.log1p(F.col("count") / expected).alias("lift")
+    )
+    per_word = F.log(SMOOTHING_WORDS / (F.col("uses") + SMOOTHING_WORDS))
+    return sizes.select("reason", F.log("seen").alias("log_prior"), per_word.alias("per_word")), materialize(lifts)
 
 
 def inferred_reasons(audit: DataFrame, learn_before: str) -> DataFrame:
-    """Naive Bayes on the words that a comment contains, which one pass over the examples trains."""
-    records = materialize(commented_records(audit))
+    """Naive Bayes on the words that a comment contains. Every stated reason is learned, however rare it is.
+
+    Each distinct set of words is scored once, against the reasons that it shares a word with. A comment without any
+    known word gets the most common reason.
+    """
+    worded = commented_records(audit).withColumn("words", F.sort_array(F.array_distinct(words("comment"))))
+    records = materialize(worded.withColumn("wording", F.md5(F.array_join("words", " "))).drop("comment"))
     is_example = F.isnotnull("stated_reason") & (F.col("created_ts") < to_epoch(instant(learn_before))).eqNullSafe(True)
-    reasons = _common_reasons(records.where(is_example))
-
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    hashed = hashing.transform(records.withColumn("words", words("comment")))
-    others = hashed.where(~is_example)
-    if len(reasons) > 1:
-        labelled = hashed.withColumn("label", F.array_position(texts(reasons), F.col("stated_reason")) - 1)
-        others = NaiveBayes(smoothing=0.01).fit(labelled.where(is_example & (F.col("label") >= 0))).transform(others)
-    else:
-        others = others.withColumn("prediction", F.lit(0))
-    predicted = F.get(texts(reasons), F.col("prediction").cast("int"))
-    return others.select("audit_record_id", "stated_reason", predicted.alias("predicted_reason"))
+    reasons, lifts = _evidence(records.where(is_example).withColumnRenamed("stated_reason", "reason"))
+    commonest = reasons.agg(F.max(F.struct("log_prior", "reason"))["reason"]).first()[0]
+
+    others = records.where(~is_example)
+    used = others.select("wording", F.explode("words").alias("word")).distinct()
+    known = having_keys(used, lifts.select("word"))
+    counted = known.withColumn("known", F.count("*").over(Window.partitionBy("wording")))
+    # Decimals add up exactly, so that ties do not depend on the order of the rows.
+    total_lift = F.sum(F.col("lift").cast("decimal(12,8)")).alias("lift")
+    lifted = counted.join(lifts, "word").groupBy("wording", "known", "reason").agg(total_lift)
+    score = F.expr("log_prior + known * per_word + lift")
+    best = lookup(lifted, reasons, ["reason"]).groupBy("wording").agg(F.max(F.struct(score, "reason")).alias("best"))
+    predicted = F.coalesce("best.reason", F.lit(commonest)).alias("predicted_reason")
+    return lookup(others, best, ["wording"]).select("audit_record_id", "stated_reason", predicted)
 
 
 def archive_reason_model(spark: SparkSession, data_dir: str, learn_before: str = LEARN_BEFORE) -> DataFrame:

@@ -9,25 +9,26 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.frames import from_records
+from docketry.frames import union_all
 from docketry.functions.text import texts, words
 from docketry.models.clusters import with_cluster
 from docketry.models.reasons import commented_records
 from docketry.operators.joins import lookup
+from docketry.operators.latest import top_per_key
 from docketry.schemas import AUDIT
 from docketry.sources.tables import read_table
 from docketry.storage import materialize
 
 TOPICS = 48
-VOCABULARY_SIZE = 20_000
+# Terms are hashed into this many slots, so every term counts however large the vocabulary is.
+TERM_SLOTS = 2**14
 TERMS_SHOWN = 6
-
-_LABELS = "topic_no int, top_terms array<string>"
+NO_TOPIC = -1
 
 
 def _phrases_of(records: DataFrame) -> DataFrame:
@@ -37,49 +38,49 @@ def _phrases_of(records: DataFrame) -> DataFrame:
     return records.select("audit_record_id", "stated_reason", F.posexplode(phrases).alias("place", "phrase"))
 
 
-def _clustered(uses: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[dict]]:
-    """The distinct phrases that have a recurring term, with ``count`` and ``topic_no``; and each topic's terms."""
+def _clustered(uses: DataFrame, topics: int, seed: int) -> DataFrame:
+    """The distinct phrases that have any ``terms``, with their ``count`` and ``topic_no``."""
     stop_words = texts(StopWordsRemover.loadDefaultStopWords("english"))
     terms = F.filter(F.array_except(F.split("phrase", " "), stop_words), lambda term: term.rlike(r"^\D{2,}$"))
-    phrases = materialize(uses.groupBy("phrase").count().withColumn("terms", terms).sortWithinPartitions("phrase"))
-    recurring = (
-        phrases.select(F.explode("terms").alias("term"), "count")
-        .groupBy("term")
-        .agg(F.sum("count").alias("uses"), F.count("*").alias("phrases"))
-        .where("uses > 1")
-        .orderBy(F.desc("uses"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    if not recurring:
-        return phrases.where("false").withColumn("topic_no", F.lit(0)), []
-
-    vocabulary = [row.term for row in recurring]
-    rarity = Vectors.dense(np.log1p(phrases.count() / np.array([row.phrases for row in recurring])))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(phrases)
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(
-        counted.where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    )
+    usable = uses.groupBy("phrase").count().withColumn("terms", terms).where(F.size("terms") > 0)
+    phrases = materialize(usable.sortWithinPartitions("phrase"))
+    if phrases.isEmpty():
+        return phrases.withColumn("topic_no", F.lit(0))
+
+    hashed = HashingTF(inputCol="terms", outputCol="slots", numFeatures=TERM_SLOTS).transform(phrases)
+    spread = IDF(inputCol="slots").fit(hashed)
+    rarity = Vectors.dense(np.log1p(np.exp(spread.idf.toArray())))
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="slots", outputCol="features").transform(hashed)
     clusters = KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="count", predictionCol="topic_no")
-    clustered, centers = with_cluster(vectors, clusters)
-    labels = [{"topic_no": n, "top_terms": _heaviest_terms(center, vocabulary)} for n, center in enumerate(centers)]
-    return clustered, labels
+    return materialize(with_cluster(vectors, clusters)[0].select(*phrases.columns, "topic_no"))
 
 
-def _heaviest_terms(center: np.ndarray, vocabulary: list[str]) -> list[str]:
-    heaviest = np.argsort(-center, kind="stable")[:TERMS_SHOWN]
-    return [vocabulary[term] for term in heaviest if center[term] >= center.max() / 4]
+def _top_terms(phrases: DataFrame) -> DataFrame:
+    """Each topic's heaviest terms by uses and rarity, down to a quarter of the first one's weight."""
+    terms = phrases.select("topic_no", F.explode("terms").alias("term"), "count")
+    rarity = terms.groupBy("term").agg(F.log1p(phrases.count() / F.count("*")).alias("rarity"))
+    uses = lookup(terms.groupBy("topic_no", "term").agg(F.sum("count").alias("uses")), rarity, ["term"])
+    weighed = uses.withColumn("weight", F.col("uses") * F.col("rarity"))
+    heaviest = top_per_key(weighed, ["topic_no"], [F.desc("weight"), F.asc("term")], TERMS_SHOWN, "place")
+    listed = heaviest.groupBy("topic_no").agg(F.expr("sort_array(collect_list(struct(place, weight, term))) AS terms"))
+    shown = F.filter("terms", lambda term: 4 * term["weight"] >= F.col("terms")[0]["weight"])
+    return listed.select("topic_no", shown["term"].alias("top_terms"))
 
 
 def comment_topics(audit: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """One row per theme. One with a low ``main_reason_share`` cuts across the list of reasons."""
+    """One row per theme. One with a low ``main_reason_share`` cuts across the list of reasons.
+
+    Comments made only of stop words, numbers and signs are counted in the row ``NO_TOPIC``, so none goes missing.
+    """
     uses = materialize(_phrases_of(commented_records(audit)))
-    comments = uses.where("place = 0").count()
-    phrases, labels = _clustered(uses, topics, seed)
-    phrases = materialize(phrases.select("phrase", "count", "topic_no"))
+    records = uses.where("place = 0")
+    comments, phrases = records.count(), _clustered(uses, topics, seed)
+    themed = lookup(uses, phrases.select("phrase", "topic_no"), ["phrase"], "inner")
+    unthemed = records.join(themed, "audit_record_id", "left_anti").withColumn("topic_no", F.lit(NO_TOPIC))
 
     typical = phrases.groupBy("topic_no").agg(F.max_by("phrase", F.struct("count", "phrase")).alias("typical_phrase"))
     per_reason = (
-        lookup(uses, phrases, ["phrase"], "inner")
+        union_all([themed, unthemed])
         .groupBy("topic_no", "stated_reason")
         .agg(F.count_distinct("audit_record_id").alias("records"))
         .withColumn("stated", F.when(F.isnotnull("stated_reason"), F.col("records")))
@@ -90,7 +91,8 @@ def comment_topics(audit: DataFrame, topics: int = TOPICS, seed: int = 0) -> Dat
         F.max_by("stated_reason", F.struct("stated", "stated_reason")).alias("main_reason"),
         (F.max("stated") / F.sum("stated")).alias("main_reason_share"),
     )
-    return from_records(audit.sparkSession, labels, _LABELS).join(typical, "topic_no").join(sizes, "topic_no")
+    described = _top_terms(phrases).join(typical, "topic_no").join(sizes, "topic_no", "right")
+    return described.withColumn("top_terms", F.coalesce("top_terms", F.array()))
 
 
 def archive_comment_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:

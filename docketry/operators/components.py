@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import lookup
-from docketry.storage import materialize
+from docketry.storage import iterate
 
 
 def links_within(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -36,10 +36,7 @@ def _stars(links: DataFrame) -> DataFrame:
     left, right = links.columns
     proper = links.where(F.col(left) != F.col(right))
     edges = proper.select(F.greatest(left, right).alias("child"), F.least(left, right).alias("parent"))
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
+    return iterate(edges.distinct(), lambda last: _small_star(_large_star(last)).distinct(), until=_is_star_forest)
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -28,11 +28,12 @@ _ACTION = J.shape("auditRecordId", "documentId", "actorId", createdTs="string",
 def _payload_text(key: str) -> Column:
     value = J.member(F.col("parsed.payload"), key)
     content = J.unwrapped(value, "S")
-    # VARIANT sorts keys and normalizes numbers, so the rare note that is no string is cut from the line.
+    # VARIANT sorts keys, so the rare note that is an object or a list is cut from the line.
     as_written = F.when(J.member(value, "S").isNull(), F.get_json_object("item", f"$.payload.{key}")).otherwise(
         F.get_json_object("item", f"$.payload.{key}.S")
     )
-    return F.coalesce(J.as_string(content), F.when(J.as_text(content).isNotNull(), as_written))
+    is_nested = J.kind_of(content).isin("object", "array")
+    return F.coalesce(J.as_string(content), F.when(is_nested, as_written), J.as_text(content))
 
 
 def flatten_audit(lines: DataFrame) -> DataFrame:

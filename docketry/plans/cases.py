@@ -8,12 +8,13 @@ A line is set aside for the first of these faults:
     bad_attachment  its attachments are not a list of objects with a size key and a numeric time
 
 Everything optional is read leniently instead: the matter and the list of case managers may be JSON text, single
-values may sit in an ``S`` wrapper, and whatever cannot be understood counts as absent.
+values may sit in an ``S`` wrapper, and whatever cannot be understood counts as absent. ``warnings`` lists those.
 """
 
 from __future__ import annotations
 
 from functools import cache, reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from docketry.frames import spread
 from docketry.functions import json_values as J
 from docketry.functions.numbers import rounded, truncated
-from docketry.functions.people import distinct_names, first_person, listed_people, person_name
+from docketry.functions.people import distinct_names, first_person, listed_people, person_name, person_of
+from docketry.functions.reuse import computed_once
 from docketry.functions.text import trim_end
 from docketry.plans.outcomes import built, faulty, with_outcome
 from docketry.schemas import CASES, DOCUMENT_ITEMS, REJECTS
@@ -60,6 +62,8 @@ REQUIRED_KEYS = (
 
 # JSON values that say that a demand sets no deadline.
 NO_DEADLINE = ("null", "false", '""', "[]", "{}")
+# JSON values that stand for no person and no list of persons.
+NOTHING = (*NO_DEADLINE, "0", "0.0", "-0.0")
 
 _DOCUMENT = J.shape(
     "documentId",
@@ -133,10 +137,45 @@ def flatten_documents(lines: DataFrame) -> DataFrame:
     Three more columns serve reports and cost nothing unless selected: ``saved_ts``, the ``attachments``
     and, as text, the ``days_to_respond``.
     """
+    return with_outcome(_with_columns(lines).drop("matter", "managers"), fault=_fault())
+
+
+def _with_columns(lines: DataFrame) -> DataFrame:
     items = J.with_parsed(spread(lines), "item", _DOCUMENT)
     for columns in _projections():
         items = items.withColumns(columns)
-    return with_outcome(items.drop("matter", "managers"), fault=_fault())
+    return items
+
+
+def warnings(lines: DataFrame) -> DataFrame:
+    """For the lines that become case rows, each optional field that held something but could not be understood."""
+
+    def is_broken(value: Column) -> Column:
+        return J.as_string(value).isNotNull() & J.embedded(value).isNull()
+
+    def says_something(value: Column) -> Column:
+        return ~F.to_json(value).isin(*NOTHING)
+
+    matter, managers = _item("caseManagementMetadata"), _item("sendingFirm.caseManagers")
+    unlisted = F.when(is_broken(managers), "broken_json").otherwise("not_a_list")
+    bad_entry = F.when(F.exists("managers", lambda entry: person_of(entry).isNull()), "bad_entry")
+    reasons = {
+        "caseManagementMetadata": F.when(
+            F.isnull("matter") & J.as_text(matter).isNotNull(),
+            F.when(is_broken(matter), "broken_json").otherwise("not_an_object"),
+        ),
+        "sendingFirm.caseManagers": F.when(F.isnotnull("managers"), bad_entry).when(says_something(managers), unlisted),
+    }
+    parents = {"sendingFirm": "parsed.sendingFirm", "claimInfo": "parsed.claimInfo", "caseManagementMetadata": "matter"}
+    for parent, key in product(parents, PERSON_KEYS.values()):
+        person = F.col(f"{parents[parent]}.{key}")
+        reasons[f"{parent}.{key}"] = F.when(~J.is_object(person) & says_something(person), "not_an_object")
+
+    by_path = F.create_map(*(column for path, reason in reasons.items() for column in (F.lit(path), reason)))
+    flagged = computed_once(_with_columns(lines), found=F.map_filter(by_path, lambda _, reason: reason.isNotNull()))
+    loaded = F.when((F.size("found") > 0) & _fault().isNull(), F.col("found"))
+    listed = flagged.select("line_id", "source_env", F.explode_outer(loaded).alias("field_path", "warning_reason"))
+    return listed.where(F.isnotnull("field_path"))
 
 
 def case_rows(lines: DataFrame) -> DataFrame:
@@ -157,6 +196,11 @@ def case_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.publish("case_rejects").read(REJECTS).select("line_id", "source_env", "reject_reason")
 
 
+def case_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document lines that load although a part of them was not understood: the field, and what was wrong with it."""
+    return warnings(read_table(spark, data_dir, DOCUMENT_ITEMS))
+
+
 def case_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's client, case manager and attorney: from the firm, else the claim, else the matter."""
     return case_rows(read_table(spark, data_dir, DOCUMENT_ITEMS)).select("line_id", *PERSON_KEYS)

@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.frames import union_all
 from docketry.functions.times import from_epoch, month_of
 from docketry.operators.joins import lookup
 from docketry.operators.latest import highest_first, least_per_key, least_row
 from docketry.schemas import AUDIT, CASES, DEMAND_TABLES, DEMANDS_ARCHIVED, DEMANDS_UPLOADED, METADATA, TEMPLATES
 from docketry.sources.tables import read_table, read_tables
+from docketry.storage import materialize
 
 UPLOADED_TS = "demand_uploaded_ts"
 ARCHIVED_TS = "demand_archived_ts"
+TIED_ROWS_PER_PIECE = 500
 
 # Mart columns that the raw tables hold under another name.
 _RAW_NAMES = {"matter_client_id": "client_id"}
@@ -82,6 +83,11 @@ def last_actions(audit: DataFrame) -> DataFrame:
     return per_document.withColumnRenamed("last_ts", "created_ts")
 
 
+def tied_documents(audit: DataFrame) -> DataFrame:
+    """The documents with several audit rows at their greatest time: that ``created_ts`` and the ``tied_rows``."""
+    return last_actions(audit).where("tied_rows > 1").select("document_id", "created_ts", "tied_rows")
+
+
 def last_audit_rows(audit: DataFrame) -> DataFrame:
     """Every audit row at its document's greatest time, with the counts of ``last_actions``."""
     last = lookup(audit.where(F.isnotnull("created_ts")), last_actions(audit), ["document_id", "created_ts"], "inner")
@@ -111,15 +117,23 @@ def uploaded_mart(
 def with_last_action(demands: DataFrame, audit: DataFrame) -> DataFrame:
     """Add the reason and comment of each demand's last audit rows, '' if it has none. Ties multiply it.
 
-    Demands with and without audit rows are joined separately: Spark can split a flood of tied rows across
-    tasks in an inner join, but not on the optional side of an outer join.
+    Each task keeps only the last notes of a document, so superseded comments are not shuffled. Only documents with
+    tied rows go back to the rows themselves. They are joined in pieces, so that a flood of ties is shared out.
     """
-    moment = ["document_id", "created_ts"]
-    last_times = audit.groupBy("document_id").agg(F.max("created_ts").alias("created_ts"))
-    timed = demands.join(last_times, "document_id", "left")
-    audited = lookup(audit.select(*moment, *_NOTES).dropna(subset=moment), timed, moment, "inner")
-    unaudited = timed.where(F.isnull("created_ts"))
-    return union_all([audited, unaudited]).fillna("", _NOTES).select(*demands.columns, *_NOTES)
+    timed, notes = audit.dropna(subset=["document_id", "created_ts"]), F.struct(*_NOTES)
+    last = timed.groupBy("document_id").agg(F.max(F.struct("created_ts", notes.alias("notes")))["notes"].alias("last"))
+    ties = materialize(tied_documents(audit).withColumn("pieces", F.ceil(F.col("tied_rows") / TIED_ROWS_PER_PIECE)))
+    tied = lookup(timed, ties, ["document_id", "created_ts"], "inner").select(
+        "document_id", F.pmod(F.xxhash64(*audit.columns), "pieces").alias("piece"), notes.alias("tied")
+    )
+    return (
+        demands.join(last, "document_id", "left")
+        .join(ties.select("document_id", "pieces"), "document_id", "left")
+        .withColumn("piece", F.explode_outer(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .join(tied, ["document_id", "piece"], "left")
+        .where("piece IS NULL OR tied IS NOT NULL")
+        .select(*demands.columns, *(F.coalesce(F.coalesce("tied", "last")[it], F.lit("")).alias(it) for it in _NOTES))
+    )
 
 
 def archived_mart(
@@ -158,14 +172,17 @@ def demand_states(cases: DataFrame, metadata: DataFrame) -> DataFrame:
     return firms.join(metadata.groupBy("document_id").agg(*event_states()), "document_id")
 
 
-def summary_entries(states: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
-    """What each of the ``demand_states`` adds to the summary: a row for its upload, one for its archive."""
+def summary_entries(states: DataFrame, templates: DataFrame, ties: DataFrame) -> DataFrame:
+    """What each of the ``demand_states`` adds to the summary: a row for its upload, one for its archive.
+
+    The archive of a document in ``ties`` (see ``tied_documents``) counts once per tied row.
+    """
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     events = F.array(
         F.struct("upload.*", one.alias("uploaded"), zero.alias("archived")),
         F.struct("archive.*", zero.alias("uploaded"), F.coalesce("tied_rows", one).alias("archived")),
     )
-    entries = states.join(last_actions(audit), "document_id", "left").select("sending_firm", F.inline(events))
+    entries = states.join(ties, "document_id", "left").select("sending_firm", F.inline(events))
     return billable(entries.where(F.isnotnull("event_ts")), templates).select(
         month_of(from_epoch("event_ts")).alias("month"), "sending_firm", "uploaded", "archived"
     )
@@ -187,7 +204,7 @@ def summed(entries: DataFrame) -> DataFrame:
 
 def summary_mart(cases: DataFrame, metadata: DataFrame, templates: DataFrame, audit: DataFrame) -> DataFrame:
     """The same rows as ``summary_of_marts``, from a single pass over each raw table."""
-    return summed(summary_entries(demand_states(cases, metadata), templates, audit))
+    return summed(summary_entries(demand_states(cases, metadata), templates, tied_documents(audit)))
 
 
 def read_uploaded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -27,6 +27,7 @@ _STATE = J.shape(
     "demandIsDeliverable",
     documentType="string",
     demandTemplateId="string",
+    demandTemplatePinnedVersion="string",
     createdTs="string",
     documentStatusHistory=f"array<{J.shape(documentStatus='string', timestamp='string')}>",
 )
@@ -44,7 +45,8 @@ def _times_of(status: str) -> Column:
 def flatten_metadata(lines: DataFrame) -> DataFrame:
     """Every line with its ``outcome``, the metadata columns and all ``received_times``, ``archived_times``.
 
-    The last entry of a status counts, even if an earlier entry has a later time.
+    The last entry of a status counts, even if an earlier entry has a later time. ``pinned_version`` is the template
+    version that the demand was made with; it serves reports only.
     """
     items = computed_once(
         J.with_parsed(lines, "item", _STATE), received_times=_times_of(RECEIVED), archived_times=_times_of(ARCHIVED)
@@ -59,6 +61,7 @@ def flatten_metadata(lines: DataFrame) -> DataFrame:
             "demand_template_id": F.col("parsed.demandTemplateId"),
             # Billing always follows a template's current version, so the pinned one is not loaded.
             "demand_template_pinned_version": F.lit(None).cast("string"),
+            "pinned_version": rounded(F.col("parsed.demandTemplatePinnedVersion"), "int"),
             "demand_uploaded_ts": rounded(F.col("parsed.createdTs")),
             "demand_archived_ts": F.try_element_at("archived_times", F.lit(-1)),
         }

@@ -3,8 +3,16 @@
 from docketry.jobs.changes import invoice_restatements, uploaded_mart_changes
 from docketry.jobs.daily import daily_load
 from docketry.jobs.demand_ingest import check_required_fields, demand_ingest, export_rejects, load_metrics
-from docketry.jobs.drills import create_layers, daily_load_restart, overwrite_table, publish_rollback
+from docketry.jobs.drills import (
+    create_layers,
+    daily_load_restart,
+    live_table_names,
+    overwrite_table,
+    publish_rollback,
+    publish_to_database,
+)
 from docketry.jobs.incremental import summary_incremental_refresh, upsert_cases, upsert_metadata, upsert_requests
+from docketry.jobs.ledger import invoice_ledger
 from docketry.jobs.refresh import curated_requests, refresh_marts
 from docketry.jobs.request_ingest import request_ingest
 from docketry.models.close_time import request_close_time_model
@@ -16,7 +24,7 @@ from docketry.models.reasons import archive_reason_model
 from docketry.models.segments import firm_segments
 from docketry.models.topics import archive_comment_topics
 from docketry.plans.audit import build_audit, misplaced_archive_reasons
-from docketry.plans.cases import build_cases, case_collaborators, case_people, case_rejects
+from docketry.plans.cases import build_cases, case_collaborators, case_people, case_rejects, case_warnings
 from docketry.plans.marts import (
     demands_archived,
     demands_summary,
@@ -55,6 +63,7 @@ from docketry.reports.integrity import (
 )
 from docketry.reports.requests import assignee_effort, open_requests_daily, policy_limit_profile, request_turnaround
 from docketry.reports.sketches import approx_archive_quantiles, approx_distinct_clients, audit_heavy_hitters
+from docketry.reports.templates import pinned_template_drift
 from docketry.sinks.csv_files import export_cases_csv
 from docketry.sinks.database import copy_to_database
 from docketry.sources.exports import capped_scan, scan_item_exports
@@ -72,6 +81,7 @@ _FUNCTIONS = (
     misplaced_archive_reasons,
     build_cases,
     case_rejects,
+    case_warnings,
     case_people,
     case_collaborators,
     demands_uploaded,
@@ -95,6 +105,7 @@ _FUNCTIONS = (
     copy_to_database,
     uploaded_mart_changes,
     invoice_restatements,
+    invoice_ledger,
     daily_load,
     demand_ingest,
     load_metrics,
@@ -104,6 +115,8 @@ _FUNCTIONS = (
     overwrite_table,
     publish_rollback,
     daily_load_restart,
+    live_table_names,
+    publish_to_database,
     upsert_cases,
     upsert_metadata,
     upsert_requests,
@@ -116,6 +129,7 @@ _FUNCTIONS = (
     resubmitted_demands,
     request_to_demand,
     invoice_review_sample,
+    pinned_template_drift,
     open_backlog,
     carrier_ack_times,
     archive_reason_mix,

@@ -12,7 +12,7 @@ class Table:
 
     ``required`` columns may not be null and ``key`` values may not repeat; Parquet enforces neither, so
     the jobs check both before they publish. A table with ``split_by`` is stored as one folder per value
-    of that column, and single folders can be replaced.
+    of that column, and single folders can be replaced. Each file is sorted by the columns in ``order``.
     """
 
     name: str
@@ -20,6 +20,7 @@ class Table:
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     split_by: str | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -247,3 +248,9 @@ DEMANDS_SUMMARY = Table(
 DEMAND_TABLES = (CASES, METADATA, TEMPLATES, AUDIT)
 RAW_TABLES = (*DEMAND_TABLES, REQUESTS)
 MARTS = (DEMANDS_ARCHIVED, DEMANDS_UPLOADED, CURATED_REQUESTS, DEMANDS_SUMMARY)
+MART_INPUTS = {
+    DEMANDS_ARCHIVED: DEMAND_TABLES,
+    DEMANDS_UPLOADED: (CASES, METADATA, TEMPLATES),
+    CURATED_REQUESTS: (REQUESTS,),
+    DEMANDS_SUMMARY: DEMAND_TABLES,
+}

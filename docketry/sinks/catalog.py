@@ -1,42 +1,46 @@
-"""The warehouse's layers and tables as names in the Spark catalog, for people who query with SQL."""
+"""Tables as names in the Spark catalog, for people who query with SQL.
+
+A name is a view of the folders that make up its table, and moves on to other folders in one step.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
-from docketry.schemas import LAYERS, MARTS, RAW_TABLES, Table
-from docketry.sinks.warehouse import Warehouse
-from docketry.storage import make_folder
+from docketry.operators.quality import CheckFailed
+from docketry.schemas import LAYERS, Table
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def declare_layers(warehouse: Warehouse, prefix: str = "", tables: Iterable[Table] = RAW_TABLES + MARTS) -> None:
-    """Create ``<prefix>raw``, ``<prefix>curated`` and ``<prefix>analytics``, and name the tables in them.
+def is_persistent(spark: SparkSession) -> bool:
+    """Whether names outlive this process. Spark's default catalog is held in memory."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
-    Call it again after a load to move the names on to the current release; it never touches rows. The names
-    move one by one, so a reader that needs several tables of one release should take a snapshot instead.
-    """
-    spark, snapshot = warehouse.spark, warehouse.snapshot()
+
+def create_layers(spark: SparkSession, prefix: str, root: str) -> None:
+    """Create the layers' databases for the warehouse at ``root``, unless another one has taken their names."""
+    if not re.fullmatch("([a-z][a-z0-9_]*)?", prefix):
+        raise CheckFailed(f"the prefix {prefix!r} must be a small letter followed by such letters, digits or '_'")
     for layer in LAYERS:
-        home = _literal(f"{warehouse.root}/layers/{layer}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {home}")
-    for table in tables:
-        name = prefix + table.name
-        folders = [warehouse.resolve(folder) for folder in snapshot.folders(table)]
-        if table.split_by:
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_union_of(table, folders)}")
-            continue
-        if len(folders) > 1:
-            raise ValueError(f"{table.name} is fed by a stream and has no single location")
-        folder = folders[0] if folders else make_folder(spark, f"{warehouse.root}/layers/empty")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {_literal(folder)}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
-
-
-def _union_of(table: Table, folders: list[str]) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.types.items())
-    parts = [f"SELECT * FROM parquet.`{folder.replace('`', '``')}`" for folder in folders]
-    return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *parts])
+        home = _literal(f"{root}/layers/{layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} COMMENT {_literal(root)} LOCATION {home}")
+        if (owner := spark.catalog.getDatabase(prefix + layer).description) != root:
+            raise CheckFailed(f"the name {prefix}{layer} is taken by {owner or 'another database'}; choose a prefix")
+
+
+def point_name(spark: SparkSession, name: str, table: Table, locations: Sequence[str]) -> None:
+    """Let ``name`` show the rows at these paths or path patterns, with the table's columns and types."""
+
+    def select(source: str, value: str) -> str:
+        casts = (f"CAST({value.format(column)} AS {kind}) AS `{column}`" for column, kind in table.types.items())
+        return f"SELECT {', '.join(casts)} {source}"
+
+    parts = [select(f"FROM parquet.`{location.replace('`', '``')}`", "`{}`") for location in locations]
+    query = " UNION ALL ".join(parts) or select("WHERE false", "NULL")
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")

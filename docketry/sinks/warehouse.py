@@ -6,24 +6,30 @@ table, and a job that fails or is killed changes nothing. No data is overwritten
 
     <root>/data/<table>/<write id>/...parquet
     <root>/releases/0000000042.json
+    <root>/names/<prefix>raw
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import storage
 from docketry.frames import collect_bounded, union_all
+from docketry.operators.joins import having_keys, lacking_keys
 from docketry.operators.quality import CheckFailed, Inspection, conform, inspect
-from docketry.schemas import Table
+from docketry.schemas import MART_INPUTS, MARTS, RAW_TABLES, Table
+from docketry.sinks import catalog
 
 MAX_PARTS = 200_000
+NAMED_TABLES = RAW_TABLES + MARTS
 
 _PART = "part"
 
@@ -89,6 +95,39 @@ class Warehouse:
         """Begin a set of changes on top of what is published now."""
         return Release(self.snapshot())
 
+    def declare(self, prefix: str | None = None) -> str:
+        """Name the ``NAMED_TABLES`` in the catalog, as ``<prefix>raw.cases`` and so on; gives the prefix.
+
+        The warehouse remembers the prefix, and from then on every release moves the names of the tables that it
+        publishes. They move one by one, so a reader that needs several tables of one release should take a snapshot.
+        Without a prefix, the one declared before is used, or else one that only this warehouse has.
+        """
+        declared = self._prefixes()
+        if prefix is None:
+            prefix = declared[0] if declared else f"w{crc32(self.root.encode()):08x}_"
+        self._point_names([prefix], NAMED_TABLES)
+        if prefix not in declared:
+            storage.make_folder(self.spark, f"{self.root}/names/{prefix}raw")
+        return prefix
+
+    def move_names(self, changed: Collection[str]) -> None:
+        """Bring the declared names of these tables up to the current release."""
+        if tables := [table for table in NAMED_TABLES if table.name in changed]:
+            self._point_names(self._prefixes(), tables)
+
+    def _prefixes(self) -> list[str]:
+        return [name.removesuffix("raw") for name in storage.names_in(self.spark, f"{self.root}/names")]
+
+    def _point_names(self, prefixes: Iterable[str], tables: Sequence[Table]) -> None:
+        for prefix in prefixes:
+            catalog.create_layers(self.spark, prefix, self.root)
+            snapshot = self.snapshot()
+            for table in tables:
+                own = [folder for folder in snapshot.folders(table) if self.resolve(folder) != folder]
+                adopted = [folder for folder in snapshot.folders(table) if self.resolve(folder) == folder]
+                pattern = [f"{self.root}/{{{','.join(own)}}}"] if own else []
+                catalog.point_name(self.spark, prefix + table.name, table, pattern + adopted)
+
     def resolve(self, folder: str) -> str:
         """Manifests name the warehouse's own folders relative to its root, so that it can be moved."""
         return f"{self.root}/{folder}" if folder.startswith("data/") else folder
@@ -126,6 +165,10 @@ class Snapshot:
         """Whether none of the inputs has been published since the table derived from them was."""
         return all(self.changed_in.get(it.name, 0) <= self.changed_in.get(derived.name, 0) for it in inputs)
 
+    def stale_marts(self) -> list[str]:
+        """The marts that lag behind the raw tables, until the next refresh."""
+        return [mart.name for mart, inputs in MART_INPUTS.items() if not self.is_current(mart, inputs)]
+
     def row_counts(self, tables: Sequence[Table]) -> list[int]:
         """The sizes of several tables, counted in one job."""
         marked = union_all(self.read(table).select(F.lit(table.name).alias("name")) for table in tables)
@@ -178,6 +221,28 @@ class Release:
         rewritten = self._write(table, change(self.warehouse.read_folders(table, affected))) if endings else []
         self.assign(table, untouched + rewritten)
 
+    def remove_keys(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows whose values occur in ``keys``. Only the files that hold such a row are rewritten."""
+        if not self.folders(table):
+            return
+        spark, resolve = self.warehouse.spark, self.warehouse.resolve
+        found = having_keys(self.read(table).select(*keys.columns, "_metadata.file_path"), keys).select("file_path")
+        addresses = collect_bounded(found.distinct(), MAX_PARTS, "files to rewrite")
+        hit = {storage.qualified(spark, unquote(address)) for (address,) in addresses}
+        parents = {file.rpartition("/")[0] for file in hit}
+        affected, untouched = [], []
+        for folder in self.folders(table):
+            path = resolve(folder)
+            if any(parent.startswith(f"{path}/") for parent in parents):
+                affected.append(folder)
+                continue
+            entries = [f"{folder}/{name}" for name in storage.names_in(spark, path)] if path in parents else [folder]
+            for entry in entries:
+                (affected if resolve(entry) in hit else untouched).append(entry)
+        if affected:
+            self.assign(table, untouched)
+            self.append(table, lacking_keys(self.warehouse.read_folders(table, affected), keys))
+
     def write_split(self, table: Table, rows: DataFrame, by: str) -> dict[str, str]:
         """Write rows in one pass to one folder per value of the column ``by``; gives the folders by value."""
         folder = self._new_folder(table)
@@ -193,6 +258,8 @@ class Release:
         rows = conform(rows, table)
         if table.split_by:
             rows = rows.hint("rebalance", table.split_by)
+        if table.order:
+            rows = rows.sortWithinPartitions(*table.order)
         if sent:
             rows = rows.observe(sent, F.count("*").alias("rows"))
         if table.split_by:
@@ -221,4 +288,5 @@ class Release:
                 storage.create_json(self.warehouse.spark, self.warehouse.manifest_path(latest.number + 1), manifest)
             except FileExistsError:
                 continue
+            self.warehouse.move_names(self._changed)
             return Snapshot(self.warehouse, **manifest)

@@ -5,14 +5,13 @@ This module imports nothing from the package and is shipped with the tasks, so e
 
 from __future__ import annotations
 
-import json
-import math
 import random
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Protocol
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 
@@ -24,8 +23,8 @@ class Throttled(Exception):
 class ScanRequest:
     """What to ask the store for, and how patiently.
 
-    Only objects whose top-level attributes have the values in ``equals`` are returned, reduced to
-    ``attributes``. With neither, every line is returned as it is.
+    Wanted are the objects whose top-level attributes are the strings in ``equals``, and of them the ``attributes``.
+    With neither, every line is wanted. A store may use both to send less; the scan applies them in any case.
     """
 
     equals: Mapping[str, str] = field(default_factory=dict)
@@ -37,9 +36,9 @@ class ScanRequest:
 
 
 class Page(NamedTuple):
-    """Matching (line id, item) pairs, perhaps none, and where to go on; ``cursor`` is None at the end."""
+    """A batch of ``line_id`` and ``item``, or None, and where to go on; ``cursor`` is None at the end."""
 
-    lines: list[tuple[int, str]]
+    lines: pa.RecordBatch | None
     cursor: Any
 
 
@@ -50,12 +49,13 @@ class PagedStore(Protocol):
         """The page of a shard after ``cursor``, or its first page for None. May raise ``Throttled``."""
 
 
-def read_shard(store: PagedStore, shard: str, request: ScanRequest) -> Iterator[list[tuple[int, str]]]:
+def read_shard(store: PagedStore, shard: str, request: ScanRequest) -> Iterator[pa.RecordBatch]:
     """All pages of a shard. The cursor moves only after a success, so retries neither lose nor double."""
     cursor = None
     while True:
         lines, cursor = _fetch_patiently(store, shard, cursor, request)
-        yield lines
+        if lines is not None:
+            yield lines
         if cursor is None:
             return
 
@@ -78,10 +78,7 @@ class FileStore:
             file = pq.ParquetFile(shard.replace("s3a://", "s3://", 1))
             cursor = file.iter_batches(request.page_size, columns=["line_id", "item"], use_threads=False)
         batch = next(cursor, None)
-        if batch is None:
-            return Page([], None)
-        answers = zip(batch["line_id"].to_pylist(), (_answer(item, request) for item in batch["item"].to_pylist()))
-        return Page([(line_id, item) for line_id, item in answers if item is not None], cursor)
+        return Page(batch, None if batch is None else cursor)
 
 
 @dataclass
@@ -96,28 +93,3 @@ class ColdStore:
             self.warm.add(shard)
             raise Throttled(shard)
         return self.store.fetch(shard, cursor, request)
-
-
-def _answer(text: str, request: ScanRequest) -> str | None:
-    """The part of an item that was asked for; None if the item does not match."""
-    if not request.equals and request.attributes is None:
-        return text
-    if "\\" not in text and not all(value in text for value in request.equals.values()):
-        return None
-    try:
-        item = json.loads(text, parse_float=_finite_or_text, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(item, dict) or any(item.get(key) != value for key, value in request.equals.items()):
-        return None
-    if request.attributes is None:
-        return text
-    return json.dumps({key: item[key] for key in request.attributes if key in item})
-
-
-def _finite_or_text(number: str) -> float | str:
-    return float(number) if math.isfinite(float(number)) else number
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -38,7 +38,10 @@ _LINES = "line_id bigint, scan_segment int, item string"
 
 
 def scan_store(store: PagedStore, shards: DataFrame, request: ScanRequest) -> DataFrame:
-    """``line_id``, ``scan_segment`` and ``item`` of every matching line in ``shards`` (scan_segment, shard).
+    """``line_id`` and ``scan_segment`` of every matching line in ``shards`` (scan_segment, shard), and its content.
+
+    That is the struct ``attributes``, each as text, if the request names any, and else the whole ``item``. Python
+    only pages and retries: it hands the pages on untouched, and Spark parses, filters and projects them.
 
     Throttled pages are retried a bounded number of times; any other error fails the task. A task that is
     run again starts its shards afresh, and Spark discards what the lost attempt had read.
@@ -48,12 +51,26 @@ def scan_store(store: PagedStore, shards: DataFrame, request: ScanRequest) -> Da
         schema = pa.schema({"line_id": pa.int64(), "scan_segment": pa.int32(), "item": pa.string()})
         for batch in batches:
             for task in batch.to_pylist():
-                for lines in filter(None, read_shard(store, task["shard"], request)):
-                    line_ids, items = zip(*lines)
-                    yield pa.record_batch([line_ids, [task["scan_segment"]] * len(lines), items], schema=schema)
+                for page in read_shard(store, task["shard"], request):
+                    segment = pa.repeat(task["scan_segment"], len(page))
+                    yield pa.record_batch([page["line_id"], segment, page["item"]], schema=schema)
 
     tasks = shards.sparkSession.sparkContext.defaultParallelism
-    return shards.select("scan_segment", "shard").repartition(tasks).mapInArrow(read, _LINES)
+    return _answered(shards.select("scan_segment", "shard").repartition(tasks).mapInArrow(read, _LINES), request)
+
+
+def _answered(lines: DataFrame, request: ScanRequest) -> DataFrame:
+    if not request.equals and request.attributes is None:
+        return lines
+    for value in request.equals.values():
+        if value.isascii() and value.isalnum():
+            lines = lines.where(J.may_mention(F.col("item"), value))
+    items, parsed = J.with_parsed(lines, "item", J.shape(*request.equals, *request.attributes or ())), F.col("parsed")
+    for key, value in request.equals.items():
+        items = items.where(J.as_string(parsed[key]) == value)
+    attributes = F.struct(*(J.as_text(parsed[key]).alias(key) for key in request.attributes or ()))
+    content = F.col("item") if request.attributes is None else attributes.alias("attributes")
+    return items.where(parsed.isNotNull()).select("line_id", "scan_segment", content)
 
 
 def write_shards(lines: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +86,6 @@ def scan_segmented(spark: SparkSession, data_dir: str, page_size: int = 1_000) -
     """Fetch the archive actions' top-level attributes from the audit export, served as a throttling store."""
     shards = write_shards(read_table(spark, data_dir, AUDIT_ITEMS), scratch_path(spark, "shards"))
     request = ScanRequest({"actionType": ARCHIVE_ACTION}, list(ARCHIVE_ATTRIBUTES.values()), page_size)
-    lines = scan_store(ColdStore(FileStore()), shards, request)
-    items = J.with_parsed(lines, "item", J.shape(**dict.fromkeys(ARCHIVE_ATTRIBUTES.values(), "string")))
-    attributes = [F.col(f"parsed.{key}").alias(column) for column, key in ARCHIVE_ATTRIBUTES.items()]
+    items = scan_store(ColdStore(FileStore()), shards, request)
+    attributes = [F.col(f"attributes.{key}").alias(column) for column, key in ARCHIVE_ATTRIBUTES.items()]
     return items.select("line_id", "scan_segment", *attributes).withColumn("created_ts", rounded(F.col("created_ts")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -42,6 +42,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     files, location = _locate(spark, folder)
     files.mkdirs(location)
@@ -129,6 +135,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the rows pass a test. Each result is materialized, and removed once the next one is."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows = _write_and_read(rows, path)
+    while not until(rows):
+        superseded, path = path, scratch_path(spark, "rows")
+        rows = _write_and_read(step(rows), path)
+        _remove_own(spark, superseded)
+    return rows
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed after the block: for jobs that run without end."""

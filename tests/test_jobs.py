@@ -11,6 +11,7 @@ from docketry.jobs.daily import Sources, history, run_daily_load
 from docketry.jobs.demand_ingest import ingest_demands
 from docketry.jobs.incremental import apply_exports, merge_table
 from docketry.plans import deliveries
+from docketry.plans.cases import case_rows
 from docketry.retry import Retry
 from docketry.schemas import AUDIT_ITEMS, DEMANDS_SUMMARY, DOCUMENT_ITEMS, METADATA_ITEMS, REPORT_PAGES, TEMPLATE_ITEMS
 from docketry.sinks.warehouse import Release
@@ -131,7 +132,7 @@ def test_a_summary_that_lags_behind_is_rebuilt_before_it_is_adjusted(spark, ware
 def test_a_merge_that_stops_leaves_the_earlier_table(spark, warehouse, folder, monkeypatch):
     ingest_demands(Exports.read(spark, folder(sound_sources())), "prod", warehouse).or_raise()
     exports = Exports.read(spark, folder({DOCUMENT_ITEMS: lines(document("d2", "Bolt"))}))
-    incoming = deliveries.incoming_cases(exports.documents)
+    incoming = deliveries.incoming_cases(case_rows(exports.documents))
     monkeypatch.setattr(Release, "inspect", failing(Release.inspect, times=1))
     with pytest.raises(ConnectionError):
         merge_table(warehouse, schemas.CASES, incoming)

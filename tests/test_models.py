@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.models import close_time, duplicates, early_archive, forecast, linkage, reasons, segments, topics
+from docketry.operators.quality import conform
 from docketry.plans.marts import current_cases, read_uploaded
 from docketry.schemas import AUDIT, CASES, DEMANDS_UPLOADED, REQUESTS, Table
 from docketry.sources.tables import read_table
@@ -123,6 +124,18 @@ def test_a_predicted_reason_was_seen_in_training_and_ignores_case(spark, example
     assert set(tuples(reasons.inferred_reasons(audit, "2024-01-01"))) == {("a", "new", expected), ("b", None, expected)}
 
 
+def test_a_reason_on_one_example_in_a_thousand_is_predicted(spark):
+    audit = spark.range(110_000).selectExpr(
+        "string(id) AS audit_record_id",
+        "if(id < 100000, 0, NULL) AS created_ts",
+        "if(id % 1000 = 0, 'Client deceased', if(id % 2 = 0, 'Settled', 'Withdrawn')) AS last_archive_reason",
+        "concat('file closed, ', if(id % 1000 = 0, 'estate', if(id % 2 = 0, 'paid', 'left'))) AS last_archive_comment",
+    )
+    inferred = reasons.inferred_reasons(conform(audit, AUDIT), "2024-01-01")
+    expected = {"client deceased": 10, "settled": 4_990, "withdrawn": 5_000}
+    assert tuples(inferred, "stated_reason", "predicted_reason") == {(it, it): n for it, n in expected.items()}
+
+
 def test_forecasts_beat_repeating_the_last_month(spark, large, uploaded):
     counts = uploaded.groupby([uploaded.demand_uploaded_date.dt.strftime("%Y-%m"), "sending_firm"]).size()
     found = forecast.firm_volume_forecast(spark, large).toPandas()
@@ -241,4 +254,15 @@ def test_topics_separate_planted_themes(spark):
     assert set(tuples(found, "typical_phrase", "comment_count", "comment_share", "main_reason")) == {
         ("check received today", 10, 10 / 17, "settled"),
         ("complaint filed", 7, 7 / 17, "suit filed"),
+        (None, 1, 1 / 17, "settled"),
     }
+
+
+def test_every_comment_is_counted_however_large_the_vocabulary(spark):
+    term = "concat('qq', translate(string(id div 2), '0123456789', 'abcdefghij'))"
+    audit = spark.range(60_010).selectExpr(
+        "string(id) AS audit_record_id", f"if(id < 60000, {term}, 'the 12') AS last_archive_comment"
+    )
+    found = topics.comment_topics(conform(audit, AUDIT), topics=3).collect()
+    assert sum(row.comment_count for row in found if row.top_terms) == 60_000
+    assert [(row.topic_no, row.comment_count) for row in found if not row.top_terms] == [(topics.NO_TOPIC, 10)]

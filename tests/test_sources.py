@@ -1,6 +1,5 @@
 """Paged stores, JSON-lines folders and capped scans."""
 
-import json
 from dataclasses import dataclass
 
 import pytest
@@ -8,12 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from docketry.frames import from_records
+from docketry.plans.audit import build_audit
 from docketry.schemas import AUDIT_ITEMS, DOCUMENT_ITEMS
 from docketry.sources.exports import capped_scan, read_json_lines
 from docketry.sources.paging import ColdStore, FileStore, Page, ScanRequest, Throttled, read_shard
-from docketry.sources.segmented import scan_store, write_shards
+from docketry.sources.segmented import scan_segmented, scan_store, write_shards
 from docketry.sources.tables import read_table
-from tests.support import settings, tuples
+from tests import samples
+from tests.support import settings, tuples, write_folder
 
 
 @dataclass
@@ -47,10 +48,25 @@ def test_every_line_is_scanned_once_whatever_the_page_size(spark, like_a_cluster
     assert tuples(scanned) == tuples(lines, *scanned.columns)
 
 
-def test_the_store_returns_only_the_items_and_attributes_asked_for(spark, awkward_dir, tmp_path):
+def test_a_scan_returns_only_the_items_and_attributes_asked_for(spark, awkward_dir, tmp_path):
     shards = write_shards(read_table(spark, awkward_dir, AUDIT_ITEMS), str(tmp_path / "store"))
     scanned = scan_store(FileStore(), shards, ScanRequest({"actorId": "robot"}, ["actorId", "absent"]))
-    assert {row.item for row in scanned.collect()} == {json.dumps({"actorId": "robot"})}
+    assert set(tuples(scanned, "attributes.*")) == {("robot", None)}
+
+
+def test_numbers_lose_no_digit_and_read_the_same_in_a_scan_and_a_load(spark, tmp_path):
+    long, precise = "123456789012345678901234567890123456789012", "-1.23456789012345678e5"
+    spellings = {"12345678901234567.25": "12345678901234567.25", "12.50": "12.5", "1e3": "1000.0"}
+    spellings |= {long: long, precise: precise, f'"a \\", {long}]"': f'a ", {long}]'}
+    item = '{"actionType": "DemandArchived", "createdTs": 1700000000.49999999, "documentId": #, "payload": %s}'
+    items = [(item % '{"archiveReason": #}').replace("#", written) for written in spellings]
+    data_dir = write_folder(tmp_path, {AUDIT_ITEMS: samples.lines(*items)})
+
+    loaded = build_audit(spark, data_dir)
+    expected = {(text, 1_700_000_000): 1 for text in spellings.values()}
+    assert tuples(scan_segmented(spark, data_dir), "document_id", "created_ts") == expected
+    assert tuples(loaded, "document_id", "created_ts") == expected
+    assert tuples(loaded, "last_archive_reason", "created_ts") == expected
 
 
 def test_any_other_read_error_fails_the_scan(spark, tmp_path):
