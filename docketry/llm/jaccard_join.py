@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.reuse import computed_once
-from docketry.llm.corpus import Store, id_and_text, read_corpus, scratch_tables, stored, with_ids, without_ids
+from docketry.llm.corpus import (
+    Store,
+    broadcast_if_small,
+    id_and_text,
+    read_corpus,
+    scratch_tables,
+    stored,
+    with_ids,
+    without_ids,
+)
 from docketry.llm.packs import PACKS, Bucket, as_rows, per_bucket, scatter
 from docketry.llm.parity_sketch import BLOCK, Threshold, block_keys, folded_bits, hamming_distance
 from docketry.llm.words import Ragged, Texts, chunks, scrambled
