@@ -7,7 +7,7 @@ import pytest
 from docketry import schemas
 from docketry.operators.quality import CheckFailed
 from docketry.plans.audit import audit_rows
-from docketry.plans.cases import flatten_documents
+from docketry.plans.cases import flatten_documents, warnings
 from docketry.plans.metadata import flatten_metadata
 from docketry.plans.requests import request_rows
 from docketry.plans.templates import template_rows
@@ -111,3 +111,24 @@ def test_columns_follow_the_catalog_whatever_the_field_ids(spark):
 def test_an_empty_or_incomplete_catalog_is_refused(spark, entries):
     with pytest.raises(CheckFailed, match="catalog"):
         load_catalog(frame(spark, schemas.REPORT_FIELDS, entries))
+
+
+def test_a_number_as_text_loses_no_digit(spark):
+    long = "1234567890" * 4 + "12"
+    spellings = {"12.50": "12.5", "1e3": "1000.0", "12345678901234567.25": "12345678901234567.25", long: long}
+    items = [json.dumps(document()).replace('"AB-12"', number) for number in spellings]
+    assert flattened(spark, flatten_documents, items, "claim_number") == list(spellings.values())
+
+
+def test_what_is_not_understood_in_a_loaded_item_is_flagged(spark):
+    # The embedded JSON is cut off on purpose for this test.
+    items = [
+        document(),
+        document(caseManagementMetadata='{"clientId": '),
+        document(sendingFirm={"firmName": "Acme", "attorney": 7}),
+        document(version="soon", caseManagementMetadata='{"clientId": '),
+    ]
+    assert flattened(spark, warnings, items, "line_id", "field_path", "warning_reason") == [
+        (2, "caseManagementMetadata", "broken_json"),
+        (3, "sendingFirm.attorney", "not_an_object"),
+    ]

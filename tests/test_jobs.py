@@ -61,6 +61,14 @@ def test_a_second_daily_load_replaces_the_first(run, warehouse):
     assert warehouse.read(schemas.REJECTS).collect() == [("cases", 3, "prod", "bad_number", rejected_text)]
 
 
+def test_names_show_each_published_load_and_no_refused_one(spark, run, warehouse):
+    warehouse.declare("daily_")
+    for run_id, requests, shown in [("monday", (1,), [1]), ("tuesday", (2, 3), [2, 3]), ("refused", (4, 4), [2, 3])]:
+        run(run_id, {REPORT_PAGES: pages(*requests)})
+        for name in ("daily_raw.requests", "daily_curated.requests"):
+            assert sorted(row.request_id for row in spark.table(name).collect()) == shown
+
+
 def test_a_refused_job_leaves_its_tables_and_the_marts_as_they_were(run, warehouse):
     demands, requests, marts = schemas.DEMAND_TABLES, (schemas.REQUESTS,), schemas.MARTS
     bad_demands, bad_report = ["refused", "published", "not run"], ["published", "refused", "not run"]
@@ -114,6 +122,24 @@ def test_exports_rewrite_only_the_months_that_they_change(spark, run, warehouse,
     assert (months(), warehouse.snapshot().row_counts(ALL_TABLES)) == (after, sizes)
 
 
+def test_a_merge_keeps_untouched_folders_accounts_for_damage_and_updates_the_marts(spark, run, warehouse, folder):
+    run("monday")
+    before = warehouse.snapshot()
+    # Cut off on purpose for this test.
+    damaged = '{"documentId": "d'
+    delivery = {DOCUMENT_ITEMS: lines(document("d4", "Bolt"), damaged), METADATA_ITEMS: lines(state("d4", MARCH))}
+    load = apply_exports(Exports.read(spark, folder(delivery)), "prod", warehouse)
+    after = warehouse.snapshot()
+    assert not load.problems and not after.stale_marts()
+    assert all(set(before.folders(table)) <= set(after.folders(table)) for table in schemas.DEMAND_TABLES)
+    assert all(before.folders(table) == after.folders(table) for table in (schemas.AUDIT, schemas.TEMPLATES))
+    (cases,) = [counters for counters in load.counters if counters["table_name"] == "cases"]
+    assert (cases["scanned"], cases["unreadable"], cases["merged"]) == (2, 1, 1)
+    assert ("unreadable", damaged) in tuples(after.read(schemas.REJECTS), "reject_reason", "item")
+    uploads = sum(row.uploaded for row in after.read(DEMANDS_SUMMARY).collect())
+    assert after.read(schemas.DEMANDS_UPLOADED).count() == uploads == 3
+
+
 def test_a_template_that_turns_client_level_unbills_its_stored_demands(spark, run, warehouse, folder):
     run("monday")
     exports = Exports.read(spark, folder({TEMPLATE_ITEMS: lines(samples.template("Client letter", version=2))}))

@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from docketry import storage
-from docketry.schemas import DEMANDS_SUMMARY, Table
-from docketry.sinks.catalog import declare_layers
+from docketry.operators.quality import CheckFailed
+from docketry.schemas import CASES, DEMANDS_SUMMARY, Table
 from docketry.sinks.warehouse import PublishConflict, Warehouse
 from tests.support import frame, tuples
 
@@ -66,18 +66,23 @@ def test_unused_folders_are_listed_but_stay(warehouse):
 
 
 def test_catalog_names_follow_the_published_tables(spark, warehouse):
-    tables = [LEFT, DEMANDS_SUMMARY]
-    declare_layers(warehouse, "named_", tables)
-    assert spark.table("named_raw.left").count() == spark.table("named_analytics.demands_summary").count() == 0
+    warehouse.declare("named_")
+    assert spark.table("named_raw.cases").count() == spark.table("named_analytics.demands_summary").count() == 0
 
-    release = staged(warehouse, left=2)
+    release = warehouse.release()
     months = frame(spark, DEMANDS_SUMMARY, [{"month": month, "uploaded": 1} for month in ("2025-01", "2025-02", None)])
+    release.replace(CASES, frame(spark, CASES, [{"document_id": "d1"}, {"document_id": "d2"}]))
     release.replace(DEMANDS_SUMMARY, months)
     release.publish("load")
     for _ in range(2):
-        declare_layers(warehouse, "named_", tables)
-        assert spark.table("named_raw.left").count() == 2
+        assert spark.table("named_raw.cases").count() == 2
         assert tuples(spark.table("named_analytics.demands_summary")) == tuples(months)
+        assert warehouse.declare() == "named_"
+
+
+def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
+    with pytest.raises(CheckFailed, match="is taken"):
+        Warehouse(spark, str(tmp_path / "other")).declare(warehouse.declare())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_can_be_temporary(spark):
