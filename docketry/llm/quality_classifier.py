@@ -1,8 +1,8 @@
 """Grading documents with an ordinal regression on hashed text.
 
-A text is described by which hashed words it has, so that a few telling words count however long it is, and by its
-style: the shares of pairs of character classes, and of word pairs that repeat. The model (see ``ordinal``) is fitted
-on a bounded sample of rated documents and applied to all documents without a shuffle.
+A text is described by which hashed words and word stems it has, so that a few telling words count however long it
+is, and by its style: the shares of pairs of character classes, and of word pairs that repeat. The model (see
+``ordinal``) is fitted on a bounded sample of rated documents and applied to all documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from docketry.llm.corpus import WORD, id_and_text, read_corpus, scratch_tables, text_or_empty
 from docketry.llm.ordinal import BUCKET_BITS, Features, OrdinalModel, fit_ordinal
-from docketry.llm.words import AT_PUNCTUATION, Ragged, Texts, chunks, text_chunks
+from docketry.llm.words import AT_PUNCTUATION, Ragged, Texts, Words, chunks, scrambled, text_chunks
 
 MAX_EXAMPLES = 20_000
 TOP_GRADE = 2
+# A word's first bytes, 8 at most, stand for its stem. Forms that no example has then count like their relatives.
+STEM_BYTES = 6
 
 # Bytes beyond ASCII count as lower-case letters, and whatever is not listed as a symbol.
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t\r\v\f", "\n", ".,;:!?'\"()-"]
@@ -110,7 +112,8 @@ class Grader:
 def features_of(column: pa.Array) -> Features:
     texts = Texts(column)
     words = texts.words(AT_PUNCTUATION)
-    buckets = Ragged((words.values >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), words.offsets).distinct()
+    terms = np.column_stack([words.values, _stems(texts, words)]) >> np.uint64(64 - BUCKET_BITS)
+    buckets = Ragged(terms.astype(np.int32).ravel(), words.offsets * terms.shape[1]).distinct()
 
     classes = texts.translated(_CLASS_OF)
     class_pairs = classes[:-1] * _CLASS_COUNT + classes[1:]
@@ -123,6 +126,13 @@ def features_of(column: pa.Array) -> Features:
     return Features(buckets, _STYLE_SCALE * np.column_stack([shares, repetition]))
 
 
+def _stems(texts: Texts, words: Words) -> np.ndarray:
+    """The hash of each word's first ``STEM_BYTES``."""
+    eights = np.lib.stride_tricks.sliding_window_view(texts.translated(AT_PUNCTUATION), 8)
+    surplus_bits = 64 - 8 * np.minimum(words.ends - words.starts, STEM_BYTES)
+    return scrambled(eights[words.starts].view(">u8").ravel() >> surplus_bits.astype(np.uint64))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         features = features_of(chunk["text"])
