@@ -127,8 +127,8 @@ def features_of(column: pa.Array) -> Features:
 
 
 def _stems(texts: Texts, words: Words) -> np.ndarray:
-    """The hash of each word's first ``STEM_BYTES``."""
-    eights = np.lib.stride_tricks.sliding_window_view(texts.translated(AT_PUNCTUATION), 8)
+    """The hash of each word's first ``STEM_BYTES``, in the case in which they are written."""
+    eights = np.lib.stride_tricks.sliding_window_view(texts.translated(), 8)
     surplus_bits = 64 - 8 * np.minimum(words.ends - words.starts, STEM_BYTES)
     return scrambled(eights[words.starts].view(">u8").ravel() >> surplus_bits.astype(np.uint64))
 
