@@ -191,7 +191,10 @@ def test_firms_with_equal_profiles_share_a_segment(spark):
         (forecast.firm_volume_forecast, lambda row: 0 <= row.forecast < math.inf),
         (segments.firm_segments, lambda row: 0 <= row.segment_no <= 3),
         (linkage.client_record_linkage, lambda row: row.demand_mentions + row.request_mentions >= 1),
-        (topics.archive_comment_topics, lambda row: row.top_terms and 0 < row.comment_share <= 1),
+        (
+            topics.archive_comment_topics,
+            lambda row: bool(row.top_terms) == (row.topic_no != topics.NO_TOPIC) and 0 < row.comment_share <= 1,
+        ),
     ],
 )
 def test_odd_rows_get_valid_answers(spark, awkward_dir, query, is_valid):
