@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.reuse import once
 from docketry.storage import materialize, materialized
 
 Store = Callable[[DataFrame], DataFrame]
@@ -37,6 +39,22 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every window of ``width`` words, in order. Fewer words are one window, and none give none.
+
+    Each word is hashed once. The hashes of two windows are then combined into that of one up to twice as wide.
+    """
+
+    def widened(step: int, hashes: Column) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda own, later: F.xxhash64(own, later))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = once(hashes, partial(widened, step)), covered + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - width + 1, F.lit(1)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if its row count allows it.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.reuse import once
-from docketry.llm.corpus import WORD, broadcast_if_small, read_corpus, stored, text_or_empty, words_of
+from docketry.llm.corpus import WORD, broadcast_if_small, read_corpus, stored, text_or_empty, window_hashes, words_of
 from docketry.operators.joins import lookup
 
 MIN_WORDS = 20
@@ -88,8 +88,7 @@ def _repeated_words(words: Column) -> Column:
         some_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(some_repeat, once(once(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(1)))
-    return once(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS))), count)
+    return once(window_hashes(words, WINDOW_WORDS), count)
 
 
 def _percent(rule: str) -> Column:
