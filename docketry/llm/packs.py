@@ -38,7 +38,7 @@ def as_rows(records: np.ndarray) -> pa.RecordBatch:
 
 def _encoded(records: np.ndarray, bucket: int, part: str | None) -> dict:
     # Storing the first byte of all records, then the second and so on, turns small numbers into runs of zeros.
-    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T.ravel()
     return {"bucket": bucket, "part": part, "records": len(records), "data": pa.compress(planes, "zstd", asbytes=True)}
 
 
