@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.reuse import computed_once
-from docketry.llm.corpus import broadcast_if_small, id_and_text, read_corpus, scratch_tables, stored, with_ids
+from docketry.llm.corpus import (
+    broadcast_if_small,
+    id_and_text,
+    read_corpus,
+    scratch_tables,
+    stored,
+    window_hashes,
+    with_ids,
+)
 
 # The partitions' upper sizes in shingles. No text that Spark can hold exceeds the last.
 SIZE_BOUNDS = tuple(4**power for power in range(4, 16))
@@ -61,18 +69,14 @@ def _with_words(rows: DataFrame, key: str) -> DataFrame:
     return computed_once(rows.select(key, "text"), words=words).where(F.size("words") > 0).select(key, "words")
 
 
-def _window_starts(width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-
-
 def _shingles(width: int) -> Column:
-    joined = F.transform(_window_starts(width), lambda start: F.array_join(F.slice("words", start, width), " "))
-    return F.array_distinct(joined)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " ")))
 
 
 def _hashes(width: int) -> Column:
     """The shingles' hashes in ascending order."""
-    return F.sort_array(F.transform(_window_starts(width), lambda start: F.xxhash64(F.slice("words", start, width))))
+    return F.sort_array(window_hashes(F.col("words"), width))
 
 
 @dataclass(frozen=True)
