@@ -1,7 +1,10 @@
 """Regularized linear models over hashed features.
 
-Text and boolean predictors are categories, and numeric ones are taken as they are. Hashing keeps a model the
-same size however many firms there are, and a null or unseen value simply adds nothing to a prediction.
+Text and boolean predictors are categories, and numeric ones are taken as they are. Hashing bounds a model's
+size however many firms there are, and a null or unseen value simply adds nothing to a prediction.
+
+Most hash slots stay empty, so that values seldom collide. A model is fitted on the occupied ones only, because each
+step of a fit collects a gradient with one number per feature, and an empty slot's coefficient is zero anyway.
 """
 
 from __future__ import annotations
@@ -9,9 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +28,47 @@ MAX_FEATURES = 2**20
 SLOTS_PER_VALUE = 16
 
 
+@dataclass(frozen=True)
+class _Encoder:
+    """Turns predictors into ``features``, one for each of the ascending hash ``slots`` that training rows occupy."""
+
+    hasher: FeatureHasher
+    slots: np.ndarray
+
+    @classmethod
+    def fit(cls, hasher: FeatureHasher, rows: DataFrame) -> _Encoder:
+        occupied = hasher.transform(rows).select(F.explode(F.unwrap_udt("features")["indices"])).distinct()
+        # A model needs at least one feature, even if every predictor is null.
+        return cls(hasher, np.union1d(occupied.toArrow().column(0).to_numpy(), [0]).astype(np.int32))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        slots = self.slots
+
+        @F.arrow_udf(VectorUDT())
+        def packed(hashed: pa.Array) -> pa.Array:
+            kind, _, indices, values = hashed.flatten()
+            old = indices.flatten().to_numpy()
+            new = np.searchsorted(slots, old, "right") - 1
+            is_known = slots[new] == old
+            bounds = indices.offsets.to_numpy()
+            offsets = pa.array(np.append(0, np.cumsum(is_known))[bounds - bounds[0]], pa.int32())
+            parts = [
+                kind,
+                pa.array(np.full(len(hashed), len(slots), np.int32)),
+                pa.ListArray.from_arrays(offsets, pa.array(new[is_known], pa.int32()), indices.type),
+                pa.ListArray.from_arrays(offsets, values.flatten().filter(is_known), values.type),
+            ]
+            return pa.StructArray.from_arrays(parts, fields=list(hashed.type))
+
+        return self.hasher.transform(rows).withColumn("features", packed(F.unwrap_udt("features")))
+
+
 @dataclass(frozen=True)
 class _Examples:
     """Weighted training rows, with what is needed to size a model for them."""
 
     rows: DataFrame
-    hasher: FeatureHasher
+    encoder: _Encoder
     count: int
     mean_label: float
     varies: bool
@@ -43,7 +84,8 @@ class _Examples:
         ).first()
         size = min(MAX_FEATURES, 1 << (values * SLOTS_PER_VALUE).bit_length())
         hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=size)
-        return cls(hasher.transform(weighted), hasher, count or 0, total / count if count else 0.0, bool(varies))
+        encoder = _Encoder.fit(hasher, weighted)
+        return cls(encoder.transform(weighted), encoder, count or 0, total / count if count else 0.0, bool(varies))
 
     def settings(self, shrinkage: float) -> dict:
         """A fixed penalty per coefficient: rare categories stay near zero, and frequent ones outweigh it."""
@@ -61,7 +103,7 @@ def with_probability(
     # A fitted model drags its training summary, and with it the session, into every task. A saved one does not.
     saved = scratch_path(rows.sparkSession, "model")
     LogisticRegression(**examples.settings(shrinkage)).fit(examples.rows).save(saved)
-    scored = LogisticRegressionModel.load(saved).transform(examples.hasher.transform(rows))
+    scored = LogisticRegressionModel.load(saved).transform(examples.encoder.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(into))
 
 
@@ -74,4 +116,4 @@ def with_estimate(
     if not examples.varies:
         return rows.withColumn(into, F.lit(examples.mean_label))
     model = LinearRegression(solver="l-bfgs", predictionCol=into, **examples.settings(shrinkage)).fit(examples.rows)
-    return model.transform(examples.hasher.transform(rows)).select(*rows.columns, into)
+    return model.transform(examples.encoder.transform(rows)).select(*rows.columns, into)

@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from docketry.models import close_time, duplicates, early_archive, forecast, linkage, reasons, segments, topics
+from docketry.models import close_time, duplicates, early_archive, forecast, linear, linkage, reasons, segments, topics
 from docketry.operators.quality import conform
 from docketry.plans.marts import current_cases, read_uploaded
 from docketry.schemas import AUDIT, CASES, DEMANDS_UPLOADED, REQUESTS, Table
@@ -68,6 +70,43 @@ def test_later_archive_times_do_not_change_a_score(spark, small):
     assert first == pytest.approx(second)
 
 
+LINEAR_MODELS = [
+    (linear.with_probability, LogisticRegression, "id % 3 = 0 AS label"),
+    (linear.with_estimate, LinearRegression, "double(id % 3) AS label"),
+]
+
+
+@pytest.mark.parametrize(("predict", "estimator", "label"), LINEAR_MODELS)
+def test_empty_hash_slots_are_left_out_of_a_fit_and_change_no_score(spark, monkeypatch, predict, estimator, label):
+    widths, fit = [], estimator.fit
+
+    def recording(self, rows):
+        model = fit(self, rows)
+        widths.append(model.numFeatures)
+        return model
+
+    def scores() -> dict:
+        predictors = ["string(nullif(id % 150, 7)) AS firm", "nullif(id % 4, 3) / 2 AS share"]
+        rows = spark.range(0, 900, 1, 2).selectExpr("id", label, *predictors)
+        scored = predict(rows.where("id % 150 < 100"), rows, ["firm", "share"], "score", shrinkage=1.0)
+        return dict(scored.select("id", "score").collect())
+
+    monkeypatch.setattr(estimator, "fit", recording)
+    on_occupied_slots = scores()
+    assert widths[0] <= 101
+    monkeypatch.setattr(linear._Encoder, "transform", lambda self, rows: self.hasher.transform(rows))
+    assert on_occupied_slots == pytest.approx(scores(), abs=1e-9)
+
+
+@pytest.mark.parametrize(("predict", "label"), [(predict, label) for predict, _, label in LINEAR_MODELS])
+def test_without_any_known_predictor_the_mean_label_is_predicted(spark, predict, label):
+    history = spark.range(90).selectExpr("string(NULL) AS firm", label)
+    rows = spark.range(2).selectExpr("string(nullif(id, 0)) AS firm")
+    mean = history.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    scored = predict(history, rows, ["firm"], "score", shrinkage=1.0)
+    assert [row.score for row in scored.collect()] == pytest.approx([mean, mean])
+
+
 def test_close_times_beat_the_training_median(spark, large):
     requests = sql_result(large, "reportable_requests").to_pandas()
     hours = (requests.closed - requests.created) / pd.Timedelta(hours=1)
