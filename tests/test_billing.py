@@ -3,13 +3,23 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
+from docketry import storage
 from docketry.frames import from_records
-from docketry.jobs.ledger import INPUTS, LEDGER, close_months
+from docketry.jobs.ledger import INPUTS, LEDGER, close_months, invoice_ledger
 from docketry.reports.billing import resubmissions, rolled_up
 from docketry.reports.templates import template_drift
-from docketry.schemas import DEMANDS_SUMMARY, DEMANDS_UPLOADED, DOCUMENT_ITEMS, METADATA_ITEMS, TEMPLATES
+from docketry.schemas import (
+    CASES,
+    DEMANDS_SUMMARY,
+    DEMANDS_UPLOADED,
+    DOCUMENT_ITEMS,
+    METADATA,
+    METADATA_ITEMS,
+    TEMPLATE_ITEMS,
+    TEMPLATES,
+)
 from docketry.sources.tables import Exports, read_tables
-from tests.samples import JANUARY, document, lines, state
+from tests.samples import FEBRUARY, JANUARY, MARCH, document, lines, state, template
 from tests.support import frame, tuples, write_folder
 
 
@@ -30,6 +40,72 @@ def test_a_demand_that_moves_to_another_firm_is_credited_and_closed_months_stay(
     assert tuples(warehouse.read(LEDGER), "close_month", "quantity", "sending_firm") == Counter(entries)
 
 
+def stored_demands(**states: dict) -> dict:
+    """Acme's stored demands by id, uploaded in January unless their state says otherwise."""
+    uploaded = {"document_type": "Demand", "demand_uploaded_ts": JANUARY}
+    return {
+        CASES: [{"document_id": name, "version": 1, "sending_firm": "Acme"} for name in states],
+        METADATA: [{"document_id": name, **uploaded, **own} for name, own in states.items()],
+    }
+
+
+def test_later_closes_follow_lines_upload_times_and_templates(spark, tmp_path):
+    def written(*items: tuple[int, dict]) -> list[dict]:
+        months, contents = zip(*items)
+        return [line | {"written_at": datetime(2025, month, 1)} for line, month in zip(lines(*contents), months)]
+
+    stored = stored_demands(
+        quiet={},
+        moved={},
+        resent={},
+        redated={},
+        ahead={"demand_uploaded_ts": MARCH},
+        flipped={"demand_template_id": "t1"},
+        awaited={"demand_template_id": "t2"},
+    )
+    sources = {
+        TEMPLATES: [{"template_id": "t1", "template_name": "Standard", "version": 1}],
+        TEMPLATE_ITEMS: written(
+            (3, template("Client letter", 2)), (4, template() | {"templateId": "t2"}), (5, template("Standard", 3))
+        ),
+        DOCUMENT_ITEMS: written(
+            (2, document("moved", "Bolt")), (4, document("moved")), (3, document("resent")), (1, document("new"))
+        ),
+        METADATA_ITEMS: written((1, state("new", FEBRUARY, demandTemplateId="t1")), (2, state("redated", MARCH))),
+    }
+    ledger = invoice_ledger(spark, write_folder(tmp_path, stored | sources), first="2025-01", last="2025-05")
+    expected = {
+        "quiet": [(1, 1, "Acme", 1)],
+        "moved": [(1, 1, "Acme", 1), (2, -1, "Acme", 1), (2, 1, "Bolt", 1), (4, -1, "Bolt", 1), (4, 1, "Acme", 1)],
+        "resent": [(1, 1, "Acme", 1)],
+        "redated": [(1, 1, "Acme", 1), (2, -1, "Acme", 1), (3, 1, "Acme", 3)],
+        "ahead": [(3, 1, "Acme", 3)],
+        "flipped": [(1, 1, "Acme", 1), (3, -1, "Acme", 1), (5, 1, "Acme", 1)],
+        "awaited": [(4, 1, "Acme", 1)],
+        "new": [(2, 1, "Acme", 2), (3, -1, "Acme", 2), (5, 1, "Acme", 2)],
+    }
+    assert tuples(ledger) == Counter(
+        (f"2025-0{close}", name, quantity, firm, f"2025-0{upload}")
+        for name, entries in expected.items()
+        for close, quantity, firm, upload in entries
+    )
+
+
+def test_unchanged_demands_are_not_worked_out_again_for_every_close(spark, tmp_path, monkeypatch):
+    sizes, write = [], storage._write_and_read
+
+    def counting(rows, path):
+        written = write(rows, path)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(storage, "_write_and_read", counting)
+    folder = write_folder(tmp_path, stored_demands(**{f"d{number}": {} for number in range(100)}))
+    ledger = invoice_ledger(spark, folder, first="2025-01", last="2025-04")
+    assert tuples(ledger, "close_month", "quantity") == {("2025-01", 1): 100}
+    assert sum(sizes) < 200
+
+
 def test_a_resubmission_comes_at_most_thirty_days_after_the_demand_before_it(spark):
     gaps = {"a": timedelta(), "b": timedelta(), "c": timedelta(30), "d": timedelta(60, 1)}
     claim = {"client_name": "Ann", "claim_number": "AB-12"}
