Work out all closes of invoice_ledger in one pass

Symptom: invoice_ledger merged its deliveries, rebuilt the mart and scanned its entries again for every month, so scans and stages grew with the number of closes.
Evidence: the profiler's event log at sf0.01 shows 281 stages, 266 scans and 98,580 rows read; on the small input the run was stopped at 1,510 MB of driver memory. A local run on the large input with the same SQL settings read 7,919,550 rows and shuffled 243 MB.
Fix: Reduce each document to the rows that can decide a charge, run the same merge and mart helpers once with the close as an extra key, and write all closes in one pass. Each close is still published on its own, whole or not at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 732 s, shuffle 2.47 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 0.98 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1216 -> 185 MB; at 6 GB of input CPU 3112 -> 2212 s, shuffle 16.52 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 5.99 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 1216 -> 403 MB; with hot keys, at 1 GB of input CPU 1179 -> 779 s, shuffle 2.46 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 0.98 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1216 -> 185 MB.

@@ -2,6 +2,9 @@
 
 Cases, metadata and audit rows are each reduced to one row per document before they meet, so every join is
 one to one and reuses the partitioning of its aggregates.
+
+The inputs may hold several states of their tables, such as one for each month. ``per`` names the columns that tell
+the states apart; each state then gets a result of its own, with those columns.
 """
 
 from __future__ import annotations
@@ -28,15 +31,17 @@ _MART_TIMES = {"demand_uploaded_date": UPLOADED_TS, "demand_archived_date": ARCH
 _NOTES = ["last_archive_reason", "last_archive_comment"]
 
 
-def current_cases(cases: DataFrame, columns: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def current_cases(
+    cases: DataFrame, columns: Sequence[str] = (), per: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """Each document's row of highest version. A null version is highest and ties go to the least row.
 
     Columns behind the last of ``columns`` cannot decide a tie between the ones before it, so they are
     neither read nor shuffled. Without ``columns``, all are kept.
     """
     needed = CASES.columns_through(["version", *(columns or CASES.columns)])
-    known = cases.where(F.isnotnull("document_id")).select(*needed)
-    return least_per_key(known, ["document_id"], highest_first("version"), **aggregates)
+    known = cases.where(F.isnotnull("document_id")).select(*needed, *per)
+    return least_per_key(known, ["document_id", *per], highest_first("version"), **aggregates)
 
 
 def is_client_level(template_name: str) -> Column:
@@ -44,17 +49,18 @@ def is_client_level(template_name: str) -> Column:
     return F.coalesce(F.col(template_name).rlike("(?i)client"), F.lit(False))
 
 
-def current_templates(templates: DataFrame, **aggregates: Column) -> DataFrame:
+def current_templates(templates: DataFrame, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Each template's highest version, and whether that is ``client_level``. An empty id is no template."""
-    versions = templates.where(F.col("template_id") != "").select("template_id", "template_name", "version")
-    current = least_per_key(versions, ["template_id"], highest_first("version"), **aggregates)
+    versions = templates.where(F.col("template_id") != "").select("template_id", "template_name", "version", *per)
+    current = least_per_key(versions, ["template_id", *per], highest_first("version"), **aggregates)
     return current.withColumn("client_level", is_client_level("template_name"))
 
 
-def with_client_level(demands: DataFrame, templates: DataFrame) -> DataFrame:
+def with_client_level(demands: DataFrame, templates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``client_level`` from the current version of the demand's template; null if there is none."""
-    levels = current_templates(templates).select(F.col("template_id").alias("demand_template_id"), "client_level")
-    return lookup(demands, levels, ["demand_template_id"])
+    keys = ["demand_template_id", *per]
+    current = current_templates(templates, per).withColumnRenamed("template_id", "demand_template_id")
+    return lookup(demands, current.select(*keys, "client_level"), keys)
 
 
 def is_billable() -> Column:
@@ -62,9 +68,9 @@ def is_billable() -> Column:
     return (F.coalesce("demand_template_id", F.lit("")) == "") | F.col("client_level").eqNullSafe(False)
 
 
-def billable(demands: DataFrame, templates: DataFrame) -> DataFrame:
+def billable(demands: DataFrame, templates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The demands whose ``demand_template_id`` lets them be billed."""
-    return with_client_level(demands, templates).where(is_billable()).drop("client_level")
+    return with_client_level(demands, templates, per).where(is_billable()).drop("client_level")
 
 
 def state_at(event: str) -> Column:
@@ -95,23 +101,28 @@ def last_audit_rows(audit: DataFrame) -> DataFrame:
 
 
 def billable_demands(
-    cases: DataFrame, metadata: DataFrame, templates: DataFrame, event: str, columns: Sequence[str]
+    cases: DataFrame,
+    metadata: DataFrame,
+    templates: DataFrame,
+    event: str,
+    columns: Sequence[str],
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The given mart columns of every billable demand that has the time ``event``."""
     sources = {column: _RAW_NAMES.get(column, column) for column in columns}
-    states = metadata.where(F.isnotnull(event)).groupBy("document_id").agg(state_at(event).alias("state"))
-    demands = current_cases(cases, [name for name in sources.values() if name in CASES.types]).join(
-        states.select("document_id", "state.*"), "document_id"
+    states = metadata.where(F.isnotnull(event)).groupBy("document_id", *per).agg(state_at(event).alias("state"))
+    demands = current_cases(cases, [name for name in sources.values() if name in CASES.types], per).join(
+        states.select("document_id", *per, "state.*"), ["document_id", *per]
     )
     values = {name: from_epoch(_MART_TIMES[name]) if name in _MART_TIMES else F.col(sources[name]) for name in columns}
-    return billable(demands, templates).select(*(value.alias(name) for name, value in values.items()))
+    return billable(demands, templates, per).select(*(value.alias(name) for name, value in values.items()), *per)
 
 
 def uploaded_mart(
-    cases: DataFrame, metadata: DataFrame, templates: DataFrame, columns: Sequence[str] = ()
+    cases: DataFrame, metadata: DataFrame, templates: DataFrame, columns: Sequence[str] = (), per: Sequence[str] = ()
 ) -> DataFrame:
     """One row per billable uploaded demand, archived or not. Naming ``columns`` narrows the scan."""
-    return billable_demands(cases, metadata, templates, UPLOADED_TS, columns or DEMANDS_UPLOADED.columns)
+    return billable_demands(cases, metadata, templates, UPLOADED_TS, columns or DEMANDS_UPLOADED.columns, per)
 
 
 def with_last_action(demands: DataFrame, audit: DataFrame) -> DataFrame:

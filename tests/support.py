@@ -62,6 +62,10 @@ def tuples(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows.select(*columns or "*").collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, sql_settings: Mapping[str, object]):
     """Change ``spark.sql.*`` settings for the length of a block."""

@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from docketry import storage
 from docketry.frames import from_records
 from docketry.jobs.ledger import INPUTS, LEDGER, close_months, invoice_ledger
@@ -18,9 +20,10 @@ from docketry.schemas import (
     TEMPLATE_ITEMS,
     TEMPLATES,
 )
+from docketry.sinks.warehouse import Release, Warehouse
 from docketry.sources.tables import Exports, read_tables
 from tests.samples import FEBRUARY, JANUARY, MARCH, document, lines, state, template
-from tests.support import frame, tuples, write_folder
+from tests.support import frame, plan_of, tuples, write_folder
 
 
 def test_a_demand_that_moves_to_another_firm_is_credited_and_closed_months_stay(spark, warehouse, tmp_path):
@@ -49,11 +52,13 @@ def stored_demands(**states: dict) -> dict:
     }
 
 
-def test_later_closes_follow_lines_upload_times_and_templates(spark, tmp_path):
-    def written(*items: tuple[int, dict]) -> list[dict]:
-        months, contents = zip(*items)
-        return [line | {"written_at": datetime(2025, month, 1)} for line, month in zip(lines(*contents), months)]
+def written(*items: tuple[int, dict]) -> list[dict]:
+    """Export lines that arrive at the start of the given months of 2025."""
+    months, contents = zip(*items)
+    return [line | {"written_at": datetime(2025, month, 1)} for line, month in zip(lines(*contents), months)]
+
 
+def test_later_closes_follow_lines_upload_times_and_templates(spark, tmp_path):
     stored = stored_demands(
         quiet={},
         moved={},
@@ -106,6 +111,102 @@ def test_unchanged_demands_are_not_worked_out_again_for_every_close(spark, tmp_p
     assert sum(sizes) < 200
 
 
+def test_closes_settle_null_repeated_and_conflicting_rows_as_a_merge_does(spark, like_a_cluster, tmp_path):
+    names = ("tied", "unnumbered", "nameless", "outdated", "corrected", "untyped", "withdrawn", "unknown", "two_states")
+    stored = stored_demands(**dict.fromkeys(names, {}))
+    stored[CASES] += [
+        {"document_id": "tied", "version": 2, "customer_id": "c1", "sending_firm": "Colt"},
+        {"document_id": "tied", "version": 2, "customer_id": "c2", "sending_firm": "Bolt"},
+        {"document_id": "unnumbered", "sending_firm": "Colt"},
+        {"document_id": "nameless", "version": 2},
+        {"version": 1, "sending_firm": "Acme"},
+    ]
+    stored[METADATA] += [
+        {"document_id": "two_states", "document_type": "Addendum"},
+        {"document_id": "two_states", "document_type": "Claim", "demand_uploaded_ts": FEBRUARY},
+        {"document_type": "Demand", "demand_uploaded_ts": JANUARY},
+    ]
+    undated = [line | {"line_id": 0, "written_at": None} for line in lines(document("outdated", "Colt", version=9))]
+    documents = written(
+        (3, document("tied", "Bolt", version=2)),
+        (2, document("unnumbered", "Bolt", version=9)),
+        (2, document("outdated", "Bolt", version=3)),
+        (2, document("outdated", "Colt", version=2)),
+        (3, document("outdated", "Colt", version=2)),
+        (2, document("corrected", "Colt")),
+        (2, document("corrected", "Bolt")),
+        (2, document(None)),
+    )
+    states = written(
+        (2, state("untyped", FEBRUARY)),
+        (2, state("untyped", MARCH, documentType=None)),
+        (3, state("withdrawn", None)),
+        (2, state("unknown", FEBRUARY)),
+    )
+    tables = stored | {DOCUMENT_ITEMS: documents + undated, METADATA_ITEMS: states}
+    folder = write_folder(tmp_path, {table: rows * 2 for table, rows in tables.items()})
+    expected = {
+        "tied": [(1, 1, "Colt", 1), (3, -1, "Colt", 1), (3, 1, "Bolt", 1)],
+        "unnumbered": [(1, 1, "Colt", 1)],
+        "nameless": [(1, 1, "", 1)],
+        "outdated": [(1, 1, "Acme", 1), (2, -1, "Acme", 1), (2, 1, "Bolt", 1)],
+        "corrected": [(1, 1, "Acme", 1), (2, -1, "Acme", 1), (2, 1, "Bolt", 1)],
+        "untyped": [(1, 1, "Acme", 1), (2, -1, "Acme", 1), (2, 1, "Acme", 2)],
+        "withdrawn": [(1, 1, "Acme", 1), (3, -1, "Acme", 1)],
+        "unknown": [(1, 1, "Acme", 1)],
+        "two_states": [(2, 1, "Acme", 2)],
+    }
+    assert tuples(invoice_ledger(spark, folder, first="2025-01", last="2025-03")) == Counter(
+        (f"2025-0{close}", name, quantity, firm, f"2025-0{upload}")
+        for name, entries in expected.items()
+        for close, quantity, firm, upload in entries
+    )
+
+
+@pytest.fixture
+def moving_demand(spark, tmp_path) -> tuple[dict, Exports]:
+    """The sources of one demand that is Acme's in January, Bolt's in February and Colt's in March."""
+    moves = {DOCUMENT_ITEMS: written((2, document("d1", "Bolt")), (3, document("d1", "Colt")))}
+    folder = write_folder(tmp_path / "data", stored_demands(d1={}) | moves)
+    return dict(zip(INPUTS, read_tables(spark, folder, *INPUTS))), Exports.read(spark, folder)
+
+
+def test_more_closes_take_no_more_scans_or_writes(spark, moving_demand, tmp_path, monkeypatch):
+    scans, write = [], storage._write_and_read
+
+    def counting(rows, path):
+        scans.append(plan_of(rows).count("FileScan"))
+        return write(rows, path)
+
+    def cost_through(last: str) -> tuple[int, int]:
+        scans.clear()
+        ledger = Warehouse(spark, str(tmp_path / last))
+        close_months(*moving_demand, ledger, "2025-01", last)
+        return sum(scans), len(storage.names_in(spark, f"{ledger.root}/data/{LEDGER.name}"))
+
+    monkeypatch.setattr(storage, "_write_and_read", counting)
+    assert cost_through("2025-06") == cost_through("2025-02")
+
+
+def test_a_run_that_stops_shows_only_its_published_closes_and_can_be_resumed(warehouse, moving_demand, monkeypatch):
+    publish = Release.publish
+
+    def failing_in_march(release, job, month):
+        if month == "2025-03":
+            raise OSError("the store is gone")
+        return publish(release, job, month)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Release, "publish", failing_in_march)
+        close_months(*moving_demand, warehouse, "2025-01", "2025-04")
+    entries = [("2025-01", 1, "Acme"), ("2025-02", -1, "Acme"), ("2025-02", 1, "Bolt")]
+    assert tuples(warehouse.read(LEDGER), "close_month", "quantity", "sending_firm") == Counter(entries)
+
+    assert close_months(*moving_demand, warehouse, "2025-01", "2025-04") == ["2025-03", "2025-04"]
+    entries += [("2025-03", -1, "Bolt"), ("2025-03", 1, "Colt")]
+    assert tuples(warehouse.read(LEDGER), "close_month", "quantity", "sending_firm") == Counter(entries)
+
+
 def test_a_resubmission_comes_at_most_thirty_days_after_the_demand_before_it(spark):
     gaps = {"a": timedelta(), "b": timedelta(), "c": timedelta(30), "d": timedelta(60, 1)}
     claim = {"client_name": "Ann", "claim_number": "AB-12"}

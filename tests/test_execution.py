@@ -13,15 +13,11 @@ from docketry.plans.marts import with_last_action
 from docketry.queries import QUERIES
 from docketry.schemas import DOCUMENT_ITEMS
 from docketry.sources.tables import of_environment, read_table
-from tests.support import settings
+from tests.support import plan_of, settings
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("plans", "reports")]
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def data_dir(spark, data_root):
     with settings(spark, {"maxMetadataStringLength": 10_000, "debug.maxToStringFields": 1_000}):
