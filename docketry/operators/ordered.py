Shuffle ordinary documents once in case_version_changes

Symptom: case_version_changes shuffled about ten times the size of the cases table that it read.
Evidence: the profiler on the large input shows three shuffles of every version: 82 MB to pick its row, 59 MB into ranges and 59 MB for the window. Range sampling read the first one twice, giving 200 MB written and 282 MB read.
Fix: Count each document's rows first. Ordinary documents are shuffled once by id, then deduplicated and compared in place. The largest still reduce before their shuffle and spread over blocks; the broadcast that names them holds at most 1,000 hashes.
Effect: at 1 GB of input CPU 331 -> 219 s, shuffle 2.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 916 -> 488 s, shuffle 13.17 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 1.14 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 176 MB; with hot keys, at 1 GB of input CPU 300 -> 233 s, shuffle 2.06 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -7,7 +7,7 @@ table carries each group's state from one block to the next.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
@@ -15,9 +15,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup
+from docketry.operators.joins import LARGEST_GROUPS, lookup
 from docketry.storage import materialize
 
+SMALL_GROUP_ROWS = 1_000
+
 _BLOCK = "_block"
 
 
@@ -126,6 +128,31 @@ def scan_in_order(
     )
 
 
+def reduce_and_scan(
+    rows: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    **measures: Measure,
+) -> DataFrame:
+    """``scan_in_order`` over ``reduce(rows)``, where ``reduce`` aggregates rows within their groups of ``keys``.
+
+    Small groups are shuffled once, and both steps run where they land. The ``LARGEST_GROUPS`` with more than
+    ``SMALL_GROUP_ROWS`` are reduced before their shuffle and scanned in blocks. ``rows`` is read once to count the
+    groups and once for each kind, so materialize an input that is costly to produce.
+    """
+    # Hashes keep the count narrow. A collision only makes a small group go the way of a large one.
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("_group")).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    largest = F.broadcast(materialize(sizes.orderBy(F.desc("count"), "_group").limit(LARGEST_GROUPS)))
+    large, small = (rows.join(largest, group == F.col("_group"), how) for how in ("left_semi", "left_anti"))
+
+    whole_group = Window.partitionBy(*keys).orderBy(*order)
+    gathered = reduce(small.repartition(*keys)).withColumn("_carry", F.lit(None))
+    scanned = gathered.withColumns({name: it.of_row("_carry", whole_group) for name, it in measures.items()})
+    return scanned.drop("_carry").unionByName(scan_in_order(reduce(large), keys, order, **measures))
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, **aggregates: Column) -> DataFrame:
     """One row per group and ``value``, with its ``frequency``, ready to be aggregated with ``quantile``.
 

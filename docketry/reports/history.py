@@ -10,7 +10,7 @@ from docketry.functions import json_values as J
 from docketry.functions.numbers import truncated
 from docketry.functions.times import DAY, day_of, from_epoch, month_number, to_epoch
 from docketry.operators.latest import least_per_key, newest_per_key
-from docketry.operators.ordered import Previous, scan_in_order
+from docketry.operators.ordered import Previous, reduce_and_scan, scan_in_order
 from docketry.plans.audit import actions
 from docketry.plans.cases import case_rows
 from docketry.schemas import AUDIT_ITEMS, CASES, DOCUMENT_ITEMS, METADATA_ITEMS
@@ -33,11 +33,15 @@ _HISTORY = J.shape("documentId", documentStatusHistory=f"array<{J.shape('documen
 
 def version_changes(cases: DataFrame) -> DataFrame:
     """One row per tracked column that differs between a version and the next lower one present."""
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return least_per_key(rows, ["document_id", "version"]).select(
+            "document_id", "version", F.struct("version", *TRACKED_COLUMNS).alias("new")
+        )
+
     numbered = cases.dropna(subset=["document_id", "version"]).select(*CASES.columns_through(TRACKED_COLUMNS))
-    versions = least_per_key(numbered, ["document_id", "version"]).select(
-        "document_id", "version", F.struct("version", *TRACKED_COLUMNS).alias("new")
-    )
-    pairs = scan_in_order(versions, ["document_id"], ["version"], old=Previous("new")).where(F.isnotnull("old"))
+    scanned = reduce_and_scan(numbered, versions, ["document_id"], ["version"], old=Previous("new"))
+    pairs = scanned.where(F.isnotnull("old"))
     fields = [
         F.struct(
             F.lit(column).alias("column_name"),

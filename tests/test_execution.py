@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from docketry import storage
 from docketry.operators.joins import lookup, with_totals
 from docketry.operators.ordered import RunningSum, scan_in_order
+from docketry.operators.quality import conform
 from docketry.plans.cases import case_rows
 from docketry.plans.marts import with_last_action
 from docketry.queries import QUERIES
-from docketry.schemas import DOCUMENT_ITEMS
+from docketry.reports.history import version_changes
+from docketry.schemas import CASES, DOCUMENT_ITEMS
 from docketry.sources.tables import of_environment, read_table
 from tests.support import plan_of, settings
 
@@ -86,6 +88,19 @@ def test_an_ordered_scan_splits_a_hot_key(skewed):
     assert largest_task_share(scan_in_order(skewed, ["document_id"], ["id"], total=RunningSum("id"))) < 0.15
 
 
+def test_the_change_log_splits_a_document_with_very_many_versions(skewed):
+    cases = conform(skewed.selectExpr("document_id", "id AS version", "id AS sending_firm"), CASES)
+    assert largest_task_share(version_changes(cases)) < 0.15
+
+
+def test_the_change_log_shuffles_ordinary_documents_once_and_stores_none_of_them(spark, like_a_cluster, data_dir):
+    changes = QUERIES["case_version_changes"](spark, data_dir)
+    assert changes.collect()
+    final = plan_of(changes).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange ", final)) == final.count("FileScan") == 1
+    assert "raw_cases.parquet" in final
+
+
 def test_a_flood_of_tied_audit_rows_is_split(skewed):
     notes = ["'' AS last_archive_reason", "md5(string(id)) AS last_archive_comment"]
     audit = skewed.selectExpr("*", "1 AS created_ts", *notes)
