@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from docketry import storage
 from docketry.schemas import REPORT_FIELDS
 from docketry.session import open_session
 from docketry.sinks.warehouse import Warehouse
 from docketry.storage import discard_scratch
 from tests.awkward import awkward_tables
-from tests.support import LIKE_A_CLUSTER, settings, write_folder
+from tests.support import LIKE_A_CLUSTER, plan_of, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +59,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list[str]:
+    """The plans of all scratch tables that have been written during the test."""
+    plans, write = [], storage._write_and_read
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(storage, "_write_and_read", recording)
+    return plans
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     with settings(spark, LIKE_A_CLUSTER):

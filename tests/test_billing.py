@@ -23,7 +23,7 @@ from docketry.schemas import (
 from docketry.sinks.warehouse import Release, Warehouse
 from docketry.sources.tables import Exports, read_tables
 from tests.samples import FEBRUARY, JANUARY, MARCH, document, lines, state, template
-from tests.support import frame, plan_of, tuples, write_folder
+from tests.support import frame, settings, tuples, write_folder
 
 
 def test_a_demand_that_moves_to_another_firm_is_credited_and_closed_months_stay(spark, warehouse, tmp_path):
@@ -171,23 +171,23 @@ def moving_demand(spark, tmp_path) -> tuple[dict, Exports]:
     return dict(zip(INPUTS, read_tables(spark, folder, *INPUTS))), Exports.read(spark, folder)
 
 
-def test_more_closes_take_no_more_scans_or_writes(spark, moving_demand, tmp_path, monkeypatch):
-    scans, write = [], storage._write_and_read
-
-    def counting(rows, path):
-        scans.append(plan_of(rows).count("FileScan"))
-        return write(rows, path)
-
+def test_more_closes_take_no_more_scans_or_writes(spark, moving_demand, steps, tmp_path):
     def cost_through(last: str) -> tuple[int, int]:
-        scans.clear()
+        steps.clear()
         ledger = Warehouse(spark, str(tmp_path / last))
         close_months(*moving_demand, ledger, "2025-01", last)
-        return sum(scans), len(storage.names_in(spark, f"{ledger.root}/data/{LEDGER.name}"))
+        return "".join(steps).count("FileScan"), len(storage.names_in(spark, f"{ledger.root}/data/{LEDGER.name}"))
 
-    monkeypatch.setattr(storage, "_write_and_read", counting)
     assert cost_through("2025-06") == cost_through("2025-02")
 
 
+def test_a_single_close_reads_each_stored_demand_once(spark, warehouse, moving_demand, steps):
+    with settings(spark, {"maxMetadataStringLength": 10_000}):
+        close_months(*moving_demand, warehouse, "2025-02", "2025-02")
+    assert tuples(warehouse.read(LEDGER)) == {("2025-02", "d1", 1, "Bolt", "2025-01"): 1}
+    assert ["".join(steps).count(name) for name in ("raw_cases.parquet", "raw_metadata.parquet")] == [1, 1]
+
+
 def test_a_run_that_stops_shows_only_its_published_closes_and_can_be_resumed(warehouse, moving_demand, monkeypatch):
     publish = Release.publish
 

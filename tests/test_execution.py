@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from docketry import storage
 from docketry.operators.joins import lookup, with_totals
 from docketry.operators.ordered import RunningSum, scan_in_order
 from docketry.operators.quality import conform
@@ -26,19 +25,6 @@ def data_dir(spark, data_root):
         yield str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def steps(monkeypatch) -> list[str]:
-    """The plans of all scratch tables that have been written during the test."""
-    plans, write = [], storage._write_and_read
-
-    def recording(rows, path):
-        plans.append(plan_of(rows))
-        return write(rows, path)
-
-    monkeypatch.setattr(storage, "_write_and_read", recording)
-    return plans
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_leaves_the_jvm_pairs_all_rows_or_uses_a_single_task(spark, like_a_cluster, data_dir, steps, name):
     last = plan_of(QUERIES[name](spark, data_dir))
